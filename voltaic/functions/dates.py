@@ -112,3 +112,11 @@ def parse_date_param(value) -> "datetime.date":
     except ValueError:
         pass
     raise ValueError(f"not a date: {value!r}")
+
+
+def whole_units_between(unit: str, start: str, end: str) -> Column:
+    """Whole ``unit``s (SECOND, MINUTE, MICROSECOND...) from column ``start`` to ``end``, as bigint.
+
+    Exact on zone-less timestamps, with no detour through the session time zone.
+    """
+    return F.expr(f"timestampdiff({unit}, `{start}`, `{end}`)").cast("long")

@@ -18,7 +18,7 @@ def _meter_filter(df: DataFrame, meter_ids) -> DataFrame:
         return df
     if isinstance(meter_ids, DataFrame):
         keys = meter_ids.select(F.col(meter_ids.columns[0]).cast("long").alias("meter_id")).distinct()
-        return df.join(keys, "meter_id", "left_semi")
+        return df.join(keys, "meter_id", "left_semi").select(*df.columns)
     ids = [int(m) for m in meter_ids]
     return df.where(F.col("meter_id").isin(ids))
 
