@@ -82,36 +82,46 @@ def daily_averages(readings: DataFrame) -> DataFrame:
 
 def hourly_profile(readings: DataFrame) -> DataFrame:
     """Per meter and hour of day: pooled mean power, reading count, first timestamp."""
-    g = readings.groupBy("meter_id", F.hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("timestamp").alias("first_seen"),
-        *_exact_stats(POWER, "p"),
-    )
-    return g.select(
+    return hourly_partials(readings).select(
         "meter_id",
         "hour",
         _mean("p").alias("mean_power"),
         F.col("n").alias("readings"),
         "first_seen",
-        _mean_4dp("p").alias("mean_power_4dp"),
     )
 
 
-def peak_hour(readings: DataFrame) -> DataFrame:
-    """The hour of day with the highest pooled mean power, per meter.
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Per (meter, hour of day): row count, first timestamp and exact power sums."""
+    return readings.groupBy("meter_id", F.hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("first_seen"),
+        *_exact_stats(POWER, "p"),
+    )
+
+
+def peak_from_hourly(hourly: DataFrame) -> DataFrame:
+    """The peak hour per meter from per-(meter, hour) partials.
 
-    Ties go to the hour whose first reading is earliest; NaN hours are
-    ignored.  The arg-max is a top-1 per meter over at most 24 rows.
+    Ties on the unrounded mean go to the hour whose first reading is
+    earliest; NaN hours are ignored.  The arg-max is a top-1 per meter over at
+    most 24 rows, which Spark plans as a group-limited window.
     """
-    hours = hourly_profile(readings).where(~F.isnan("mean_power"))
-    w = Window.partitionBy("meter_id").orderBy(F.desc("mean_power"), F.asc("first_seen"))
+    hours = hourly.select("meter_id", "hour", "first_seen", _mean("p").alias("_mean"), _mean_4dp("p").alias("_m4"))
+    w = Window.partitionBy("meter_id").orderBy(F.desc("_mean"), F.asc("first_seen"))
     return (
-        hours.withColumn("_rank", F.row_number().over(w))
+        hours.where(~F.isnan("_mean"))
+        .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .select("meter_id", F.col("hour").alias("peak_hour"), F.col("mean_power_4dp").alias("avg_power"))
+        .select("meter_id", F.col("hour").alias("peak_hour"), F.col("_m4").alias("avg_power"))
     )
 
 
+def peak_hour(readings: DataFrame) -> DataFrame:
+    """The hour of day with the highest pooled mean power, per meter."""
+    return peak_from_hourly(hourly_partials(readings))
+
+
 def category_totals(readings: DataFrame) -> DataFrame:
     """Energy of the three sub-metered appliance groups per meter, four decimals.
 

@@ -1,0 +1,40 @@
+"""Per-meter solve of the sub-meter regression from aggregated co-moments.
+
+Imports nothing from this package, so it is shipped to Python workers by
+value.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+FIT_SCHEMA = "meter_id long, intercept double, b1 double, b2 double, b3 double, rows long, r2 double"
+
+
+def solve_fits(batches):
+    """Per meter: solve the centred normal equations from co-moments."""
+    for pdf in batches:
+        rows = []
+        for r in pdf.itertuples(index=False):
+            s = np.array(
+                [
+                    [r.c11, r.c12, r.c13],
+                    [r.c12, r.c22, r.c23],
+                    [r.c13, r.c23, r.c33],
+                ],
+                dtype=float,
+            )
+            sy = np.array([r.c1y, r.c2y, r.c3y], dtype=float)
+            if not np.all(np.isfinite(s)) or np.linalg.matrix_rank(s) < 3:
+                continue
+            b = np.linalg.solve(s, sy)
+            intercept = r.my - float(b @ np.array([r.m1, r.m2, r.m3]))
+            rss = r.vy - float(b @ sy)
+            r2 = 1.0 - rss / r.vy if r.vy > 0 else float("nan")
+            rows.append((r.meter_id, intercept, b[0], b[1], b[2], r.n, r2))
+        yield pd.DataFrame(rows, columns=["meter_id", "intercept", "b1", "b2", "b3", "rows", "r2"])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,86 @@
+"""Sequential replay of registry requests inside one independent group.
+
+Requests that touch disjoint sets of meters and names cannot affect each
+other, so the registry job splits a batch into such groups with Spark and
+replays each group in ``seq`` order here.  The module imports nothing from
+this package, so it is shipped to Python workers by value.
+"""
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+MAX_NAME = 100
+
+STEP_SCHEMA = (
+    "kind string, seq long, meter_id long, name string, status string, retired boolean"
+)
+
+
+def replay_group(key, requests: pd.DataFrame, meters: pd.DataFrame) -> pd.DataFrame:
+    """Apply one group's requests in order against the meters it touches.
+
+    Returns outcome rows (``kind='outcome'``) and the final state of every
+    meter in the group (``kind='meter'``: renamed, retired or created).
+    """
+    current = {int(r.meter_id): r.name for r in meters.itertuples()}
+    holder = {name: mid for mid, name in current.items()}
+    retired: set[int] = set()
+    created: dict[int, str] = {}
+    out = []
+    for r in requests.sort_values("seq").itertuples():
+        seq, action, name = int(r.seq), r.action, r.name
+        mid = None if pd.isna(r.meter_id) else int(r.meter_id)
+        blank = name is None or (isinstance(name, float) and pd.isna(name)) or len(name) == 0
+        status = None
+        if action == "create":
+            if blank:
+                status = "name_required"
+            elif len(name) > MAX_NAME:
+                status = "too_long"
+            elif name in holder:
+                status = "name_taken"
+            else:
+                mid = int(r.base) + seq
+                holder[name] = mid
+                created[mid] = name
+                status = "created"
+        elif action == "rename":
+            if mid is None or mid not in current:
+                status = "not_found"
+            elif blank:
+                status = "name_required"
+            elif len(name) > MAX_NAME:
+                status = "too_long"
+            elif holder.get(name, mid) != mid:
+                status = "name_taken"
+            else:
+                old = current[mid]
+                if holder.get(old) == mid:
+                    del holder[old]
+                current[mid] = name
+                holder[name] = mid
+                status = "renamed"
+        elif action == "retire":
+            if mid is None or mid not in current:
+                status = "not_found"
+            else:
+                old = current.pop(mid)
+                if holder.get(old) == mid:
+                    del holder[old]
+                retired.add(mid)
+                status = "retired"
+        else:
+            status = "rejected"
+        out.append(("outcome", seq, mid, None if blank else name, status, None))
+    for mid, name in current.items():
+        out.append(("meter", None, mid, name, None, False))
+    for mid in retired:
+        out.append(("meter", None, mid, None, None, True))
+    for mid, name in created.items():
+        out.append(("meter", None, mid, name, "created", False))
+    return pd.DataFrame(out, columns=["kind", "seq", "meter_id", "name", "status", "retired"])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

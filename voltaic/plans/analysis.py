@@ -20,7 +20,7 @@ def daily_average_power(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled mean power per meter and hour of day, with counts."""
-    return analytics.hourly_profile(read_table(spark, tables_dir, "readings")).drop("mean_power_4dp")
+    return analytics.hourly_profile(read_table(spark, tables_dir, "readings"))
 
 
 def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

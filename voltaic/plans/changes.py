@@ -163,3 +163,18 @@ SELECT rq.seq,
        WHEN rq.reading_id IS NOT NULL THEN 'not_found' ELSE 'deleted' END AS outcome
 FROM rq LEFT JOIN cred c ON c.s = rq.seq
 """
+
+
+def apply_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the whole request batch in order; writes next readings, then next meters."""
+    from voltaic.operators.registry import apply_meter_requests as apply
+
+    c, next_readings = apply(
+        spark,
+        read_table(spark, tables_dir, "meters"),
+        read_table(spark, tables_dir, "meter_requests"),
+        read_table(spark, tables_dir, "readings"),
+        DEFAULT_REFRESH_TIME,
+    )
+    _write(spark, next_readings, "apply_meter_requests", "readings")
+    return _write(spark, c.table, "apply_meter_requests", "meters")

@@ -97,3 +97,13 @@ SELECT * FROM readings WHERE meter_id = 7 ORDER BY "timestamp", reading_id LIMIT
 """
 
 METER_LISTING_SQL = "SELECT * FROM meters ORDER BY meter_id"
+
+
+def store_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write readings partitioned by day (checked first) and read them back."""
+    from voltaic.sources.tables import fresh_location
+    from voltaic.sources.layout import read_readings_by_day, write_readings_by_day
+
+    path = fresh_location(spark, "readings_by_day")
+    write_readings_by_day(read_table(spark, tables_dir, "readings"), path)
+    return read_readings_by_day(spark, path)

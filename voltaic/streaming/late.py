@@ -1,0 +1,36 @@
+"""The per-group step of the late-event stream.
+
+Kept in a module of its own that imports nothing from this package, so it is
+shipped to Python workers by value and runs even where the package is not
+installed on the executors.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+LATE_SCHEMA = "partition int, offset long, meter_id long, timestamp timestamp_ntz, behind_seconds long"
+LATE_STATE = "max_ts timestamp_ntz"
+
+
+def flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per (partition, meter): flag events behind the newest earlier-offset event."""
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
+    seen = state.get[0] if state.exists else None
+    prev = pdf["timestamp"].cummax().shift(1)
+    if seen is not None:
+        prev = prev.fillna(pd.Timestamp(seen)).clip(lower=pd.Timestamp(seen))
+    late = pdf[prev.notna() & (prev > pdf["timestamp"])].copy()
+    behind = (prev[late.index] - late["timestamp"]).dt.total_seconds()
+    late["behind_seconds"] = behind.astype("int64")
+    newest = pdf["timestamp"].max()
+    if seen is not None and pd.Timestamp(seen) > newest:
+        newest = pd.Timestamp(seen)
+    state.update((newest.to_pydatetime(),))
+    yield late[["partition", "offset", "meter_id", "timestamp", "behind_seconds"]]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
