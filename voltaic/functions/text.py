@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space stripped from both ends of names, dates and times: the characters
-# Python's str.strip() removes (ASCII white space and separators, NEL, NBSP and
-# the Unicode space separators).
-_WS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029"
-    r"\u202f\u205f\u3000]"
+# White space stripped from both ends of names, dates, times and numbers: the
+# characters Python's str.strip() removes (ASCII white space and separators,
+# NEL, NO-BREAK SPACE and the Unicode space and line separators).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP = rf"^{_WS}+|{_WS}+$"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces."""
-    return F.regexp_replace(c, _STRIP, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.functions.events import decode_event
+from voltaic.functions.events import only_invalid, only_valid, with_decoded_event
 from voltaic.functions.numbers import is_finite
 from voltaic.schemas import READING_MEASURES
 
@@ -14,23 +14,17 @@ DECODED = ["meter_id", "timestamp"] + READING_MEASURES
 
 def with_decoded(events: DataFrame) -> DataFrame:
     """Landed records with the decoded payload in struct column ``_e``."""
-    return events.withColumn("_e", decode_event(F.col("value")))
+    return with_decoded_event(events)
 
 
 def decode_reading_events(events: DataFrame) -> DataFrame:
     """Valid records as typed readings, one row per landed row."""
-    d = with_decoded(events)
-    return d.where(F.col("_e.reason").isNull()).select(
-        "partition", "offset", *[F.col(f"_e.{c}").alias(c) for c in DECODED]
-    )
+    return only_valid(with_decoded(events), ["partition", "offset"])
 
 
 def reject_reading_events(events: DataFrame) -> DataFrame:
     """Invalid records with the raw payload and the reason, for quarantine."""
-    d = with_decoded(events)
-    return d.where(F.col("_e.reason").isNotNull()).select(
-        "partition", "offset", "value", F.col("_e.reason").alias("reason")
-    )
+    return only_invalid(with_decoded(events), ["partition", "offset", "value"])
 
 
 def utc_hour(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.dates import whole_units_between
-from voltaic.functions.events import decode_event
+from voltaic.functions.events import only_valid, with_decoded_event
 from voltaic.operators.analytics import daily_partials, day_of, _mean
 from voltaic.schemas import MEASURES, READING_MEASURES
 
@@ -142,15 +142,13 @@ def event_redeliveries(events: DataFrame) -> DataFrame:
 
 def valid_event_records(events: DataFrame) -> DataFrame:
     """Distinct (topic, partition, offset) records whose payload is valid, decoded."""
-    decoded = events.dropDuplicates(["topic", "partition", "offset"]).select(
-        "topic", "partition", "offset", "key", "timestamp", decode_event(F.col("value")).alias("_e")
+    decoded = with_decoded_event(
+        events.dropDuplicates(["topic", "partition", "offset"]).select(
+            "topic", "partition", "offset", "key", "timestamp", "value"
+        )
     )
-    return decoded.where(F.col("_e.reason").isNull()).select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("published"),
-        *[F.col(f"_e.{c}").alias(c) for c in ["meter_id", "timestamp"] + READING_MEASURES],
+    return only_valid(
+        decoded.withColumnRenamed("timestamp", "published"), ["topic", "partition", "offset", "published"]
     )
 
 
