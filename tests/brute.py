@@ -184,3 +184,122 @@ def apply_registry(meters, requests, base, now):
             st = "rejected"
         outcomes[r["seq"]] = st
     return outcomes, current
+
+
+CONSUMPTION_FIELDS = ["date", "time", "global_active_power", "global_reactive_power", "voltage",
+                      "global_intensity", "sub_metering_1", "sub_metering_2", "sub_metering_3"]
+
+
+def apply_changes(consumption, changes):
+    """Sequential insert / update / delete replay: final rows by id and status by seq."""
+    table = {r["id"]: dict(r) for r in consumption}
+    original = set(table)
+    deleted = set()
+    base = max(table) if table else 0
+    status = {}
+    for c in sorted(changes, key=lambda c: c["seq"]):
+        op = c["op"]
+        if op == "insert":
+            d = any_date(c["date"])
+            if d is None or c["time"] is None:
+                status[c["seq"]] = "rejected"
+                continue
+            row = {f: c[f] for f in CONSUMPTION_FIELDS}
+            row["date"] = d
+            row["id"] = base + c["seq"]
+            table[row["id"]] = row
+            status[c["seq"]] = "applied"
+        elif op == "update":
+            i = c["id"]
+            if i not in original or i in deleted:
+                status[c["seq"]] = "not_found"
+                continue
+            fields = c["set_fields"]
+            if not fields or any(f not in CONSUMPTION_FIELDS for f in fields):
+                status[c["seq"]] = "rejected"
+                continue
+            if "date" in fields and any_date(c["date"]) is None:
+                status[c["seq"]] = "rejected"
+                continue
+            if "time" in fields and c["time"] is None:
+                status[c["seq"]] = "rejected"
+                continue
+            for f in fields:
+                table[i][f] = any_date(c["date"]) if f == "date" else c[f]
+            status[c["seq"]] = "applied"
+        elif op == "delete":
+            i = c["id"]
+            if i not in original or i in deleted:
+                status[c["seq"]] = "not_found"
+                continue
+            deleted.add(i)
+            del table[i]
+            status[c["seq"]] = "applied"
+    return table, status
+
+
+def patch_only(consumption, changes):
+    """Updates alone, each checked against the table as given: final rows by id."""
+    table = {r["id"]: dict(r) for r in consumption}
+    for c in sorted(changes, key=lambda c: c["seq"]):
+        if c["op"] != "update" or c["id"] not in table:
+            continue
+        fields = c["set_fields"]
+        if not fields or any(f not in CONSUMPTION_FIELDS for f in fields):
+            continue
+        if "date" in fields and any_date(c["date"]) is None:
+            continue
+        if "time" in fields and c["time"] is None:
+            continue
+        for f in fields:
+            table[c["id"]][f] = any_date(c["date"]) if f == "date" else c[f]
+    return table
+
+
+def iso_date(text):
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def backfill(consumption, requests):
+    """Rows (seq, meter_id, timestamp, five measures) of every accepted replay request."""
+    out = []
+    by_date = {}
+    for r in consumption:
+        by_date.setdefault(r["date"], []).append(r)
+    for q in requests:
+        start = iso_date(q["start_date"]) if q["start_date"] is not None else dt.date(2007, 1, 1)
+        if start is None:
+            continue
+        end = iso_date(q["end_date"]) if q["end_date"] is not None else start + dt.timedelta(days=10)
+        if end is None or start > end:
+            continue
+        day = start
+        while day <= end:
+            for r in by_date.get(day, []):
+                t = hms(r["time"])
+                if t is None:
+                    continue
+                out.append((q["seq"], q["meter_id"], dt.datetime.combine(day, dt.time()) + t,
+                            *[0.0 if r[m] is None else r[m] for m in
+                              ["global_active_power", "voltage", "sub_metering_1", "sub_metering_2", "sub_metering_3"]]))
+            day += dt.timedelta(days=1)
+    return out
+
+
+def late(rows, group_keys, order_key):
+    """(row, behind seconds) for rows behind the newest earlier row of their group."""
+    newest = {}
+    out = []
+    for r in sorted(rows, key=lambda r: r[order_key]):
+        g = tuple(r[k] for k in group_keys)
+        prev = newest.get(g)
+        if prev is not None and prev > r["timestamp"]:
+            out.append((r, int((prev - r["timestamp"]).total_seconds() // 1)))
+        if prev is None or r["timestamp"] > prev:
+            newest[g] = r["timestamp"]
+    return out
