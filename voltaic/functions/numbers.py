@@ -7,7 +7,7 @@ stays in generated code.  Rounding to four decimals then works on the exact
 rational ``sum / n`` with halves going away from zero.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.text import strip_ws
@@ -63,3 +63,25 @@ def half_up_ratio(total: Column, n: Column, digits: int = 4) -> Column:
 def half_up(total: Column, digits: int = 4) -> Column:
     """An exact sum of millionths rounded to ``digits`` decimals, halves away from zero."""
     return half_up_ratio(total, F.lit(1), digits)
+
+
+def with_plain_numbers(df: DataFrame, columns: dict[str, str], keep: list[str]) -> DataFrame:
+    """``keep`` plus each ``columns`` target parsed from its source text.
+
+    Same rule as :func:`parse_plain_number`, computed in three projections
+    (trim, match-and-cast, finite check) so that each step runs once per
+    value: Spark does not merge projections when that would repeat a costly
+    expression, while inside one conditional expression it would evaluate it
+    again at every reference.
+    """
+    trimmed = df.select(*keep, *[strip_ws(F.col(src)).alias(f"_t_{out}") for out, src in columns.items()])
+    cast = trimmed.select(
+        *keep,
+        *[
+            F.when(F.col(f"_t_{out}").rlike(PLAIN_NUMBER), F.col(f"_t_{out}").try_cast("double")).alias(f"_v_{out}")
+            for out in columns
+        ],
+    )
+    return cast.select(
+        *keep, *[F.when(is_finite(F.col(f"_v_{out}")), F.col(f"_v_{out}")).alias(out) for out in columns]
+    )

@@ -12,7 +12,7 @@ from voltaic.functions.dates import (
     parse_any_date,
     time_of_day_ok,
 )
-from voltaic.functions.numbers import parse_plain_number
+from voltaic.functions.numbers import with_plain_numbers
 from voltaic.schemas import HISTORY_HEADER, HISTORY_MEASURES, MEASURES
 
 
@@ -21,11 +21,7 @@ def coerce_measures(history: DataFrame) -> DataFrame:
 
     Rows are never dropped.  Output names are lower-case.
     """
-    return history.select(
-        "file_name",
-        "line_no",
-        *[parse_plain_number(F.col(c)).alias(c.lower()) for c in HISTORY_MEASURES],
-    )
+    return with_plain_numbers(history, {c.lower(): c for c in HISTORY_MEASURES}, ["file_name", "line_no"])
 
 
 def parse_history_dates(history: DataFrame) -> DataFrame:
@@ -71,11 +67,12 @@ def history_file_quality(history: DataFrame) -> DataFrame:
     aggregation over (file, nine header values), which Spark combines map-side
     before shuffling.
     """
-    measures = [parse_plain_number(F.col(c)) for c in HISTORY_MEASURES]
+    keep = ["file_name", "Date", "Time"]
+    typed = with_plain_numbers(history, {f"_m{i}": c for i, c in enumerate(HISTORY_MEASURES)}, keep)
     all_missing = F.lit(True)
-    for m in measures:
-        all_missing = all_missing & m.isNull()
-    per_file = history.groupBy("file_name").agg(
+    for i in range(len(HISTORY_MEASURES)):
+        all_missing = all_missing & F.col(f"_m{i}").isNull()
+    per_file = typed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(all_missing, 1)).alias("gap_lines"),
         F.count(F.when(~time_of_day_ok(F.col("Time")), 1)).alias("bad_times"),
@@ -103,13 +100,23 @@ def history_file_quality(history: DataFrame) -> DataFrame:
 
 def typed_history(history: DataFrame) -> DataFrame:
     """Raw rows typed for loading: parsed date, raw time, numeric measures."""
-    return history.select(
+    keep = ["file_name", "line_no", "_date", "_date_text", "_time"]
+    staged = history.select(
+        "file_name",
+        "line_no",
+        parse_any_date(F.col("Date")).alias("_date"),
+        F.col("Date").alias("_date_text"),
+        F.col("Time").alias("_time"),
+        *HISTORY_MEASURES,
+    )
+    typed = with_plain_numbers(staged, {f"_{c.lower()}": c for c in HISTORY_MEASURES}, keep)
+    return typed.select(
         "file_name",
         "line_no",
-        parse_any_date(F.col("Date")).alias("date"),
-        F.col("Date").alias("date_text"),
-        F.col("Time").alias("time"),
-        *[parse_plain_number(F.col(c)).alias(c.lower()) for c in HISTORY_MEASURES],
+        F.col("_date").alias("date"),
+        F.col("_date_text").alias("date_text"),
+        F.col("_time").alias("time"),
+        *[F.col(f"_{c.lower()}").alias(c.lower()) for c in HISTORY_MEASURES],
     )
 
 
