@@ -178,3 +178,103 @@ def test_late_readings_window_buckets(spark):
     for rid, m, t in data:
         assert got[rid] == newest.get(m)
         newest[m] = max(newest.get(m, t), t)
+
+
+def test_bulk_submissions(spark, folder):
+    batches = {}
+    for r in rows(folder, "reading_events"):
+        t = r["timestamp"]
+        hour = t.replace(minute=0, second=0, microsecond=0)
+        b = batches.setdefault((r["partition"], hour), [0, 0])
+        b[0] += 1
+        b[1] += brute.decode(r["value"])[0] is not None
+    got = {(r.partition, r.hour.replace(tzinfo=None)): (r.items, r.invalid, r.accepted)
+           for r in events.bulk_reading_submission(spark, folder).collect()}
+    want = {(p, h.astimezone(dt.timezone.utc).replace(tzinfo=None)): (n, bad, bad == 0) for (p, h), (n, bad) in batches.items()}
+    assert got == want
+
+
+def test_events_vs_readings(spark, folder):
+    seen, valid = set(), {}
+    for r in rows(folder, "reading_events"):
+        key = (r["topic"], r["partition"], r["offset"])
+        if key in seen:
+            continue
+        seen.add(key)
+        reason, typed = brute.decode(r["value"])
+        if reason is None:
+            valid[typed["meter_id"]] = valid.get(typed["meter_id"], 0) + 1
+    stored = {}
+    for r in rows(folder, "readings"):
+        stored[r["meter_id"]] = stored.get(r["meter_id"], 0) + 1
+    want = {m: (valid.get(m, 0), stored.get(m, 0), stored.get(m, 0) - valid.get(m, 0)) for m in set(valid) | set(stored)}
+    got = {r.meter_id: (r.valid_events, r.stored, r.diff) for r in quality.events_vs_readings(spark, folder).collect()}
+    assert got == want
+
+
+def test_register_meters(spark, folder):
+    meters = rows(folder, "meters")
+    held = {m["name"] for m in meters}
+    base = max(m["meter_id"] for m in meters)
+    seen = set()
+    want = {}
+    for r in sorted((r for r in rows(folder, "meter_requests") if r["action"] == "create"), key=lambda r: r["seq"]):
+        name = brute.strip(r["name"])
+        if not name:
+            st = "name_required"
+        elif len(name) > 100:
+            st = "too_long"
+        elif name in held or name in seen:
+            st = "name_taken"
+        else:
+            st = "created"
+        if name:
+            seen.add(name)
+        want[r["seq"]] = (st, name if name else name, base + r["seq"] if st == "created" else None)
+    got = {r.seq: (r.status, r.name, r.meter_id) for r in changes.register_meters(spark, folder).collect()}
+    assert {k: (v[0], v[2]) for k, v in got.items()} == {k: (v[0], v[2]) for k, v in want.items()}
+
+
+def test_append_consumption(spark, folder):
+    cons = rows(folder, "consumption")
+    base = max(r["id"] for r in cons)
+    want = {}
+    for c in rows(folder, "consumption_changes"):
+        if c["op"] != "insert":
+            continue
+        d = brute.any_date(c["date"])
+        ok = d is not None and c["time"] is not None
+        want[c["seq"]] = ("created", base + c["seq"], d, c["time"]) if ok else ("rejected", None, None, None)
+    got = {r.seq: (r.status, r.new_id, r.date, r.time) for r in changes.append_consumption(spark, folder).collect()}
+    assert got == want
+
+
+def test_rollup_drift_and_history_to_rollup_laws(spark, folder):
+    from voltaic.plans import rollup as rollup_jobs
+
+    drift = {(r.meter_id, r.day): r for r in rollup_jobs.rollup_drift(spark, folder).collect()}
+    stored = {(r["meter_id"], r["day"]): r for r in rows(folder, "daily_rollup")}
+    fresh = {(r.meter_id, r.day): r for r in rollup_jobs.daily_rollup_rebuild(spark, folder).collect()}
+    assert set(drift) == set(stored) | set(fresh)
+    for k, d in drift.items():
+        if k not in stored:
+            assert d.status == "new"
+        elif k not in fresh:
+            assert d.status == "stale"
+        else:
+            same = stored[k]["samples"] == fresh[k].samples and all(
+                (math.isnan(stored[k][c]) and math.isnan(getattr(fresh[k], c)))
+                or math.isclose(stored[k][c], getattr(fresh[k], c), rel_tol=1e-9)
+                for c in ["avg_power", "peak_power", "kitchen_wh", "laundry_wh", "water_heater_ac_wh"]
+            )
+            assert d.status == ("same" if same else "changed")
+    if folder.endswith("odd"):
+        return
+    final = history.history_to_rollup(spark, folder).collect()
+    replayed = len(brute.backfill(
+        [dict(r.asDict()) for r in history.load_history_files(spark, folder).collect()], rows(folder, "backfill_requests")
+    ))
+    refreshed = [r for r in final if r.computed_at == DEFAULT_REFRESH_TIME]
+    assert sum(r.samples for r in refreshed) == len(rows(folder, "readings")) + replayed
+    kept = {(r.meter_id, r.day) for r in final if r.computed_at != DEFAULT_REFRESH_TIME}
+    assert kept <= set(stored)

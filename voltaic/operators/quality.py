@@ -16,7 +16,7 @@ from voltaic.functions.events import only_valid, with_decoded_event
 from voltaic.operators.analytics import daily_partials, day_of, _mean
 from voltaic.schemas import MEASURES, READING_MEASURES
 
-ID_BUCKET = 1 << 16  # reading ids per bucket when scanning arrival order
+ID_BUCKET = 1 << 20  # reading ids per bucket when scanning arrival order
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
