@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.numbers import any_not_finite, fixed, half_up_ratio
+from voltaic.functions.numbers import any_not_finite, fixed, half_up_ratio, is_finite
 from voltaic.schemas import ROLLUP_COLUMNS
 
 POWER = "global_active_power"
@@ -268,3 +268,40 @@ def approx_power_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataF
         F.count(F.lit(1)).alias("readings"),
     )
     return g.select("meter_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), "readings")
+
+
+def meter_load_factor(readings: DataFrame) -> DataFrame:
+    """Per meter and day: mean power, peak power and their ratio (the load factor).
+
+    A load factor near 1 marks a flat, always-on household; a small one a
+    spiky load.  It is null when the peak is not a positive finite number.
+    """
+    p = daily_partials(readings).select("meter_id", "day", _mean("p").alias("avg_power"), "peak_power")
+    ok = is_finite(F.col("peak_power")) & (F.col("peak_power") > 0) & is_finite(F.col("avg_power"))
+    return p.withColumn("load_factor", F.when(ok, F.col("avg_power") / F.col("peak_power")))
+
+
+def appliance_share_by_hour(readings: DataFrame) -> DataFrame:
+    """Per meter and hour of day: sub-metered energy of each appliance group and its share.
+
+    Shares are of the three groups' total in that hour; null when the total
+    is zero or not finite.
+    """
+    g = readings.groupBy("meter_id", F.hour("timestamp").alias("hour")).agg(
+        *_exact_stats("sub_metering_1", "s1"),
+        *_exact_stats("sub_metering_2", "s2"),
+        *_exact_stats("sub_metering_3", "s3"),
+    )
+    sums = g.select(
+        "meter_id",
+        "hour",
+        _sum("s1").alias("kitchen_wh"),
+        _sum("s2").alias("laundry_wh"),
+        _sum("s3").alias("water_heater_ac_wh"),
+    )
+    total = F.col("kitchen_wh") + F.col("laundry_wh") + F.col("water_heater_ac_wh")
+    ok = is_finite(total) & (total != 0)
+    return sums.select(
+        "*",
+        *[F.when(ok, F.col(c) / total).alias(c.replace("_wh", "_share")) for c in ["kitchen_wh", "laundry_wh", "water_heater_ac_wh"]],
+    )

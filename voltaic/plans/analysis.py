@@ -142,3 +142,38 @@ WITH r AS (
 SELECT e.meter_id, days, best_day, peak_hour, peak_avg, kitchen, laundry, water_heater_ac
 FROM e LEFT JOIN best USING (meter_id) LEFT JOIN peak USING (meter_id)
 """
+
+
+def meter_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily load factor (mean over peak power) for every meter."""
+    return analytics.meter_load_factor(read_table(spark, tables_dir, "readings"))
+
+
+def appliance_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appliance-group energy and shares per meter and hour of day."""
+    return analytics.appliance_share_by_hour(read_table(spark, tables_dir, "readings"))
+
+
+METER_LOAD_FACTOR_SQL = """
+SELECT meter_id, day, avg_power, peak_power,
+       CASE WHEN peak_power > 0 AND NOT isnan(peak_power) AND NOT isinf(peak_power) AND NOT isnan(avg_power)
+            THEN avg_power / peak_power END AS load_factor
+FROM (
+  SELECT meter_id, CAST("timestamp" AS DATE) AS day, avg(global_active_power) AS avg_power,
+         max(global_active_power) AS peak_power
+  FROM readings GROUP BY 1, 2
+)
+"""
+
+APPLIANCE_SHARE_BY_HOUR_SQL = """
+SELECT meter_id, hour, kitchen_wh, laundry_wh, water_heater_ac_wh,
+          CASE WHEN t <> 0 THEN kitchen_wh / t END AS kitchen_share,
+          CASE WHEN t <> 0 THEN laundry_wh / t END AS laundry_share,
+          CASE WHEN t <> 0 THEN water_heater_ac_wh / t END AS water_heater_ac_share
+FROM (
+  SELECT meter_id, CAST(hour("timestamp") AS INTEGER) AS hour, sum(sub_metering_1) AS kitchen_wh,
+         sum(sub_metering_2) AS laundry_wh, sum(sub_metering_3) AS water_heater_ac_wh,
+         sum(sub_metering_1) + sum(sub_metering_2) + sum(sub_metering_3) AS t
+  FROM readings GROUP BY 1, 2
+)
+"""
