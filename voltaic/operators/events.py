@@ -72,3 +72,30 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         .sortWithinPartitions("meter_id", *order)
         .select(F.col("meter_id").cast("string").alias("key"), value.alias("value"))
     )
+
+
+def validate_readings(submitted: DataFrame, mode: str = "drop") -> tuple[DataFrame, DataFrame]:
+    """Split submitted readings (any column types) into valid rows and rejects.
+
+    The seven fields are checked with the same rules as topic payloads: the
+    row is rendered as one JSON object and decoded, so text such as ``"1"``
+    or ``"1.5"`` is accepted exactly where an event would be.  Returns
+    ``(valid, rejected)``; with ``mode="fail"`` a batch holding any invalid
+    row raises instead (all-or-nothing submission).
+    """
+    fields = [c for c in DECODED if c in submitted.columns]
+    missing = [c for c in DECODED if c not in submitted.columns]
+    extra = [c for c in submitted.columns if c not in DECODED]
+    payload = F.to_json(F.struct(*[F.col(c) for c in fields]))
+    decoded = with_decoded_event(submitted.withColumn("_payload", payload), value="_payload")
+    if missing:
+        decoded = decoded.withColumn("_e", F.col("_e").withField("reason", F.lit("missing_field")))
+    valid = only_valid(decoded, extra)
+    rejected = only_invalid(decoded, submitted.columns)
+    if mode == "fail":
+        bad = rejected.limit(1).count()
+        if bad:
+            raise ValueError("the batch holds invalid readings; nothing was accepted")
+    elif mode != "drop":
+        raise ValueError("mode must be 'drop' or 'fail'")
+    return valid, rejected
