@@ -331,3 +331,19 @@ def test_gaps_and_late_readings(spark):
     assert late == {4: 1801}
     dup = quality.duplicate_readings(r).collect()
     assert [(d.copies, d.identical, d.first_id, d.last_id) for d in dup] == [(2, True, 3, 5)]
+
+
+def test_huge_values_fall_back_to_double_sums(spark):
+    r = readings(
+        spark,
+        [
+            (1, 1, ts("2007-01-01 00:00:00"), 5e15, 240.0, 4e18, 0.0, 0.0),
+            (2, 1, ts("2007-01-01 00:01:00"), 5e15, 240.0, 4e18, 0.0, 0.0),
+            (3, 2, ts("2007-01-01 00:00:00"), 9e11, 240.0, 9e11, 0.0, 0.0),
+            (4, 2, ts("2007-01-01 00:01:00"), 9e11, 240.0, 9e11, 0.0, 0.0),
+        ] + [(10 + i, 2, ts("2007-01-01 00:02:00"), 9e11, 240.0, 9e11, 0.0, 0.0) for i in range(20)],
+    )
+    daily = {x.meter_id: x.avg_power for x in analytics.daily_averages(r).collect()}
+    assert daily == {1: 5e15, 2: 9e11}
+    cat = {x.meter_id: x.kitchen for x in analytics.category_totals(r).collect()}
+    assert cat[1] == 8e18 and cat[2] == pytest.approx(22 * 9e11)

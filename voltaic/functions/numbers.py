@@ -31,14 +31,27 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+FIXED_LIMIT = 1e12  # larger magnitudes are summed as doubles instead
+
+
 def fixed(c: Column) -> Column:
-    """A finite double as whole millionths (bigint); null for NaN and infinities."""
-    return F.when(is_finite(c), F.round(c * F.lit(float(SCALE))).cast("long"))
+    """A finite double below 10^12 in magnitude as whole millionths (bigint), else null."""
+    return F.when(is_finite(c) & (F.abs(c) < F.lit(FIXED_LIMIT)), F.round(c * F.lit(float(SCALE))).cast("long"))
+
+
+def exact_sum(c: Column) -> Column:
+    """Aggregate: the sum of :func:`fixed` values; null if it would overflow 64 bits."""
+    return F.try_sum(fixed(c))
 
 
 def any_not_finite(c: Column) -> Column:
-    """Aggregate: true when some non-null value of the group is NaN or infinite."""
-    return F.coalesce(F.max(c.isNotNull() & ~is_finite(c)), F.lit(False))
+    """Aggregate: true when some non-null value of the group cannot be summed exactly.
+
+    That is a NaN, an infinity or a magnitude of 10^12 or more; such groups
+    fall back to plain double arithmetic, which propagates NaN as IEEE does.
+    """
+    outside = c.isNotNull() & ~(is_finite(c) & (F.abs(c) < F.lit(FIXED_LIMIT)))
+    return F.coalesce(F.max(outside), F.lit(False))
 
 
 def from_fixed(total: Column) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.numbers import any_not_finite, fixed, half_up_ratio, is_finite
+from voltaic.functions.numbers import any_not_finite, exact_sum, half_up_ratio, is_finite
 from voltaic.schemas import ROLLUP_COLUMNS
 
 POWER = "global_active_power"
@@ -25,31 +25,39 @@ SUBMETERS = {"kitchen": "sub_metering_1", "laundry": "sub_metering_2", "water_he
 def _exact_stats(col: str, prefix: str) -> list[Column]:
     c = F.col(col)
     return [
-        F.sum(fixed(c)).alias(f"{prefix}_fx"),
+        exact_sum(c).alias(f"{prefix}_fx"),
         any_not_finite(c).alias(f"{prefix}_bad"),
         F.sum(c).alias(f"{prefix}_raw"),
     ]
 
 
+def _inexact(prefix: str) -> Column:
+    """The group holds a value that cannot be summed exactly, or the exact sum overflowed."""
+    return F.col(f"{prefix}_bad") | F.col(f"{prefix}_fx").isNull()
+
+
 def _mean(prefix: str, n: str = "n") -> Column:
     """Unrounded mean from exact sums, NaN-propagating."""
     exact = F.col(f"{prefix}_fx").cast("double") / (F.lit(1e6) * F.col(n))
-    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_raw") / F.col(n)).otherwise(exact)
+    return F.when(_inexact(prefix), F.col(f"{prefix}_raw") / F.col(n)).otherwise(exact)
 
 
 def _mean_4dp(prefix: str, n: str = "n") -> Column:
     exact = half_up_ratio(F.col(f"{prefix}_fx"), F.col(n), 4)
-    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_raw") / F.col(n)).otherwise(exact)
+    inexact = F.col(f"{prefix}_raw") / F.col(n)
+    rounded = F.when(is_finite(inexact), F.round(inexact, 4)).otherwise(inexact)
+    return F.when(_inexact(prefix), rounded).otherwise(exact)
 
 
 def _sum(prefix: str) -> Column:
     exact = F.col(f"{prefix}_fx").cast("double") / F.lit(1e6)
-    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_raw")).otherwise(exact)
+    return F.when(_inexact(prefix), F.col(f"{prefix}_raw")).otherwise(exact)
 
 
 def _sum_4dp(prefix: str) -> Column:
     exact = half_up_ratio(F.col(f"{prefix}_fx"), F.lit(1), 4)
-    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_raw")).otherwise(exact)
+    raw = F.col(f"{prefix}_raw")
+    return F.when(_inexact(prefix), F.when(is_finite(raw), F.round(raw, 4)).otherwise(raw)).otherwise(exact)
 
 
 def day_of(ts: str = "timestamp") -> Column:
@@ -136,7 +144,7 @@ def category_totals_from_partials(partials: DataFrame) -> DataFrame:
     for p in ("s1", "s2", "s3"):
         aggs += [
             F.sum(F.col(f"{p}_fx").cast("decimal(38,0)")).alias(f"{p}_fx"),
-            F.max(f"{p}_bad").alias(f"{p}_bad"),
+            F.max(F.col(f"{p}_bad") | F.col(f"{p}_fx").isNull()).alias(f"{p}_bad"),
             F.sum(f"{p}_raw").alias(f"{p}_raw"),
         ]
     g = partials.groupBy("meter_id").agg(*aggs)
