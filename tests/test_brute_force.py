@@ -66,7 +66,7 @@ def test_history_file_quality(spark, folder):
         f["gap"] += all(brute.plain_number(_text(r[c])) is None for c in MEASURES)
         f["times"] += brute.hms(_text(r["Time"])) is None
         f["dates"] += brute.any_date(_text(r["Date"])) is None
-        f["seen"].add(tuple(_text(r[c]) for c in ["Date", "Time"] + MEASURES))
+        f["seen"].add(tuple(r[c] for c in ["Date", "Time"] + MEASURES))
     got = {r.file_name: r for r in quality.history_file_quality(spark, folder).collect()}
     assert set(got) == set(files)
     for name, f in files.items():
@@ -278,3 +278,31 @@ def test_rollup_drift_and_history_to_rollup_laws(spark, folder):
     assert sum(r.samples for r in refreshed) == len(rows(folder, "readings")) + replayed
     kept = {(r.meter_id, r.day) for r in final if r.computed_at != DEFAULT_REFRESH_TIME}
     assert kept <= set(stored)
+
+
+def test_unusual_days(spark, folder):
+    import numpy as np
+
+    daily = {}
+    for r in rows(folder, "readings"):
+        daily.setdefault((r["meter_id"], r["timestamp"].date()), []).append(r["global_active_power"])
+    per_meter = {}
+    for (m, d), ps in daily.items():
+        mean = sum(ps) / len(ps)
+        if not math.isnan(mean):
+            per_meter.setdefault(m, []).append((d, mean))
+    want = {}
+    for m, days in per_meter.items():
+        if len(days) < 7:
+            continue
+        means = np.array([v for _, v in days])
+        mu, sigma = means.mean(), means.std()
+        if sigma <= 0:
+            continue
+        for d, v in days:
+            if abs(v - mu) > 3 * sigma:
+                want[(m, d)] = (v - mu) / sigma
+    got = {(r.meter_id, r.day): r.z for r in quality.unusual_days(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert math.isclose(got[k], want[k], rel_tol=1e-6)

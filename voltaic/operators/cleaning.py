@@ -63,6 +63,8 @@ def history_timestamps(consumption: DataFrame) -> DataFrame:
 def history_file_quality(history: DataFrame) -> DataFrame:
     """Per raw file: lines, all-missing lines, bad times, bad dates and repeats.
 
+    ``history`` is the raw text (``?`` or null both count as missing).
+
     One pass aggregates the per-file counts; repeated lines come from a second
     aggregation over (file, nine header values), which Spark combines map-side
     before shuffling.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import cleaning, quality
-from voltaic.sources.history import scan_history_text as _scan
+from voltaic.sources.history import conform_columns
 from voltaic.sources.tables import read_table
 
 
@@ -50,7 +50,9 @@ def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.history_file_quality(_scan(read_table(spark, tables_dir, "power_history")))
+    """Per raw file counts, with repeats judged on the text exactly as uploaded."""
+    raw = conform_columns(read_table(spark, tables_dir, "power_history"), keep=["file_name", "line_no"])
+    return cleaning.history_file_quality(raw)
 
 
 DUPLICATE_READINGS_SQL = """
