@@ -89,7 +89,7 @@ def test_load_history_files(spark, folder):
     assert len({r.id for r in loaded}) == len(loaded)
     for got, want in zip(loaded, kept):
         assert got.date == brute.any_date(want["Date"])
-        assert got.time == _text(want["Time"])
+        assert got.time == want["Time"]
         assert got.global_active_power == brute.plain_number(_text(want["Global_active_power"]))
     again = sorted(history.load_history_files(spark, folder).collect(), key=lambda r: r.id)
     assert [tuple(r) for r in again] == [tuple(r) for r in loaded]

@@ -52,7 +52,9 @@ class LoadResult:
 def load_history(spark: SparkSession, history: DataFrame, dest: str) -> LoadResult:
     """Full reload of the consumption table at ``dest`` from raw history rows.
 
-    Required columns are checked before anything is written; files holding an
+    ``history`` is the raw text as uploaded: ``?`` and junk measures become
+    null, the time is kept as given.  Required columns are checked before
+    anything is written; files holding an
     unreadable date are rejected whole and reported with one bad value; ids
     follow (file, line) order, so a second run writes the same rows.  Fails
     when nothing loads.
@@ -68,7 +70,8 @@ def load_history(spark: SparkSession, history: DataFrame, dest: str) -> LoadResu
 
 
 def load_history_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = _scan(read_table(spark, tables_dir, "power_history"))
+    """Full reload of consumption from the raw minute files, written to a new location."""
+    history = read_table(spark, tables_dir, "power_history")
     return load_history(spark, history, fresh_location(spark, "consumption")).consumption
 
 
@@ -105,9 +108,7 @@ def history_to_rollup(
     spark: SparkSession, tables_dir: str, computed_at: dt.datetime = DEFAULT_REFRESH_TIME
 ) -> DataFrame:
     """Load raw files, replay requested ranges onto meters, append, refresh the rollup."""
-    loaded = load_history(
-        spark, _scan(read_table(spark, tables_dir, "power_history")), fresh_location(spark, "consumption")
-    )
+    loaded = load_history(spark, read_table(spark, tables_dir, "power_history"), fresh_location(spark, "consumption"))
     replay: Change = backfill.backfill_readings(loaded.consumption, read_table(spark, tables_dir, "backfill_requests"))
     combined = append_readings(
         spark, read_table(spark, tables_dir, "readings"), replay.table.drop("seq"), "replayed_readings"
