@@ -49,14 +49,11 @@ def event_timestamp_text(ts: Column) -> Column:
     return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """Readings as keyed JSON events, in per-meter timestamp order.
+def encode_columns(readings: DataFrame) -> list[Column]:
+    """``key`` (meter id as text) and ``value`` (the JSON event) for each reading.
 
-    ``key`` is the meter id as text; ``value`` holds ``meter_id``, the
-    timestamp text and the five measures, non-finite ones written as null.
-    Rows are hash-partitioned by meter and sorted by (timestamp, reading_id)
-    within each partition, so a sink that writes partitions in order keeps
-    each meter's events in time order.
+    ``value`` holds ``meter_id``, the timestamp text and the five measures;
+    non-finite measures are written as null.
     """
     value = F.to_json(
         F.struct(
@@ -66,12 +63,20 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         ),
         {"ignoreNullFields": "false"},
     )
-    order = ["timestamp", "reading_id"] if "reading_id" in readings.columns else ["timestamp"]
-    return (
-        readings.repartition("meter_id")
-        .sortWithinPartitions("meter_id", *order)
-        .select(F.col("meter_id").cast("string").alias("key"), value.alias("value"))
-    )
+    return [F.col("meter_id").cast("string").alias("key"), value.alias("value")]
+
+
+def encode_readings(readings: DataFrame) -> DataFrame:
+    """Readings as keyed JSON events, ordered by meter, then timestamp and reading id.
+
+    The order is a global sort: Spark range-partitions on (meter, timestamp,
+    reading id), so a meter holding a large share of the readings is spread
+    over many tasks, and partitions follow one another in order.  For a sink
+    that needs one writer per key at a time, see
+    :func:`voltaic.sources.topic.publish_readings_to_kafka`.
+    """
+    order = ["meter_id", "timestamp"] + (["reading_id"] if "reading_id" in readings.columns else [])
+    return readings.orderBy(*order).select(*encode_columns(readings))
 
 
 def validate_readings(submitted: DataFrame, mode: str = "drop") -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def publish_to_kafka(events: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> int:
     """Send every (key, value) event and return how many were sent.
 
-    The producer waits for all in-sync replicas (``acks=all``) with
+    Each task has its own producer, so events of one key keep their order
+    only if they sit in one task in order.  The producer waits for all in-sync replicas (``acks=all``) with
     idempotence on, and a failed send fails the task and so the job.  Needs
     the Spark Kafka connector on the classpath.
     """
@@ -33,3 +34,30 @@ def publish_to_files(events: DataFrame, path: str) -> int:
     seen = Observation("published")
     events.observe(seen, F.count(F.lit(1)).alias("events")).write.mode("append").parquet(path)
     return int(seen.get["events"])
+
+
+def publish_readings_to_kafka(
+    readings: DataFrame, bootstrap_servers: str, topic: str, window_hours: int = 24, **options: str
+) -> int:
+    """Publish readings as keyed events so that each meter's events reach the topic in time order.
+
+    Order per key needs one writer per key at a time.  The readings are sent
+    in consecutive time windows, one Spark job per window: within a job every
+    meter's events of that window are sorted in one task, and a window starts
+    only after the previous one was acknowledged.  This bounds the rows one
+    task handles for a busy meter by the window length instead of by its whole
+    history.  Returns the number of events sent.
+    """
+    from voltaic.operators.events import encode_columns
+
+    window = F.floor(
+        F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', timestamp)") / F.lit(window_hours)
+    ).alias("_window")
+    starts = [r["_window"] for r in readings.select(window).distinct().orderBy("_window").collect()]
+    sent = 0
+    for w in starts:
+        part = readings.where(window == F.lit(w))
+        order = ["meter_id", "timestamp"] + (["reading_id"] if "reading_id" in readings.columns else [])
+        ordered = part.repartition("meter_id").sortWithinPartitions(*order).select(*encode_columns(part))
+        sent += publish_to_kafka(ordered, bootstrap_servers, topic, **options)
+    return sent
