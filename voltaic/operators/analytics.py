@@ -37,11 +37,14 @@ def _inexact(prefix: str) -> Column:
 
 
 def _mean(prefix: str, n: str = "n") -> Column:
-    """Unrounded mean from exact sums, NaN-propagating."""
+    """Unrounded mean of a partial-aggregate column family (``<prefix>_fx`` etc.), NaN-propagating."""
     exact = F.col(f"{prefix}_fx").cast("double") / (F.lit(1e6) * F.col(n))
     return F.when(_inexact(prefix), F.col(f"{prefix}_raw") / F.col(n)).otherwise(exact)
 
 
+mean_of = _mean
+
+
 def _mean_4dp(prefix: str, n: str = "n") -> Column:
     exact = half_up_ratio(F.col(f"{prefix}_fx"), F.col(n), 4)
     inexact = F.col(f"{prefix}_raw") / F.col(n)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.numbers import is_finite
-from voltaic.operators.analytics import _mean, hourly_partials
+from voltaic.operators.analytics import hourly_partials, mean_of
 from voltaic.operators.fit_steps import FIT_SCHEMA, solve_fits
 from voltaic.sources.tables import cut_lineage
 
@@ -25,7 +25,7 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
     positive sum.  Each meter collects exactly 24 values, so the collection
     is bounded.
     """
-    h = hourly_partials(readings).select("meter_id", "hour", _mean("p").alias("m"))
+    h = hourly_partials(readings).select("meter_id", "hour", mean_of("p").alias("m"))
     per_meter = h.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("_hours"),
         F.sum(F.when(is_finite(F.col("m")), 1).otherwise(0)).alias("_finite"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.dates import whole_units_between
 from voltaic.functions.events import only_valid, with_decoded_event
-from voltaic.operators.analytics import daily_partials, day_of, _mean
+from voltaic.operators.analytics import daily_partials, mean_of
 from voltaic.schemas import MEASURES, READING_MEASURES
 
 ID_BUCKET = 1 << 20  # reading ids per bucket when scanning arrival order
@@ -176,7 +176,7 @@ def consumption_duplicates(consumption: DataFrame) -> DataFrame:
 
 def unusual_days(readings: DataFrame, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
     """Meter-days whose mean power is more than ``threshold`` deviations from the meter's usual day."""
-    daily = daily_partials(readings).select("meter_id", "day", _mean("p").alias("daily_mean"))
+    daily = daily_partials(readings).select("meter_id", "day", mean_of("p").alias("daily_mean"))
     daily = daily.where(~F.isnan("daily_mean"))
     stats = daily.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("_days"), F.avg("daily_mean").alias("_mu"), F.stddev_pop("daily_mean").alias("_sigma")
@@ -187,7 +187,3 @@ def unusual_days(readings: DataFrame, min_days: int = 7, threshold: float = 3.0)
         .where(F.abs(F.col("daily_mean") - F.col("_mu")) > F.lit(threshold) * F.col("_sigma"))
         .select("meter_id", "day", "daily_mean", ((F.col("daily_mean") - F.col("_mu")) / F.col("_sigma")).alias("z"))
     )
-
-
-def stored_day(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("day", day_of())

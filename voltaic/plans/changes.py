@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import changes
+from voltaic.operators import changes, registry
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
 from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_table
 
@@ -167,9 +167,7 @@ FROM rq LEFT JOIN cred c ON c.s = rq.seq
 
 def apply_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the whole request batch in order; writes next readings, then next meters."""
-    from voltaic.operators.registry import apply_meter_requests as apply
-
-    c, next_readings = apply(
+    c, next_readings = registry.apply_meter_requests(
         spark,
         read_table(spark, tables_dir, "meters"),
         read_table(spark, tables_dir, "meter_requests"),
