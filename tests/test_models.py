@@ -121,3 +121,13 @@ def test_forecast_uses_latest_days(spark):
     assert got[1].forecast_day == dt.date(2007, 1, 11)
     assert got[1].basis_days == 7 and got[1].avg_power == pytest.approx(7.0)
     assert got[1].energy_kwh == pytest.approx(168.0)
+
+
+def test_baseload_is_a_night_percentile(data):
+    rows = [r for r in _rows() if math.isfinite(r[3]) and r[2].hour < 5]
+    for r in analytics.meter_baseload(data).collect():
+        vals = sorted(x[3] for x in rows if x[1] == r.meter_id)
+        n = len(vals)
+        assert r.night_readings == n
+        ranks = [i + 1 for i, x in enumerate(vals) if x == r.baseload_kw]
+        assert ranks and min(abs(k - 0.1 * n) for k in ranks) <= 0.01 * n + 1

@@ -316,3 +316,31 @@ def appliance_share_by_hour(readings: DataFrame) -> DataFrame:
         "*",
         *[F.when(ok, F.col(c) / total).alias(c.replace("_wh", "_share")) for c in ["kitchen_wh", "laundry_wh", "water_heater_ac_wh"]],
     )
+
+
+def weekday_profile(readings: DataFrame) -> DataFrame:
+    """Per meter and day of week (1 = Sunday .. 7 = Saturday): mean power and readings.
+
+    Separates households whose weekends differ from their weekdays.
+    """
+    g = readings.groupBy("meter_id", F.dayofweek("timestamp").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("n"), *_exact_stats(POWER, "p")
+    )
+    return g.select("meter_id", "weekday", _mean("p").alias("mean_power"), F.col("n").alias("readings"))
+
+
+def meter_baseload(readings: DataFrame, start_hour: int = 0, end_hour: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Per meter: the always-on base load, as the approximate 10th percentile of night-time power.
+
+    Night is ``start_hour`` <= hour < ``end_hour``; NaN powers are left out.
+    The percentile is a mergeable sketch per meter, so a busy meter is
+    summarised map-side.
+    """
+    p = F.col(POWER)
+    night = readings.where(
+        (F.hour("timestamp") >= start_hour) & (F.hour("timestamp") < end_hour) & is_finite(p)
+    )
+    return night.groupBy("meter_id").agg(
+        F.percentile_approx(POWER, 0.1, accuracy).alias("baseload_kw"),
+        F.count(F.lit(1)).alias("night_readings"),
+    )

@@ -176,3 +176,20 @@ FROM (
   FROM readings GROUP BY 1, 2
 )
 """
+
+
+def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean power per meter and day of week."""
+    return analytics.weekday_profile(read_table(spark, tables_dir, "readings"))
+
+
+def meter_baseload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Night-time (00:00-05:00) 10th-percentile power per meter."""
+    return analytics.meter_baseload(read_table(spark, tables_dir, "readings"))
+
+
+WEEKDAY_PROFILE_SQL = """
+SELECT meter_id, CAST(dayofweek("timestamp") + 1 AS INTEGER) AS weekday, avg(global_active_power) AS mean_power,
+       count(*) AS readings
+FROM readings GROUP BY 1, 2
+"""
