@@ -266,11 +266,13 @@ def approx_meters_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_power_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_power_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of finite power per meter.
 
     ``percentile_approx`` keeps a mergeable sketch per meter, so a meter
-    holding a large share of rows is summarised map-side, not gathered.
+    holding a large share of rows is summarised map-side, not gathered.  An
+    accuracy of 1000 bounds the rank error by n/1000, ten times inside the
+    1% wanted, while keeping each meter's sketch small.
     """
     p = F.col(POWER)
     finite = readings.where(~F.isnan(p) & (F.abs(p) != F.lit(float("inf"))))
@@ -329,7 +331,7 @@ def weekday_profile(readings: DataFrame) -> DataFrame:
     return g.select("meter_id", "weekday", _mean("p").alias("mean_power"), F.col("n").alias("readings"))
 
 
-def meter_baseload(readings: DataFrame, start_hour: int = 0, end_hour: int = 5, accuracy: int = 10_000) -> DataFrame:
+def meter_baseload(readings: DataFrame, start_hour: int = 0, end_hour: int = 5, accuracy: int = 1_000) -> DataFrame:
     """Per meter: the always-on base load, as the approximate 10th percentile of night-time power.
 
     Night is ``start_hour`` <= hour < ``end_hour``; NaN powers are left out.

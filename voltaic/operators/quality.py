@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.dates import whole_units_between
 from voltaic.functions.events import only_valid, with_decoded_event
-from voltaic.operators.analytics import daily_partials, mean_of
+from voltaic.operators.analytics import daily_partials, day_of, mean_of
 from voltaic.schemas import MEASURES, READING_MEASURES
 
 ID_BUCKET = 1 << 20  # reading ids per bucket when scanning arrival order
@@ -84,22 +84,35 @@ def late_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+MINUTES_PER_DAY = 1440
+_WORDS = (MINUTES_PER_DAY + 63) // 64
+
+
 def meter_day_coverage(readings: DataFrame) -> DataFrame:
-    """Per meter and day: minutes with a reading, rows, all-zero rows, missing minutes."""
+    """Per meter and day: minutes with a reading, rows, all-zero rows, missing minutes.
+
+    Covered minutes are an exact bitmap of the day's 1440 minutes held in 23
+    64-bit words and merged with ``bit_or``, so the aggregation stays one
+    map-side-combined hash aggregate per (meter, day) instead of a shuffle of
+    every (meter, minute).
+    """
     zero = F.lit(True)
     for m in READING_MEASURES:
         zero = zero & (F.col(m) == 0.0)
-    per_minute = readings.groupBy("meter_id", F.date_trunc("minute", "timestamp").alias("_minute")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(F.when(zero, 1)).alias("_zero")
+    minute = F.hour("timestamp") * 60 + F.minute("timestamp")
+    word, bit = (minute / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), minute % 64)
+    words = [F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"_w{k}") for k in range(_WORDS)]
+    g = readings.groupBy("meter_id", day_of().alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(zero, 1)).alias("zero_rows"), *words
     )
-    return (
-        per_minute.groupBy("meter_id", F.to_date("_minute").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("minutes_covered"),
-            F.sum("_rows").alias("rows"),
-            F.sum("_zero").alias("zero_rows"),
-        )
-        .withColumn("missing_minutes", F.lit(1440) - F.col("minutes_covered"))
+    covered = sum((F.bit_count(F.col(f"_w{k}")) for k in range(1, _WORDS)), F.bit_count(F.col("_w0"))).cast("long")
+    return g.select(
+        "meter_id",
+        "day",
+        covered.alias("minutes_covered"),
+        "rows",
+        "zero_rows",
+        (F.lit(MINUTES_PER_DAY) - covered).cast("long").alias("missing_minutes"),
     )
 
 
