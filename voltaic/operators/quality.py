@@ -85,35 +85,30 @@ def late_readings(readings: DataFrame) -> DataFrame:
 
 
 MINUTES_PER_DAY = 1440
-_WORDS = (MINUTES_PER_DAY + 63) // 64
 
 
 def meter_day_coverage(readings: DataFrame) -> DataFrame:
     """Per meter and day: minutes with a reading, rows, all-zero rows, missing minutes.
 
-    Covered minutes are an exact bitmap of the day's 1440 minutes held in 23
-    64-bit words and merged with ``bit_or``, so the aggregation stays one
-    map-side-combined hash aggregate per (meter, day) instead of a shuffle of
-    every (meter, minute).
+    Covered minutes are an exact bitmap of the day's 1440 minutes in 23
+    64-bit words merged with ``bit_or``: the first aggregation combines map-side
+    to at most 23 rows per (meter, day) before its shuffle, instead of
+    shuffling every (meter, minute).
     """
     zero = F.lit(True)
     for m in READING_MEASURES:
         zero = zero & (F.col(m) == 0.0)
     minute = F.hour("timestamp") * 60 + F.minute("timestamp")
-    word, bit = (minute / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), minute % 64)
-    words = [F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"_w{k}") for k in range(_WORDS)]
-    g = readings.groupBy("meter_id", day_of().alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(zero, 1)).alias("zero_rows"), *words
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute % 64)
+    words = readings.groupBy("meter_id", day_of().alias("day"), (minute / 64).cast("int").alias("_word")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(zero, 1)).alias("_zero"), F.bit_or(bit).alias("_bits")
     )
-    covered = sum((F.bit_count(F.col(f"_w{k}")) for k in range(1, _WORDS)), F.bit_count(F.col("_w0"))).cast("long")
-    return g.select(
-        "meter_id",
-        "day",
-        covered.alias("minutes_covered"),
-        "rows",
-        "zero_rows",
-        (F.lit(MINUTES_PER_DAY) - covered).cast("long").alias("missing_minutes"),
+    g = words.groupBy("meter_id", "day").agg(
+        F.sum(F.bit_count("_bits")).cast("long").alias("minutes_covered"),
+        F.sum("_rows").alias("rows"),
+        F.sum("_zero").alias("zero_rows"),
     )
+    return g.withColumn("missing_minutes", (F.lit(MINUTES_PER_DAY) - F.col("minutes_covered")).cast("long"))
 
 
 def reading_gaps(readings: DataFrame, min_seconds: int = 3600) -> DataFrame:
