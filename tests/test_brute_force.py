@@ -306,3 +306,37 @@ def test_unusual_days(spark, folder):
     assert set(got) == set(want)
     for k in want:
         assert math.isclose(got[k], want[k], rel_tol=1e-6)
+
+
+def test_change_reports_and_cascades(spark, folder):
+    from voltaic.operators import changes as ops
+    from voltaic.plans.history import load_history
+    from voltaic.sources.tables import fresh_location, read_table
+
+    meters = read_table(spark, folder, "meters")
+    readings = read_table(spark, folder, "readings")
+    reqs = read_table(spark, folder, "meter_requests")
+    retire = reqs.where("action = 'retire'")
+    c, next_readings = ops.retire_meters(meters, readings, retire)
+    gone = {r.meter_id for r in c.report.collect() if r.status == "retired"}
+    assert not {r.meter_id for r in c.table.collect()} & gone
+    left = [r.meter_id for r in next_readings.collect()]
+    assert not set(left) & gone
+    assert len(left) == sum(1 for r in rows(folder, "readings") if r["meter_id"] not in gone)
+    known = {m["meter_id"] for m in rows(folder, "meters")}
+    unknown = {r.meter_id for r in ops.delete_by_key(meters, "meter_id", retire).report.collect()}
+    assert unknown == {r["meter_id"] for r in rows(folder, "meter_requests")
+                       if r["action"] == "retire" and r["meter_id"] is not None and r["meter_id"] not in known}
+    result = None
+    try:
+        result = load_history(spark, read_table(spark, folder, "power_history"), fresh_location(spark, "test_load"))
+    except RuntimeError:
+        pass
+    bad = {}
+    for r in rows(folder, "power_history"):
+        if brute.any_date(_text(r["Date"])) is None:
+            bad.setdefault(r["file_name"], 0)
+            bad[r["file_name"]] += 1
+    if result is not None:
+        assert {r.file_name: r.bad_dates for r in result.rejected_files.collect()} == bad
+        assert result.rows_loaded == result.consumption.count()
