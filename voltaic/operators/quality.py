@@ -51,23 +51,25 @@ def unregistered_meter_readings(readings: DataFrame, meters: DataFrame) -> DataF
 
 
 def running_max_before(
-    df: DataFrame, group: str, order: str, value: str, bucket_size: int = ID_BUCKET
+    df: DataFrame, group, order: str, value: str, bucket_size: int = ID_BUCKET
 ) -> DataFrame:
     """Add ``_before``: the max of ``value`` over rows of the same group with smaller ``order``.
 
-    Rows are cut into buckets of ``order // bucket_size``.  Each bucket's max
-    is computed once, a prefix max runs over the bucket summaries of a group,
-    and a window over a single bucket finishes the job; no window ever holds
-    more than one bucket of raw rows.
+    ``group`` is a column name or a list of them.  Rows are cut into buckets
+    of ``order // bucket_size``.  Each bucket's max is computed once, a prefix
+    max runs over the bucket summaries of a group, and a window over a single
+    bucket finishes the job; no window ever holds more than one bucket of raw
+    rows.
     """
+    keys = [group] if isinstance(group, str) else list(group)
     b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
-    summaries = b.groupBy(group, "_bucket").agg(F.max(value).alias("_bmax"))
-    prefix_w = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = summaries.select(group, "_bucket", F.max("_bmax").over(prefix_w).alias("_prefix"))
-    inner_w = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    summaries = b.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    prefix_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = summaries.select(*keys, "_bucket", F.max("_bmax").over(prefix_w).alias("_prefix"))
+    inner_w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         b.withColumn("_inner", F.max(value).over(inner_w))
-        .join(summaries, [group, "_bucket"], "left")
+        .join(summaries, [*keys, "_bucket"], "left")
         .withColumn("_before", F.greatest("_inner", "_prefix"))
         .drop("_bucket", "_inner", "_prefix")
     )
