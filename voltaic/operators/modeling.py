@@ -1,8 +1,8 @@
 """Models over readings: load-profile clusters, sub-meter regression, forecasts.
 
 Heavy lifting is aggregation in Spark (per meter and hour, per meter
-co-moments, per meter and day); only fixed-size results (4 cluster centres,
-one 3x3 system per meter) are handled outside the JVM.
+co-moments, per meter and day); the per-meter 3x3 systems are solved in
+column expressions, and only the k cluster centres travel to the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.numbers import is_finite
 from voltaic.operators.analytics import hourly_partials, mean_of
-from voltaic.operators.fit_steps import FIT_SCHEMA, solve_fits
 from voltaic.sources.tables import cut_lineage
 
 HOURS = 24
@@ -99,13 +98,16 @@ _FIT_X = ["sub_metering_1", "sub_metering_2", "sub_metering_3"]
 _FIT_Y = "global_active_power"
 
 
-def submeter_power_fit(readings: DataFrame, min_rows: int = 100) -> DataFrame:
+def submeter_power_fit(readings: DataFrame, min_rows: int = 100, singular_tol: float = 1e-12) -> DataFrame:
     """Per meter OLS of power on the three sub-meters, with intercept and r2.
 
     One aggregation computes means and (population) co-moments per meter with
-    Spark's numerically stable covariance aggregates; a small per-meter step
-    solves the 3x3 system.  Meters with fewer than ``min_rows`` finite rows
-    or a rank-deficient design are left out.
+    Spark's numerically stable covariance aggregates.  The centred 3x3 normal
+    equations are then solved in column expressions by the adjugate: the
+    design has full rank when the determinant of the covariance matrix is
+    above ``singular_tol`` times the product of its diagonal (its Hadamard
+    bound); constant or collinear sub-meters fall below it and the meter is
+    left out, as are meters with fewer than ``min_rows`` finite rows.
     """
     finite = F.lit(True)
     for c in _FIT_X + [_FIT_Y, "voltage"]:
@@ -115,25 +117,54 @@ def submeter_power_fit(readings: DataFrame, min_rows: int = 100) -> DataFrame:
         readings.where(finite)
         .groupBy("meter_id")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count(F.lit(1)).alias("rows"),
             F.avg(x1).alias("m1"),
             F.avg(x2).alias("m2"),
             F.avg(x3).alias("m3"),
             F.avg(y).alias("my"),
-            F.var_pop(x1).alias("c11"),
-            F.var_pop(x2).alias("c22"),
-            F.var_pop(x3).alias("c33"),
-            F.covar_pop(x1, x2).alias("c12"),
-            F.covar_pop(x1, x3).alias("c13"),
-            F.covar_pop(x2, x3).alias("c23"),
-            F.covar_pop(x1, y).alias("c1y"),
-            F.covar_pop(x2, y).alias("c2y"),
-            F.covar_pop(x3, y).alias("c3y"),
+            F.var_pop(x1).alias("a"),
+            F.covar_pop(x1, x2).alias("b"),
+            F.covar_pop(x1, x3).alias("c"),
+            F.var_pop(x2).alias("d"),
+            F.covar_pop(x2, x3).alias("e"),
+            F.var_pop(x3).alias("f"),
+            F.covar_pop(x1, y).alias("s1"),
+            F.covar_pop(x2, y).alias("s2"),
+            F.covar_pop(x3, y).alias("s3"),
             F.var_pop(y).alias("vy"),
         )
-        .where(F.col("n") >= min_rows)
+        .where(F.col("rows") >= min_rows)
+    )
+    a, b, c, d, e, f = (F.col(n) for n in "abcdef")
+    adj = {
+        "i11": d * f - e * e, "i12": c * e - b * f, "i13": b * e - c * d,
+        "i22": a * f - c * c, "i23": b * c - a * e, "i33": a * d - b * b,
+    }
+    det = a * adj["i11"] + b * adj["i12"] + c * adj["i13"]
+    solved = stats.select("*", *[v.alias(k) for k, v in adj.items()], det.alias("det")).where(
+        (F.col("a") > 0) & (F.col("d") > 0) & (F.col("f") > 0)
+        & (F.col("det") > F.lit(singular_tol) * F.col("a") * F.col("d") * F.col("f"))
+    )
+    s1, s2, s3 = F.col("s1"), F.col("s2"), F.col("s3")
+    i = {k: F.col(k) for k in adj}
+    coef = solved.select(
+        "*",
+        ((i["i11"] * s1 + i["i12"] * s2 + i["i13"] * s3) / F.col("det")).alias("b1"),
+        ((i["i12"] * s1 + i["i22"] * s2 + i["i23"] * s3) / F.col("det")).alias("b2"),
+        ((i["i13"] * s1 + i["i23"] * s2 + i["i33"] * s3) / F.col("det")).alias("b3"),
+    )
+    explained = F.col("b1") * s1 + F.col("b2") * s2 + F.col("b3") * s3
+    return coef.select(
+        "meter_id",
+        (F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2") - F.col("b3") * F.col("m3")).alias(
+            "intercept"
+        ),
+        "b1",
+        "b2",
+        "b3",
+        "rows",
+        F.when(F.col("vy") > 0, explained / F.col("vy")).alias("r2"),
     )
-    return stats.mapInPandas(solve_fits, FIT_SCHEMA)
 
 
 def daily_energy_forecast(daily: DataFrame, history_days: int = 7) -> DataFrame:
