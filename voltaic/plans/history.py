@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from voltaic.sources.history import scan_history_text as _scan
 from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_table
 
 
+log = logging.getLogger(__name__)
+
+
 def scan_history_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan(read_table(spark, tables_dir, "power_history"))
 
@@ -104,17 +108,46 @@ def append_readings(spark: SparkSession, readings: DataFrame, new_rows: DataFram
     return readings.select(*READING_COLUMNS).unionByName(read_parquet(spark, path, "readings"))
 
 
-def history_to_rollup(
+@dataclass
+class HistoryRefresh:
+    """What the end-to-end history job produced and refused."""
+
+    rollup: DataFrame
+    rejected_files: DataFrame
+    rejected_requests: DataFrame
+    rows_loaded: int
+
+
+def refresh_from_history(
     spark: SparkSession, tables_dir: str, computed_at: dt.datetime = DEFAULT_REFRESH_TIME
-) -> DataFrame:
-    """Load raw files, replay requested ranges onto meters, append, refresh the rollup."""
+) -> HistoryRefresh:
+    """Load raw files, replay requested ranges onto meters, append them as readings, refresh the rollup.
+
+    Each step writes its table to a new location before the next one reads
+    it: the loaded history, the replayed readings (with new unique ids) and
+    the refreshed rollup.
+    """
     loaded = load_history(spark, read_table(spark, tables_dir, "power_history"), fresh_location(spark, "consumption"))
     replay: Change = backfill.backfill_readings(loaded.consumption, read_table(spark, tables_dir, "backfill_requests"))
     combined = append_readings(
         spark, read_table(spark, tables_dir, "readings"), replay.table.drop("seq"), "replayed_readings"
     )
     refreshed = rollup.refresh_daily(read_table(spark, tables_dir, "daily_rollup"), combined, computed_at)
-    return write_rollup(spark, refreshed, "history_to_rollup")
+    written = write_rollup(spark, refreshed, "history_to_rollup")
+    refused = replay.report.where(F.col("reason").isNotNull())
+    if log.isEnabledFor(logging.INFO):
+        log.info(
+            "history refresh: %d rows loaded, %d files and %d replay requests refused",
+            loaded.rows_loaded, loaded.rejected_files.count(), refused.count(),
+        )
+    return HistoryRefresh(written, loaded.rejected_files, refused, loaded.rows_loaded)
+
+
+def history_to_rollup(
+    spark: SparkSession, tables_dir: str, computed_at: dt.datetime = DEFAULT_REFRESH_TIME
+) -> DataFrame:
+    """The refreshed rollup after loading, replaying and appending history."""
+    return refresh_from_history(spark, tables_dir, computed_at).rollup
 
 
 HISTORY_TIMESTAMPS_SQL = """
