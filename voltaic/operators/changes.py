@@ -300,7 +300,7 @@ def patch_consumption(consumption: DataFrame, updates: DataFrame) -> Change:
         .when(F.col("reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("updated"))
     )
-    j = j.withColumn("status", status)
+    j = j.withColumn("status", status).withColumn("reason", F.when(F.col("status") == "rejected", F.col("reason")))
     accepted = j.where(F.col("status") == "updated")
     report = j.select("seq", "id", "status", "reason")
     return Change(_patch(consumption.select(*CONSUMPTION_COLUMNS), accepted), report)
@@ -331,7 +331,9 @@ def apply_consumption_changes(consumption: DataFrame, changes: DataFrame) -> Cha
         .when(F.col("reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("applied"))
     )
-    upd = upd.withColumn("status", upd_status)
+    upd = upd.withColumn("status", upd_status).withColumn(
+        "reason", F.when(F.col("status") == "rejected", F.col("reason"))
+    )
 
     dels = deletes.join(first_delete, "id", "left").select(
         "seq",
