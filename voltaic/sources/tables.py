@@ -65,3 +65,39 @@ def cut_lineage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = fresh_location(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    db_table: str,
+    name: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    **properties: str,
+) -> DataFrame:
+    """Scan one of the tables from an existing relational database, in parallel.
+
+    Spark splits the scan into ``num_partitions`` range queries on
+    ``partition_column`` (an integer key such as ``id`` or ``reading_id``),
+    and the result is cast to the declared schema of ``name`` so downstream
+    jobs see the same types as from Parquet.  Needs the database's JDBC driver
+    on the classpath.
+    """
+    raw = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", db_table)
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", str(lower_bound))
+        .option("upperBound", str(upper_bound))
+        .option("numPartitions", str(num_partitions))
+        .options(**properties)
+        .load()
+    )
+    by_lower = {c.lower(): c for c in raw.columns}
+    return raw.select(
+        *[raw[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in TABLES[name].fields]
+    )
