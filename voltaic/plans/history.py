@@ -15,8 +15,9 @@ from voltaic.operators.changes import Change
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
 from voltaic.plans.rollup import write_rollup
 from voltaic.schemas import CONSUMPTION_COLUMNS, READING_COLUMNS
+from voltaic.sources.history import conform_columns
 from voltaic.sources.history import scan_history_text as _scan
-from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_table
+from voltaic.sources.tables import cut_lineage, fresh_location, read_parquet, read_table, write_table
 
 
 log = logging.getLogger(__name__)
@@ -58,13 +59,19 @@ def load_history(spark: SparkSession, history: DataFrame, dest: str) -> LoadResu
 
     ``history`` is the raw text as uploaded: ``?`` and junk measures become
     null, the time is kept as given.  Required columns are checked before
-    anything is written; files holding an
-    unreadable date are rejected whole and reported with one bad value; ids
-    follow (file, line) order, so a second run writes the same rows.  Fails
-    when nothing loads.
+    anything is written; files holding an unreadable date are rejected whole
+    and reported with one bad value (the small rejected-file list is
+    materialised once, so the dates are not parsed again for every use of
+    it); ids follow (file, line) order, leaving gaps where rejected files
+    would have been, so a second run writes the same rows.  Fails when
+    nothing loads.
     """
-    good, bad = cleaning.load_rows(history)
-    table = ids_in_line_order(good, "file_name", "line_no").select(*CONSUMPTION_COLUMNS)
+    conformed = conform_columns(history, keep=["file_name", "line_no"])
+    typed = cleaning.typed_history(conformed)
+    bad = cut_lineage(spark, cleaning.rejected_files(typed), "rejected_files")
+    good = typed.join(bad.select("file_name"), "file_name", "left_anti")
+    positions = conformed.select("file_name", "line_no")
+    table = ids_in_line_order(good, "file_name", "line_no", positions=positions).select(*CONSUMPTION_COLUMNS)
     write_table(table, dest)
     loaded = read_parquet(spark, dest, "consumption")
     n = loaded.count()
