@@ -13,8 +13,7 @@ from voltaic.functions.dates import (
     time_of_day_ok,
 )
 from voltaic.functions.numbers import with_plain_numbers
-from voltaic.schemas import HISTORY_HEADER, HISTORY_MEASURES, MEASURES
-from voltaic.sources.history import conform_columns
+from voltaic.schemas import HISTORY_HEADER, HISTORY_MEASURES
 
 
 def coerce_measures(history: DataFrame) -> DataFrame:
@@ -130,15 +129,3 @@ def rejected_files(typed: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("bad_dates"), F.min(F.coalesce("date_text", F.lit("<null>"))).alias("bad_value"))
     )
-
-
-def load_rows(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows of every file without a bad date, and the rejected-file report.
-
-    Ids are assigned later, in (file, line) order.
-    """
-    conformed = conform_columns(history, keep=["file_name", "line_no"])
-    typed = typed_history(conformed)
-    bad = rejected_files(typed)
-    good = typed.join(bad.select("file_name"), "file_name", "left_anti")
-    return good.select("file_name", "line_no", "date", "time", *MEASURES), bad

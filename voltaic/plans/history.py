@@ -36,7 +36,12 @@ def parse_history_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def migrate_text_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.migrate_text_dates(scan_history_text(spark, tables_dir))
+    """The legacy date migration over the raw Date text; unconvertible values are logged."""
+    history = scan_history_text(spark, tables_dir)
+    if log.isEnabledFor(logging.INFO):
+        for row in cleaning.unconverted_dates(history).orderBy(F.desc("count")).limit(20).collect():
+            log.info("date text not converted: %r (%d rows)", row["value"], row["count"])
+    return cleaning.migrate_text_dates(history)
 
 
 def legacy_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
