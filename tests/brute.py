@@ -144,14 +144,19 @@ def decode(value):
 
 
 def apply_registry(meters, requests, base, now):
-    """Sequential registry replay: (outcomes by seq, final meters by id)."""
+    """Sequential registry replay: (outcomes by seq, final meters by id).
+
+    Meters created in the batch hold their names from then on; their ids are
+    new, so no request of the same batch renames or retires them.
+    """
     current = {m["meter_id"]: (m["name"], m["created_at"]) for m in meters}
+    created = {}
     outcomes = {}
     for r in sorted(requests, key=lambda r: r["seq"]):
         name = strip(r["name"])
         blank = not name
         mid = r["meter_id"]
-        held = {v[0]: k for k, v in current.items()}
+        held = {v[0]: k for k, v in {**current, **created}.items()}
         if r["action"] == "create":
             if blank:
                 st = "name_required"
@@ -160,7 +165,7 @@ def apply_registry(meters, requests, base, now):
             elif name in held:
                 st = "name_taken"
             else:
-                current[base + r["seq"]] = (name, now)
+                created[base + r["seq"]] = (name, now)
                 st = "created"
         elif r["action"] == "rename":
             if mid not in current:
@@ -183,7 +188,7 @@ def apply_registry(meters, requests, base, now):
         else:
             st = "rejected"
         outcomes[r["seq"]] = st
-    return outcomes, current
+    return outcomes, {**current, **created}
 
 
 CONSUMPTION_FIELDS = ["date", "time", "global_active_power", "global_reactive_power", "voltage",
