@@ -99,3 +99,20 @@ def test_layout_round_trip_law(spark, folder):
     src = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "readings")
     assert repr(sorted(map(tuple, back.drop("day").collect()))) == repr(sorted(map(tuple, src.collect())))
     assert fresh_location(spark, "x") != fresh_location(spark, "x")
+
+
+def test_ordered_reads_come_back_in_order(spark):
+    from voltaic.plans import rollup as rollup_jobs
+    from voltaic.plans import selection as selection_jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    keys = [(r.meter_id, r.day) for r in rollup_jobs.rollup_in_range(spark, folder).collect()]
+    assert keys == sorted(keys) and "computed_at" not in rollup_jobs.rollup_in_range(spark, folder).columns
+    ids = [r.meter_id for r in selection_jobs.meter_listing(spark, folder).collect()]
+    assert ids == sorted(ids)
+    page = [(r.timestamp, r.reading_id) for r in selection_jobs.readings_page(spark, folder).collect()]
+    assert page == sorted(page) and len(page) == 1000
+    with pytest.raises(ValueError):
+        selection.filter_consumption(read_table(spark, folder, "consumption"), "1/3/07", None)
+    with pytest.raises(ValueError):
+        selection.filter_consumption(read_table(spark, folder, "consumption"), "2007-03-15", "1/3/07")
