@@ -39,7 +39,7 @@ def _next_id_base(table: DataFrame, key: str) -> Column:
 def delete_by_key(table: DataFrame, key: str, keys: DataFrame) -> Change:
     """Delete rows by key; a key given twice deletes once; unknown keys are reported."""
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    remaining = table.join(wanted, key, "left_anti")
+    remaining = table.join(wanted, key, "left_anti").select(*table.columns)
     unknown = wanted.join(table.select(key), key, "left_anti")
     return Change(remaining, unknown)
 
@@ -53,7 +53,7 @@ def purge_meter_readings(readings: DataFrame, meter_ids: DataFrame) -> Change:
     report = wanted.join(counts, "meter_id", "left").select(
         "meter_id", F.coalesce(F.col("deleted"), F.lit(0)).cast("long").alias("deleted")
     )
-    return Change(readings.join(wanted, "meter_id", "left_anti"), report)
+    return Change(readings.join(wanted, "meter_id", "left_anti").select(*readings.columns), report)
 
 
 def truncate_readings(readings: DataFrame) -> Change:
@@ -91,8 +91,8 @@ def retire_meters(meters: DataFrame, readings: DataFrame, retires: DataFrame) ->
             .alias("readings_deleted"),
         )
     )
-    next_readings = readings.join(retired, "meter_id", "left_anti")
-    next_meters = meters.join(retired, "meter_id", "left_anti")
+    next_readings = readings.join(retired, "meter_id", "left_anti").select(*readings.columns)
+    next_meters = meters.join(retired, "meter_id", "left_anti").select(*meters.columns)
     return Change(next_meters, report), next_readings
 
 
@@ -211,7 +211,11 @@ def apply_reading_removals(readings: DataFrame, removals: DataFrame) -> Change:
         "seq", F.when(has_id == has_meter, F.lit(0)).otherwise(removed).cast("long").alias("removed"),
         outcome.alias("outcome"),
     )
-    remaining = readings.join(by_id, "reading_id", "left_anti").join(by_meter, "meter_id", "left_anti")
+    remaining = (
+        readings.join(by_id, "reading_id", "left_anti")
+        .join(by_meter, "meter_id", "left_anti")
+        .select(*readings.columns)
+    )
     return Change(remaining, report)
 
 

@@ -132,5 +132,5 @@ def apply_meter_requests(
         .select("meter_id", F.coalesce("_name", "name").alias("name"), "created_at")
     )
     next_meters = kept.unionByName(created).select(*METER_COLUMNS)
-    next_readings = readings.join(retired, "meter_id", "left_anti")
+    next_readings = readings.join(retired, "meter_id", "left_anti").select(*readings.columns)
     return Change(next_meters, outcomes), next_readings
