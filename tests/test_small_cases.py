@@ -347,3 +347,15 @@ def test_huge_values_fall_back_to_double_sums(spark):
     assert daily == {1: 5e15, 2: 9e11}
     cat = {x.meter_id: x.kitchen for x in analytics.category_totals(r).collect()}
     assert cat[1] == 8e18 and cat[2] == pytest.approx(22 * 9e11)
+
+
+def test_connected_groups_on_chains(spark):
+    from voltaic.operators.registry import connected_groups
+
+    chain = [(f"a{i:03d}", f"a{i + 1:03d}") for i in range(60)]
+    other = [("b1", "b2"), ("b3", "b2"), ("c1", "c1")]
+    edges = spark.createDataFrame(chain[::-1] + other, "a string, b string")
+    got = {r.node: r.group for r in connected_groups(spark, edges).collect()}
+    assert {got[f"a{i:03d}"] for i in range(61)} == {"a000"}
+    assert got["b1"] == got["b2"] == got["b3"] == "b1"
+    assert got["c1"] == "c1"

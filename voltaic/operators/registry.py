@@ -35,9 +35,10 @@ def _node_name(c):
 def connected_groups(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, group) for an undirected edge list (a, b): the smallest node id reachable.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; rounds stop when nothing changes, after as
-    many rounds as the widest group is across.  Each round's labels are
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label; rounds stop when nothing changes, after a number of rounds that
+    grows with the logarithm of the widest group's span.  Each round's labels are
     checkpointed so the plan does not grow with the rounds.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -49,9 +50,15 @@ def connected_groups(spark: SparkSession, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("a").alias("node"))
             .agg(F.min("group").alias("_nb"))
         )
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", F.least("group", F.coalesce("_nb", "group")).alias("group"), F.col("group").alias("_old")
+        )
+        # Pointer jumping: take the label of one's label too, which halves
+        # long chains each round instead of moving one hop.
+        jumps = stepped.select(F.col("node").alias("_via"), F.col("group").alias("_jump"))
         nxt = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("group", F.coalesce("_nb", "group")).alias("group"), F.col("group").alias("_old"))
+            stepped.join(jumps, stepped["group"] == jumps["_via"], "left")
+            .select("node", F.least("group", F.coalesce("_jump", "group")).alias("group"), "_old")
             .checkpoint()
         )
         changed = nxt.where(F.col("group") != F.col("_old")).limit(1).count()
