@@ -144,3 +144,23 @@ def test_csv_files_load_end_to_end(spark, tmp_path):
     readings = spark.createDataFrame([(1, 3, dt.datetime(2007, 1, 1), 1.0, 240.0, 0.0, 1.0, 17.0)], READINGS)
     assert publish_to_files(encode_readings(readings), events_dir) == 1
     assert spark.read.parquet(events_dir).first().key == "3"
+
+
+def test_time_literals_ignore_the_session_time_zone(spark):
+    from voltaic.schemas import READINGS
+
+    r = spark.createDataFrame(
+        [(1, 7, dt.datetime(2007, 2, 28, 23, 59, 59, 999999), 1.0, 240.0, 0.0, 0.0, 0.0),
+         (2, 7, dt.datetime(2007, 3, 1, 0, 0, 0), 1.0, 240.0, 0.0, 0.0, 0.0),
+         (3, 7, dt.datetime(2007, 2, 1, 0, 0, 0), 1.0, 240.0, 0.0, 0.0, 0.0)],
+        READINGS,
+    )
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted(x.reading_id for x in selection.filter_readings(r, [7], "2007-02-01", "2007-02-28").collect())
+        stamp = analytics.daily_rollup(r, dt.datetime(2027, 1, 10, 3, 0)).first().computed_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+    assert got == [1, 3]
+    assert stamp == dt.datetime(2027, 1, 10, 3, 0)

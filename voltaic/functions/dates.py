@@ -120,3 +120,14 @@ def whole_units_between(unit: str, start: str, end: str) -> Column:
     Exact on zone-less timestamps, with no detour through the session time zone.
     """
     return F.expr(f"timestampdiff({unit}, `{start}`, `{end}`)").cast("long")
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal for a Python datetime (or None).
+
+    Built from ISO text, so the value is the same whatever the session or
+    driver time zone; a Python datetime literal would pass through both.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.functions.dates import wall_clock
 from voltaic.functions.numbers import any_not_finite, exact_sum, half_up_ratio, is_finite
 from voltaic.schemas import ROLLUP_COLUMNS
 
@@ -169,7 +170,7 @@ def rollup_from_partials(partials: DataFrame, computed_at: dt.datetime) -> DataF
         _sum("s2").alias("laundry_wh"),
         _sum("s3").alias("water_heater_ac_wh"),
         F.col("n").alias("samples"),
-        F.lit(computed_at).cast("timestamp_ntz").alias("computed_at"),
+        wall_clock(computed_at).alias("computed_at"),
     )
 
 

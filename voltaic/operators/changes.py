@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.dates import parse_any_date
+from voltaic.functions.dates import parse_any_date, wall_clock
 from voltaic.functions.text import strip_ws
 from voltaic.schemas import CONSUMPTION_COLUMNS, CONSUMPTION_FIELDS, MEASURES, METER_COLUMNS
 
@@ -125,7 +125,7 @@ def register_meters(meters: DataFrame, creates: DataFrame, now: dt.datetime) ->
         "status",
         "name",
         F.when(created, base + F.col("seq")).alias("meter_id"),
-        F.when(created, F.lit(now).cast("timestamp_ntz")).alias("created_at"),
+        F.when(created, wall_clock(now)).alias("created_at"),
     )
     new_rows = report.where(F.col("status") == "created").select(*METER_COLUMNS)
     return Change(meters.select(*METER_COLUMNS).unionByName(new_rows), report)

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.functions.dates import wall_clock
 from voltaic.functions.text import strip_ws
 from voltaic.operators.changes import Change
 from voltaic.operators.registry_steps import STEP_SCHEMA, replay_group
@@ -131,7 +132,7 @@ def apply_meter_requests(
     retired = states.where(F.col("retired")).select("meter_id")
     renamed = states.where(~F.col("retired") & F.col("status").isNull()).select("meter_id", F.col("name").alias("_name"))
     created = states.where(F.col("status") == "created").select(
-        "meter_id", "name", F.lit(now).cast("timestamp_ntz").alias("created_at")
+        "meter_id", "name", wall_clock(now).alias("created_at")
     )
     kept = (
         meters.join(retired, "meter_id", "left_anti")

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.functions.dates import parse_date_param
+from voltaic.functions.dates import parse_date_param, wall_clock
 
 MAX_PAGE = 100_000
 
@@ -43,12 +43,12 @@ def filter_readings(
     if lo is not None and hi is not None and lo > hi:
         return df.where(F.lit(False))
     if lo is not None:
-        df = df.where(F.col("timestamp") >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        df = df.where(F.col("timestamp") >= wall_clock(dt.datetime.combine(lo, dt.time())))
         if "day" in df.columns:
             df = df.where(F.col("day") >= F.lit(lo))
     if hi is not None:
         nxt = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
-        df = df.where(F.col("timestamp") < F.lit(nxt).cast("timestamp_ntz"))
+        df = df.where(F.col("timestamp") < wall_clock(nxt))
         if "day" in df.columns:
             df = df.where(F.col("day") <= F.lit(hi))
     return df
