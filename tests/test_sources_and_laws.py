@@ -160,7 +160,12 @@ def test_time_literals_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         got = sorted(x.reading_id for x in selection.filter_readings(r, [7], "2007-02-01", "2007-02-28").collect())
         stamp = analytics.daily_rollup(r, dt.datetime(2027, 1, 10, 3, 0)).first().computed_at
+        gap = spark.createDataFrame(
+            [(9, 7, dt.datetime(2007, 3, 11, 2, 30, 0, 5), 1.0, 240.0, 0.0, 0.0, 0.0)], READINGS
+        )
+        text = events.encode_readings(gap).first().value
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_tz)
     assert got == [1, 3]
     assert stamp == dt.datetime(2027, 1, 10, 3, 0)
+    assert '"timestamp":"2007-03-11T02:30:00.000005"' in text

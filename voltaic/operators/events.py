@@ -43,10 +43,16 @@ def bulk_submissions(events: DataFrame) -> DataFrame:
 
 
 def event_timestamp_text(ts: Column) -> Column:
-    """``yyyy-mm-ddTHH:MM:SS``, plus ``.ffffff`` only when the microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    """``yyyy-mm-ddTHH:MM:SS``, plus ``.ffffff`` only when the microseconds are not zero.
+
+    Cut from the timestamp's own text, so no time zone is involved (a
+    formatter would shift wall-clock times that fall in a daylight-saving gap
+    of the session zone).
+    """
+    text = ts.cast("string")  # zone-less: "yyyy-MM-dd HH:mm:ss[.fraction without trailing zeros]"
+    base = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    frac = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.when(F.length(text) <= 19, base).otherwise(F.concat(base, F.lit("."), frac))
 
 
 def encode_columns(readings: DataFrame) -> list[Column]:
