@@ -57,8 +57,9 @@ def migrate_legacy_date(c: Column) -> Column:
 
 def legacy_date_text(c: Column) -> Column:
     """A date as unpadded ``d/m/yyyy`` text, the inverse of the migration."""
-    return F.concat_ws(
-        "/", F.dayofmonth(c).cast("string"), F.month(c).cast("string"), F.lpad(F.year(c).cast("string"), 4, "0")
+    return F.concat(
+        F.dayofmonth(c).cast("string"), F.lit("/"), F.month(c).cast("string"), F.lit("/"),
+        F.lpad(F.year(c).cast("string"), 4, "0"),
     )
 
 
