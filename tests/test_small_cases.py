@@ -359,3 +359,34 @@ def test_connected_groups_on_chains(spark):
     assert {got[f"a{i:03d}"] for i in range(61)} == {"a000"}
     assert got["b1"] == got["b2"] == got["b3"] == "b1"
     assert got["c1"] == "c1"
+
+
+def test_replay_defaults_and_zero_filled_gaps_pull_averages_down(spark):
+    from pyspark.sql import functions as F
+
+    # Minute history for the first half of 2007, every minute present.
+    minutes = (
+        spark.range(0, 181 * 1440)
+        .select(
+            (F.col("id") + 1).alias("id"),
+            F.date_add(F.lit(dt.date(2007, 1, 1)), (F.col("id") / 1440).cast("int")).alias("date"),
+            F.format_string("%02d:%02d:00", ((F.col("id") % 1440) / 60).cast("int"), (F.col("id") % 60).cast("int")).alias("time"),
+        )
+        .select("id", "date", "time", *[F.lit(1.0).alias(m) for m in
+                ["global_active_power", "global_reactive_power", "voltage", "global_intensity",
+                 "sub_metering_1", "sub_metering_2", "sub_metering_3"]])
+    )
+    reqs = spark.createDataFrame([(1, 3, None, None), (2, 4, "2007-01-01", "2007-06-30")],
+                                 "seq long, meter_id long, start_date string, end_date string")
+    report = {r.seq: r.rows for r in backfill.backfill_readings(minutes, reqs).report.collect()}
+    assert report == {1: 15840, 2: 260640}
+    last = backfill.backfill_readings(minutes, reqs.where("seq = 1")).table.agg(F.max("timestamp")).first()[0]
+    assert last == dt.datetime(2007, 1, 11, 23, 59)
+    cons = spark.createDataFrame(
+        [(1, dt.date(2007, 1, 1), "00:00:00", 1.234, 0.1, 240.1, 5.0, 0.0, 1.0, 17.0),
+         (2, dt.date(2007, 1, 1), "00:01:00", None, None, None, None, None, None, None)],
+        CONSUMPTION,
+    )
+    replayed = backfill.backfill_readings(cons, reqs.where("seq = 1")).table
+    with_ids = replayed.withColumn("reading_id", F.monotonically_increasing_id()).select(*READINGS.fieldNames())
+    assert analytics.daily_averages(with_ids).first().avg_power == 0.617
