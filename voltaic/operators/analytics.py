@@ -240,14 +240,14 @@ def meter_range_report(readings: DataFrame) -> DataFrame:
 
 
 def top_meters_by_readings(readings: DataFrame, k: int = 10) -> DataFrame:
-    """The k meters with most readings (ties to the smaller id) and their share."""
-    total = readings.select(F.count(F.lit(1))).scalar()
-    top = (
-        readings.groupBy("meter_id")
-        .agg(F.count(F.lit(1)).alias("readings"))
-        .orderBy(F.desc("readings"), F.asc("meter_id"))
-        .limit(k)
-    )
+    """The k meters with most readings (ties to the smaller id) and their share.
+
+    The total is summed from the per-meter counts, so the readings are
+    aggregated once for both.
+    """
+    counts = readings.groupBy("meter_id").agg(F.count(F.lit(1)).alias("readings"))
+    total = counts.select(F.sum("readings")).scalar()
+    top = counts.orderBy(F.desc("readings"), F.asc("meter_id")).limit(k)
     w = Window.orderBy(F.desc("readings"), F.asc("meter_id"))
     return top.select(
         F.row_number().over(w).alias("rank"),
