@@ -14,6 +14,7 @@ from voltaic.operators import backfill, cleaning, events, rollup
 from voltaic.operators.changes import Change
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
 from voltaic.plans.rollup import write_rollup
+from voltaic.functions.text import WHITE_SPACE
 from voltaic.schemas import CONSUMPTION_COLUMNS, READING_COLUMNS
 from voltaic.sources.history import conform_columns
 from voltaic.sources.history import scan_history_text as _scan
@@ -177,3 +178,73 @@ LEGACY_DATE_TEXT_SQL = """
 SELECT id, CAST(day(date) AS VARCHAR) || '/' || CAST(month(date) AS VARCHAR) || '/' || lpad(CAST(year(date) AS VARCHAR), 4, '0') AS date_text
 FROM consumption
 """
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+# The white-space set of voltaic.functions.text, as a DuckDB string literal.
+_WS_SQL = _sql_text(WHITE_SPACE)
+
+
+def _any_date_sql(col: str) -> str:
+    t = f"trim({col}, {_WS_SQL})"
+    yy = f"CAST(regexp_extract({t}, '(\\d{{2}})$', 1) AS INTEGER)"
+    return f"""CASE
+  WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)
+  WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{2}}') THEN CAST(try_strptime(
+      regexp_extract({t}, '^(\\d{{1,2}}/\\d{{1,2}}/)', 1) || CAST(CASE WHEN {yy} >= 69 THEN 1900 + {yy} ELSE 2000 + {yy} END AS VARCHAR),
+      '%d/%m/%Y') AS DATE)
+END"""
+
+
+def _plain_number_sql(col: str) -> str:
+    t = f"trim({col}, {_WS_SQL})"
+    v = f"TRY_CAST({t} AS DOUBLE)"
+    return f"""CASE WHEN regexp_full_match({t}, '[+-]?\\d+(\\.\\d+)?([eE][+-]?\\d+)?') AND isfinite({v}) THEN {v} END"""
+
+
+_RAW_DATE = "CASE WHEN \"Date\" = '?' THEN NULL ELSE \"Date\" END"
+
+PARSE_HISTORY_DATES_SQL = f"""
+SELECT file_name, line_no, d AS date, d IS NOT NULL AS ok
+FROM (SELECT file_name, line_no, {_any_date_sql(_RAW_DATE)} AS d FROM power_history)
+"""
+
+COERCE_HISTORY_MEASURES_SQL = "SELECT file_name, line_no, " + ", ".join(
+    f"{_plain_number_sql(c)} AS {c.lower()}"
+    for c in ["Global_active_power", "Global_reactive_power", "Voltage", "Global_intensity",
+              "Sub_metering_1", "Sub_metering_2", "Sub_metering_3"]
+) + " FROM power_history"
+
+_HMS = "trim(c.time, " + _WS_SQL + ")"
+
+BACKFILL_METER_READINGS_SQL = f"""
+WITH req AS (
+  SELECT seq, meter_id,
+         CASE WHEN start_date IS NULL THEN DATE '2007-01-01'
+              WHEN regexp_full_match(start_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(start_date AS DATE) END AS s,
+         end_date
+  FROM backfill_requests
+), req2 AS (
+  SELECT seq, meter_id, s,
+         CASE WHEN end_date IS NULL THEN s + INTERVAL 10 DAY
+              WHEN regexp_full_match(end_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(end_date AS DATE) END AS e
+  FROM req
+)
+SELECT r.seq, r.meter_id,
+       CAST(c.date AS TIMESTAMP) + to_seconds(
+         CAST(split_part({_HMS}, ':', 1) AS BIGINT) * 3600 + CAST(split_part({_HMS}, ':', 2) AS BIGINT) * 60
+         + CAST(split_part({_HMS}, ':', 3) AS BIGINT)) AS "timestamp",
+       coalesce(c.global_active_power, 0.0) AS global_active_power, coalesce(c.voltage, 0.0) AS voltage,
+       coalesce(c.sub_metering_1, 0.0) AS sub_metering_1, coalesce(c.sub_metering_2, 0.0) AS sub_metering_2,
+       coalesce(c.sub_metering_3, 0.0) AS sub_metering_3
+FROM req2 r JOIN consumption c ON c.date BETWEEN r.s AND CAST(r.e AS DATE)
+WHERE r.s IS NOT NULL AND r.e IS NOT NULL AND r.s <= r.e
+  AND regexp_full_match({_HMS}, '\\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}}')
+  AND CAST(split_part({_HMS}, ':', 1) AS INT) <= 23
+  AND CAST(split_part({_HMS}, ':', 2) AS INT) <= 59
+  AND CAST(split_part({_HMS}, ':', 3) AS INT) <= 59
+"""
