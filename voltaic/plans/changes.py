@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.functions.text import WHITE_SPACE
 from voltaic.operators import changes, registry
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
 from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_table
@@ -176,3 +177,25 @@ def apply_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _write(spark, next_readings, "apply_meter_requests", "readings")
     return _write(spark, c.table, "apply_meter_requests", "meters")
+
+
+def _ws_sql() -> str:
+    return "'" + WHITE_SPACE.replace("'", "''") + "'"
+
+
+REGISTER_METERS_SQL = f"""
+WITH c AS (SELECT seq, trim(name, {_ws_sql()}) AS name FROM meter_requests WHERE action = 'create'),
+r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY seq) AS pos FROM c),
+s AS (
+  SELECT seq, name,
+    CASE WHEN name IS NULL OR length(name) = 0 THEN 'name_required'
+         WHEN length(name) > 100 THEN 'too_long'
+         WHEN name IN (SELECT name FROM meters) OR pos > 1 THEN 'name_taken'
+         ELSE 'created' END AS status
+  FROM r
+)
+SELECT seq, status, name,
+  CASE WHEN status = 'created' THEN coalesce((SELECT max(meter_id) FROM meters), 0) + seq END AS meter_id,
+  CASE WHEN status = 'created' THEN TIMESTAMP '2027-01-10 03:00:00' END AS created_at
+FROM s
+"""

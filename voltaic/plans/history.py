@@ -248,3 +248,26 @@ WHERE r.s IS NOT NULL AND r.e IS NOT NULL AND r.s <= r.e
   AND CAST(split_part({_HMS}, ':', 2) AS INT) <= 59
   AND CAST(split_part({_HMS}, ':', 3) AS INT) <= 59
 """
+
+_HEADER = ["Date", "Time", "Global_active_power", "Global_reactive_power", "Voltage", "Global_intensity",
+           "Sub_metering_1", "Sub_metering_2", "Sub_metering_3"]
+
+SCAN_HISTORY_TEXT_SQL = "SELECT file_name, line_no, " + ", ".join(
+    f"CASE WHEN \"{c}\" = '?' THEN NULL ELSE \"{c}\" END AS \"{c}\"" for c in _HEADER
+) + " FROM power_history"
+
+
+def _legacy_date_sql(col: str) -> str:
+    yy = f"CAST(regexp_extract({col}, '(\\d{{2}})$', 1) AS INTEGER)"
+    return f"""CASE
+  WHEN regexp_matches({col}, '\\d{{4}}$') THEN
+    CASE WHEN regexp_full_match({col}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END
+  WHEN regexp_full_match({col}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{2}}') THEN CAST(try_strptime(
+      regexp_extract({col}, '^(\\d{{1,2}}/\\d{{1,2}}/)', 1) || CAST(CASE WHEN {yy} >= 70 THEN 1900 + {yy} ELSE 2000 + {yy} END AS VARCHAR),
+      '%d/%m/%Y') AS DATE)
+END"""
+
+
+MIGRATE_TEXT_DATES_SQL = f"""
+SELECT file_name, line_no, {_legacy_date_sql(_RAW_DATE)} AS date FROM power_history
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import cleaning, quality
+from voltaic.plans.history import _HEADER, _WS_SQL, _any_date_sql, _plain_number_sql
 from voltaic.sources.history import conform_columns
 from voltaic.sources.tables import read_table
 
@@ -105,3 +106,18 @@ GROUP BY date, time, global_active_power, global_reactive_power, voltage, global
          sub_metering_1, sub_metering_2, sub_metering_3
 HAVING count(*) >= 2
 """
+
+_TIME = "trim(\"Time\", " + _WS_SQL + ")"
+_ALL_MISSING = " AND ".join(f"({_plain_number_sql(chr(34) + c + chr(34))}) IS NULL" for c in _HEADER[2:])
+
+HISTORY_FILE_QUALITY_SQL = f"""
+SELECT file_name, count(*) AS lines,
+  count(*) FILTER (WHERE {_ALL_MISSING}) AS gap_lines,
+  count(*) FILTER (WHERE NOT coalesce(regexp_full_match({_TIME}, '\\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}}')
+        AND TRY_CAST(split_part({_TIME}, ':', 1) AS INT) <= 23 AND TRY_CAST(split_part({_TIME}, ':', 2) AS INT) <= 59
+        AND TRY_CAST(split_part({_TIME}, ':', 3) AS INT) <= 59, false)) AS bad_times,
+  count(*) FILTER (WHERE ({_any_date_sql(chr(34) + "Date" + chr(34))}) IS NULL) AS bad_dates,
+  count(*) - count(DISTINCT ({", ".join(chr(34) + c + chr(34) for c in _HEADER)})) AS repeated_lines,
+  count(*) FILTER (WHERE ({_any_date_sql(chr(34) + "Date" + chr(34))}) IS NULL) = 0 AS loadable
+FROM power_history GROUP BY file_name
+"""
