@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.text import WHITE_SPACE
 from voltaic.operators import changes, registry
+from voltaic.plans.history import _any_date_sql
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
 from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_table
 
@@ -199,3 +200,33 @@ SELECT seq, status, name,
   CASE WHEN status = 'created' THEN TIMESTAMP '2027-01-10 03:00:00' END AS created_at
 FROM s
 """
+
+RENAME_METERS_SQL = f"""
+WITH r AS (SELECT seq, meter_id, trim(name, {_ws_sql()}) AS name FROM meter_requests WHERE action = 'rename'),
+j AS (
+  SELECT r.*, m.meter_id IS NOT NULL AS known, h.meter_id AS holder
+  FROM r LEFT JOIN meters m ON m.meter_id = r.meter_id LEFT JOIN meters h ON h.name = r.name
+),
+p AS (
+  SELECT *, CASE WHEN NOT known THEN 'not_found'
+                 WHEN name IS NULL OR length(name) = 0 THEN 'name_required'
+                 WHEN length(name) > 100 THEN 'too_long'
+                 WHEN holder IS NOT NULL AND holder <> meter_id THEN 'name_taken' END AS pre
+  FROM j
+),
+c AS (SELECT name, arg_min(meter_id, seq) AS claimant FROM p WHERE pre IS NULL GROUP BY name)
+SELECT seq, meter_id,
+       coalesce(pre, CASE WHEN claimant <> meter_id THEN 'name_taken' ELSE 'renamed' END) AS status, name
+FROM p LEFT JOIN c USING (name)
+"""
+
+APPEND_CONSUMPTION_SQL = f"""
+SELECT seq, CASE WHEN ok THEN 'created' ELSE 'rejected' END AS status,
+       CASE WHEN ok THEN coalesce((SELECT max(id) FROM consumption), 0) + seq END AS new_id,
+       CASE WHEN ok THEN d END AS date, CASE WHEN ok THEN time END AS time,
+       {", ".join(f"CASE WHEN ok THEN {m} END AS {m}" for m in ["global_active_power", "global_reactive_power", "voltage", "global_intensity", "sub_metering_1", "sub_metering_2", "sub_metering_3"])}
+FROM (
+  SELECT *, d IS NOT NULL AND time IS NOT NULL AS ok
+  FROM (SELECT *, {_any_date_sql("date")} AS d FROM consumption_changes WHERE op = 'insert')
+)
+"""

@@ -121,3 +121,15 @@ SELECT file_name, count(*) AS lines,
   count(*) FILTER (WHERE ({_any_date_sql(chr(34) + "Date" + chr(34))}) IS NULL) = 0 AS loadable
 FROM power_history GROUP BY file_name
 """
+
+UNUSUAL_DAYS_SQL = """
+WITH d AS (
+  SELECT meter_id, CAST("timestamp" AS DATE) AS day, avg(global_active_power) AS m FROM readings GROUP BY 1, 2
+), f AS (SELECT * FROM d WHERE NOT isnan(m)),
+s AS (
+  SELECT meter_id, avg(m) AS mu, stddev_pop(m) AS sigma FROM f GROUP BY 1
+  HAVING count(*) >= 7 AND stddev_pop(m) > 0
+)
+SELECT f.meter_id, day, m AS daily_mean, (m - mu) / sigma AS z
+FROM f JOIN s USING (meter_id) WHERE abs(m - mu) > 3 * sigma
+"""

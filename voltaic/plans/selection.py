@@ -105,3 +105,5 @@ def store_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_location(spark, "readings_by_day")
     write_readings_by_day(read_table(spark, tables_dir, "readings"), path)
     return read_readings_by_day(spark, path)
+
+STORE_READINGS_BY_DAY_SQL = 'SELECT *, CAST("timestamp" AS DATE) AS day FROM readings'
