@@ -59,11 +59,13 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Exact half-up rounding of a mean of non-negative values to four decimals,
-# in integer millionths, with NaN propagating.
-_MEAN_4DP = """CASE WHEN bool_or(isnan({c})) THEN 'nan'::DOUBLE ELSE
+# in integer millionths, with NaN propagating.  NaN is recognised by its text
+# throughout these statements: on a Parquet view DuckDB can fold isnan() to
+# false from the file statistics.
+_MEAN_4DP = """CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'nan'::DOUBLE ELSE
   CAST((2 * sum(TRY_CAST(round({c} * 1000000) AS HUGEINT)) + 100 * count(*)) // (200 * count(*)) AS DOUBLE) / 10000
 END"""
-_SUM_4DP = """CASE WHEN bool_or(isnan({c})) THEN 'nan'::DOUBLE ELSE
+_SUM_4DP = """CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'nan'::DOUBLE ELSE
   CAST((2 * sum(TRY_CAST(round({c} * 1000000) AS HUGEINT)) + 100) // 200 AS DOUBLE) / 10000
 END"""
 
@@ -87,7 +89,7 @@ WITH h AS (
 )
 SELECT meter_id, hour AS peak_hour, m4 AS avg_power FROM (
   SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY m DESC, first_seen) AS rn
-  FROM h WHERE NOT isnan(m)
+  FROM h WHERE NOT (CAST(m AS VARCHAR) IN ('nan', '-nan'))
 ) WHERE rn = 1
 """
 
@@ -120,7 +122,7 @@ WITH r AS (
   SELECT meter_id, CAST("timestamp" AS DATE) AS day, avg(global_active_power) AS m FROM r GROUP BY 1, 2
 ), best AS (
   SELECT meter_id, day AS best_day FROM (
-    SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY m DESC, day) AS rn FROM d WHERE NOT isnan(m)
+    SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY m DESC, day) AS rn FROM d WHERE NOT (CAST(m AS VARCHAR) IN ('nan', '-nan'))
   ) WHERE rn = 1
 ), h AS (
   SELECT meter_id, CAST(hour("timestamp") AS INTEGER) AS hour, avg(global_active_power) AS m,
@@ -129,7 +131,7 @@ WITH r AS (
 ), peak AS (
   SELECT meter_id, hour AS peak_hour, m4 AS peak_avg FROM (
     SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY m DESC, first_seen) AS rn
-    FROM h WHERE NOT isnan(m)
+    FROM h WHERE NOT (CAST(m AS VARCHAR) IN ('nan', '-nan'))
   ) WHERE rn = 1
 ), e AS (
   SELECT meter_id, count(DISTINCT CAST("timestamp" AS DATE)) AS days,
@@ -155,7 +157,7 @@ def appliance_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 METER_LOAD_FACTOR_SQL = """
 SELECT meter_id, day, avg_power, peak_power,
-       CASE WHEN peak_power > 0 AND NOT isnan(peak_power) AND NOT isinf(peak_power) AND NOT isnan(avg_power)
+       CASE WHEN peak_power > 0 AND NOT (CAST(peak_power AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(peak_power AS VARCHAR) IN ('inf', '-inf')) AND NOT (CAST(avg_power AS VARCHAR) IN ('nan', '-nan'))
             THEN avg_power / peak_power END AS load_factor
 FROM (
   SELECT meter_id, CAST("timestamp" AS DATE) AS day, avg(global_active_power) AS avg_power,

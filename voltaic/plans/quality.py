@@ -122,10 +122,11 @@ SELECT file_name, count(*) AS lines,
 FROM power_history GROUP BY file_name
 """
 
+# NaN is recognised by its text (see the analysis statements).
 UNUSUAL_DAYS_SQL = """
 WITH d AS (
   SELECT meter_id, CAST("timestamp" AS DATE) AS day, avg(global_active_power) AS m FROM readings GROUP BY 1, 2
-), f AS (SELECT * FROM d WHERE NOT isnan(m)),
+), f AS (SELECT * FROM d WHERE NOT (CAST(m AS VARCHAR) IN ('nan', '-nan'))),
 s AS (
   SELECT meter_id, avg(m) AS mu, stddev_pop(m) AS sigma FROM f GROUP BY 1
   HAVING count(*) >= 7 AND stddev_pop(m) > 0
