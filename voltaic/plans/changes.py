@@ -230,3 +230,28 @@ FROM (
   FROM (SELECT *, {_any_date_sql("date")} AS d FROM consumption_changes WHERE op = 'insert')
 )
 """
+
+_FIELDS = ["date", "time", "global_active_power", "global_reactive_power", "voltage", "global_intensity",
+           "sub_metering_1", "sub_metering_2", "sub_metering_3"]
+_ALLOWED = ", ".join(f"'{f}'" for f in _FIELDS)
+
+PATCH_CONSUMPTION_SQL = f"""
+WITH u AS (
+  SELECT seq, id, set_fields, {_any_date_sql("date")} AS date, time,
+         {", ".join(_FIELDS[2:])}
+  FROM consumption_changes WHERE op = 'update'
+), v AS (
+  SELECT u.* FROM u WHERE id IN (SELECT id FROM consumption)
+    AND set_fields IS NOT NULL AND len(set_fields) > 0
+    AND len(list_filter(set_fields, lambda x: x IS NULL OR x NOT IN ({_ALLOWED}))) = 0
+    AND NOT (list_contains(set_fields, 'date') AND date IS NULL)
+    AND NOT (list_contains(set_fields, 'time') AND time IS NULL)
+), p AS (
+  SELECT id,
+    {", ".join(f"max(seq) FILTER (WHERE list_contains(set_fields, '{f}')) AS {f}_seq, "
+               f"arg_max_null({f}, seq) FILTER (WHERE list_contains(set_fields, '{f}')) AS {f}_new" for f in _FIELDS)}
+  FROM v GROUP BY id
+)
+SELECT c.id, {", ".join(f"CASE WHEN p.{f}_seq IS NOT NULL THEN p.{f}_new ELSE c.{f} END AS {f}" for f in _FIELDS)}
+FROM consumption c LEFT JOIN p USING (id)
+"""
