@@ -24,3 +24,26 @@ def daily_energy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.daily_energy_forecast(daily)
 
 
+
+
+# The forecast over the refreshed rollup (fresh days from readings, other
+# stored days as they are): sample-weighted mean power of each meter's last
+# seven days with a finite mean, for the day after the last one.
+DAILY_ENERGY_FORECAST_SQL = """
+WITH fresh AS (
+  SELECT meter_id, CAST("timestamp" AS DATE) AS day, avg(global_active_power) AS avg_power, count(*) AS samples
+  FROM readings GROUP BY 1, 2
+), merged AS (
+  SELECT * FROM fresh
+  UNION ALL
+  SELECT DISTINCT meter_id, day, avg_power, samples FROM daily_rollup o
+  WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.meter_id = o.meter_id AND f.day = o.day)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY day DESC) AS rn
+  FROM merged
+  WHERE NOT (CAST(avg_power AS VARCHAR) IN ('nan', '-nan', 'inf', '-inf')) AND samples > 0
+)
+SELECT meter_id, max(day) + 1 AS forecast_day, sum(avg_power * samples) / sum(samples) AS avg_power,
+       sum(avg_power * samples) / sum(samples) * 24.0 AS energy_kwh, count(*) AS basis_days
+FROM ranked WHERE rn <= 7 GROUP BY meter_id
+"""
