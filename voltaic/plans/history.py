@@ -13,6 +13,7 @@ from voltaic.functions.ids import ids_in_line_order
 from voltaic.operators import backfill, cleaning, events, rollup
 from voltaic.operators.changes import Change
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
+from voltaic.plans.rollup import ROLLUP_OVER_SQL as _ROLLUP_OVER
 from voltaic.plans.rollup import write_rollup
 from voltaic.functions.text import WHITE_SPACE
 from voltaic.schemas import CONSUMPTION_COLUMNS, READING_COLUMNS
@@ -271,3 +272,30 @@ END"""
 MIGRATE_TEXT_DATES_SQL = f"""
 SELECT file_name, line_no, {_legacy_date_sql(_RAW_DATE)} AS date FROM power_history
 """
+
+
+def _history_to_rollup_sql() -> str:
+    measures = ["Global_active_power", "Voltage", "Sub_metering_1", "Sub_metering_2", "Sub_metering_3"]
+    names = ["global_active_power", "voltage", "sub_metering_1", "sub_metering_2", "sub_metering_3"]
+    raw_date = '"Date"'
+    loaded_cols = ", ".join(f"{_plain_number_sql(chr(34) + m + chr(34))} AS {n}" for m, n in zip(measures, names))
+    backfill = BACKFILL_METER_READINGS_SQL.replace("FROM req2 r JOIN consumption c", "FROM req2 r JOIN loaded c")
+    return f"""
+WITH parsed AS (
+  SELECT file_name, {_any_date_sql(raw_date)} AS date, "Time" AS time, {loaded_cols} FROM power_history
+), loaded AS (
+  SELECT * FROM parsed WHERE file_name NOT IN (SELECT file_name FROM parsed WHERE date IS NULL)
+), replayed AS ({backfill}
+), combined AS (
+  SELECT meter_id, "timestamp", {", ".join(names)} FROM readings
+  UNION ALL
+  SELECT meter_id, "timestamp", {", ".join(names)} FROM replayed
+), fresh AS ({_ROLLUP_OVER.format(source="combined")})
+SELECT * FROM fresh
+UNION ALL
+SELECT DISTINCT * FROM daily_rollup o
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.meter_id = o.meter_id AND f.day = o.day)
+"""
+
+
+HISTORY_TO_ROLLUP_SQL = _history_to_rollup_sql()
