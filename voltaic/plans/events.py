@@ -21,5 +21,9 @@ def bulk_reading_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_reading_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings as keyed events, ready for :func:`voltaic.sources.topic.publish`."""
+    """The readings as keyed events in per-meter time order, ready for a topic sink.
+
+    :func:`voltaic.sources.topic.publish_readings_to_kafka` sends readings to
+    Kafka window by window so each meter's events arrive in order.
+    """
     return events.encode_readings(read_table(spark, tables_dir, "readings"))
