@@ -23,14 +23,16 @@ _MODULES = [analysis, rollup, changes, events, history, quality, selection, stre
 
 
 def available_jobs() -> dict:
-    """Public ``(spark, tables_dir)`` functions of the plan modules, by name."""
+    """Public ``(spark, tables_dir) -> DataFrame`` functions of the plan modules, by name."""
     jobs = {}
     for module in _MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            returns = sig.return_annotation
+            returns = returns if isinstance(returns, str) else getattr(returns, "__name__", "")
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and returns == "DataFrame":
                 jobs[name] = fn
     return jobs
 
