@@ -169,3 +169,30 @@ def test_time_literals_ignore_the_session_time_zone(spark):
     assert got == [1, 3]
     assert stamp == dt.datetime(2027, 1, 10, 3, 0)
     assert '"timestamp":"2007-03-11T02:30:00.000005"' in text
+
+
+def test_windowed_publishing_sends_every_event_once_in_order(spark, monkeypatch):
+    from voltaic.sources import topic
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    readings = read_table(spark, folder, "readings")
+    landed = []
+
+    def fake_send(events, servers, name, **options):
+        # Stands in for the Kafka sink: keeps each window's events in task order.
+        rows = [tuple(r) for r in events.collect()]
+        landed.append(rows)
+        return len(rows)
+
+    monkeypatch.setattr(topic, "publish_to_kafka", fake_send)
+    sent = topic.publish_readings_to_kafka(readings, "broker:9092", "meter-readings", window_hours=24 * 14)
+    assert sent == readings.count() == sum(len(w) for w in landed)
+    assert len(landed) > 1
+    import json
+
+    last_seen = {}
+    for window in landed:
+        for key, value in window:
+            ts = json.loads(value)["timestamp"]
+            assert ts >= last_seen.get(key, ""), (key, ts)
+            last_seen[key] = ts
