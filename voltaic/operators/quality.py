@@ -158,15 +158,17 @@ def event_redeliveries(events: DataFrame) -> DataFrame:
 
 
 def valid_event_records(events: DataFrame) -> DataFrame:
-    """Distinct (topic, partition, offset) records whose payload is valid, decoded."""
-    decoded = with_decoded_event(
-        events.dropDuplicates(["topic", "partition", "offset"]).select(
-            "topic", "partition", "offset", "key", "timestamp", "value"
-        )
-    )
-    return only_valid(
+    """Distinct (topic, partition, offset) records whose payload is valid, decoded.
+
+    Every landed row is decoded where it lies (no shuffle) and identical copies
+    are collapsed afterwards, so the shuffle carries typed readings rather than
+    raw JSON payloads.
+    """
+    decoded = with_decoded_event(events.select("topic", "partition", "offset", "timestamp", "value"))
+    valid = only_valid(
         decoded.withColumnRenamed("timestamp", "published"), ["topic", "partition", "offset", "published"]
     )
+    return valid.dropDuplicates(["topic", "partition", "offset"])
 
 
 def events_vs_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
