@@ -20,19 +20,25 @@ ID_BUCKET = 1 << 20  # reading ids per bucket when scanning arrival order
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """(meter, timestamp) pairs stored more than once, and whether the copies agree."""
+    """(meter, timestamp) pairs stored more than once, and whether the copies agree.
+
+    Repeated pairs are found on the two key columns alone (combined map-side),
+    and only the readings of those pairs are gathered with their measures.
+    """
+    keys = ["meter_id", "timestamp"]
+    repeated = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*keys)
     same = F.lit(True)
     for m in READING_MEASURES:
         same = same & F.min(m).eqNullSafe(F.max(m))
     return (
-        readings.groupBy("meter_id", "timestamp")
+        readings.join(repeated, keys, "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             same.alias("identical"),
             F.min("reading_id").alias("first_id"),
             F.max("reading_id").alias("last_id"),
         )
-        .where(F.col("copies") >= 2)
     )
 
 
@@ -144,8 +150,17 @@ def reading_gaps(readings: DataFrame, min_seconds: int = 3600) -> DataFrame:
 
 
 def event_redeliveries(events: DataFrame) -> DataFrame:
-    """Payloads landed more than once: distinct offsets and landed copies per (key, value)."""
-    per_offset = events.groupBy("key", "value", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
+    """Payloads landed more than once: distinct offsets and landed copies per (key, value).
+
+    Payload texts are large, so candidate groups are found first on a 64-bit
+    hash of (key, value), which shuffles only hashes; the exact grouping by the
+    text then runs on the rows of groups seen more than once.  A hash collision
+    only adds candidates, which the exact grouping drops again.
+    """
+    hashed = events.select("key", "value", "partition", "offset", F.xxhash64("key", "value").alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    subset = hashed.join(repeated, "_h", "left_semi")
+    per_offset = subset.groupBy("key", "value", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_offset.groupBy("key", "value")
         .agg(
@@ -184,9 +199,18 @@ def events_vs_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def consumption_duplicates(consumption: DataFrame) -> DataFrame:
-    """History rows repeating date, time and all seven measures under different ids."""
+    """History rows repeating date, time and all seven measures under different ids.
+
+    Candidate groups come from a 64-bit hash of the nine values, so the first
+    shuffle carries hashes only; the exact grouping runs on the candidates.
+    """
+    cols = ["date", "time", *MEASURES]
+    # Adding 0.0 turns -0.0 into 0.0, which grouping already treats as equal.
+    hashed = consumption.withColumn("_h", F.xxhash64("date", "time", *[F.col(m) + F.lit(0.0) for m in MEASURES]))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
     return (
-        consumption.groupBy("date", "time", *MEASURES)
+        hashed.join(repeated, "_h", "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where(F.col("copies") >= 2)
         .select("date", "time", "copies", "first_id", "last_id")
