@@ -390,3 +390,14 @@ def test_replay_defaults_and_zero_filled_gaps_pull_averages_down(spark):
     replayed = backfill.backfill_readings(cons, reqs.where("seq = 1")).table
     with_ids = replayed.withColumn("reading_id", F.monotonically_increasing_id()).select(*READINGS.fieldNames())
     assert analytics.daily_averages(with_ids).first().avg_power == 0.617
+
+
+def test_consumption_duplicates_treat_signed_zero_and_nan_as_equal(spark):
+    d = dt.date(2007, 1, 1)
+    rows = [
+        (1, d, "00:00:00", 0.0, None, 240.0, float("nan"), 0.0, 1.0, 17.0),
+        (2, d, "00:00:00", -0.0, None, 240.0, float("nan"), 0.0, 1.0, 17.0),
+        (3, d, "00:00:00", 0.5, None, 240.0, float("nan"), 0.0, 1.0, 17.0),
+    ]
+    got = [(r.copies, r.first_id, r.last_id) for r in quality.consumption_duplicates(spark.createDataFrame(rows, CONSUMPTION)).collect()]
+    assert got == [(2, 1, 2)]
