@@ -317,7 +317,10 @@ def appliance_share_by_hour(readings: DataFrame) -> DataFrame:
     ok = is_finite(total) & (total != 0)
     return sums.select(
         "*",
-        *[F.when(ok, F.col(c) / total).alias(c.replace("_wh", "_share")) for c in ["kitchen_wh", "laundry_wh", "water_heater_ac_wh"]],
+        *[
+            F.when(ok, F.col(c) / total).alias(c.replace("_wh", "_share"))
+            for c in ["kitchen_wh", "laundry_wh", "water_heater_ac_wh"]
+        ],
     )
 
 

@@ -87,19 +87,23 @@ def apply_meter_requests(
     req = requests.select("seq", "action", "meter_id", strip_ws(F.col("name")).alias("name"))
     touching = req.where(F.col("action").isin("rename", "retire") & F.col("meter_id").isNotNull())
     touched_meters = meters.join(touching.select("meter_id").distinct(), "meter_id", "left_semi")
-    wanted_names = req.where(F.col("action").isin("rename", "create") & (F.length("name") > 0)).select("name").distinct()
+    wanted_names = (
+        req.where(F.col("action").isin("rename", "create") & (F.length("name") > 0)).select("name").distinct()
+    )
     holders = meters.join(wanted_names, "name", "left_semi")
 
+    meter_node = _node_meter(F.col("meter_id"))
+    name_node = _node_name(F.col("name"))
     edges = (
-        touched_meters.select(_node_meter(F.col("meter_id")).alias("a"), _node_name(F.col("name")).alias("b"))
+        touched_meters.select(meter_node.alias("a"), name_node.alias("b"))
         .unionByName(
             touching.where(F.col("action") == "rename").select(
-                _node_meter(F.col("meter_id")).alias("a"),
-                F.when(F.length("name") > 0, _node_name(F.col("name"))).otherwise(_node_meter(F.col("meter_id"))).alias("b"),
+                meter_node.alias("a"),
+                F.when(F.length("name") > 0, name_node).otherwise(meter_node).alias("b"),
             )
         )
-        .unionByName(holders.select(_node_meter(F.col("meter_id")).alias("a"), _node_name(F.col("name")).alias("b")))
-        .unionByName(touching.select(_node_meter(F.col("meter_id")).alias("a"), _node_meter(F.col("meter_id")).alias("b")))
+        .unionByName(holders.select(meter_node.alias("a"), name_node.alias("b")))
+        .unionByName(touching.select(meter_node.alias("a"), meter_node.alias("b")))
         .unionByName(wanted_names.select(_node_name(F.col("name")).alias("a"), _node_name(F.col("name")).alias("b")))
     )
     groups = connected_groups(spark, edges)
