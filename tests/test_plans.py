@@ -57,3 +57,16 @@ def test_duplicate_reading_ids_are_refused(spark, folder):
     readings = read_table(spark, folder, "readings")
     with pytest.raises(ValueError, match="not unique"):
         write_readings_by_day(readings.unionByName(readings.limit(1)), fresh_location(spark, "test_layout_dup"))
+
+
+def test_refresh_reads_each_table_once(spark, folder):
+    import datetime as dt
+
+    from voltaic.operators import rollup
+
+    merged = rollup.refresh_daily(
+        read_table(spark, folder, "daily_rollup"), read_table(spark, folder, "readings"), dt.datetime(2027, 1, 10, 3)
+    )
+    p = plan(merged)
+    assert p.count("readings.parquet") == 1
+    assert p.count("daily_rollup.parquet") == 1
