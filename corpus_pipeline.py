@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.bpe import decode_ids, encode_texts
+from voltaic.llm.bpe import encode_texts
 from voltaic.llm.decontaminate import find_leaks
 from voltaic.llm.perplexity import classify
 from voltaic.llm.queries import read, tokenizer_path, trusted_documents
@@ -49,8 +49,7 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' token ids, and the text that they decode to."""
-    path = tokenizer_path()
-    return decode_ids(encode_texts(docs, path), path)
+    return encode_texts(docs, tokenizer_path(), decode=True)
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltaic.llm.batches import map_batches
-from voltaic.llm.pieces import Numbering, PieceEncoder, gather
+from voltaic.llm.pieces import Numbering, PieceEncoder, gather, slices
 
 #: How byte-level vocabularies cut a text into words before they merge.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,23 +153,51 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+class Decoder:
+    """Turns ids back into text."""
+
+    def __init__(self, texts: dict[int, bytes]):
+        table = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.sizes = np.array([len(text) for text in table])
+        self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(table), np.uint8)
+
+    def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts of all rows; row k has the ids from ``offsets[k]`` to ``offsets[k + 1]``."""
+        known = (ids >= 0) & (ids < len(self.sizes))
+        ids = np.where(known, ids, 0)
+        sizes = np.where(known, self.sizes[ids], 0)
+        text = gather(self.starts[ids], sizes, self.bytes).tobytes()
+        at = np.append(0, np.cumsum(sizes))[offsets].tolist()
+        return [text[begin:end].decode("utf-8", "replace") for begin, end in zip(at, at[1:])]
+
+
+def list_array(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """(``doc_id``, ``ids``) of every row of ``docs`` (``doc_id``, ``text``).
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary in the tokenizers
     library's format; the ids are those that library gives without special
     tokens around the text.  An added token inside a text is encoded as itself.
-    A null or empty text has no ids.
+    A null or empty text has no ids.  With ``decode`` the ids are also decoded
+    again, as by ``decode_ids``, into ``text``.
     """
     source = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     def run(batches):
-        encode = PieceEncoder(Vocabulary(source.value).encode)
+        vocabulary = Vocabulary(source.value)
+        encode, to_text = PieceEncoder(vocabulary.encode), Decoder(vocabulary.texts)
         for batch in batches:
-            ids, offsets = encode(batch.column(1).to_pylist())
-            yield {"doc_id": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))}
+            texts = batch.column(1).to_pylist()
+            for part in slices(texts):
+                ids, offsets = encode(texts[part])
+                rows = {"doc_id": batch.column(0)[part], "ids": list_array(ids, offsets)}
+                yield rows | {"text": to_text(ids, offsets)} if decode else rows
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), {"doc_id": "long", "ids": "array<int>"}, run)
+    columns = {"doc_id": "long", "ids": "array<int>"} | ({"text": "string"} if decode else {})
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), columns, run)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -181,16 +209,12 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     source = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     def run(batches):
-        texts = Vocabulary(source.value).texts
-        table = [texts.get(i, b"") for i in range(max(texts) + 1)]
-        starts = np.append(0, np.cumsum([len(text) for text in table]))
-        flat, known = np.frombuffer(b"".join(table), np.uint8), len(table)
+        to_text = Decoder(Vocabulary(source.value).texts)
         for batch in batches:
-            decoded = []
-            for row in batch.column(1):
-                ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0, np.int32)
-                ids = ids[(ids >= 0) & (ids < known)]
-                decoded.append(gather(starts[ids], starts[ids + 1] - starts[ids], flat).tobytes().decode("utf-8", "replace"))
-            yield {"doc_id": batch.column(0), "ids": batch.column(1), "text": decoded}
-
-    return map_batches(encoded.select("doc_id", "ids"), {"doc_id": "long", "ids": "array<int>", "text": "string"}, run)
+            rows = [np.array(ids or [], np.int64) for ids in batch.column(1).to_pylist()]
+            offsets = np.append(0, np.cumsum([len(row) for row in rows])).astype(np.int64)
+            texts = to_text(np.concatenate([*rows, np.empty(0, np.int64)]), offsets)
+            yield {"doc_id": batch.column(0), "ids": batch.column(1), "text": texts}
+
+    columns = {"doc_id": "long", "ids": "array<int>", "text": "string"}
+    return map_batches(encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")), columns, run)

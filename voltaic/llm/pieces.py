@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 #: Pieces that a task remembers before it starts anew.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 500_000
+#: Characters that are encoded at a time.
+SLICE = 6_000_000
 
 
 class Numbering(dict):
@@ -21,7 +23,19 @@ class Numbering(dict):
 def gather(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Concatenate the runs of ``values`` that begin at ``starts`` and are ``sizes`` long."""
     ends = np.cumsum(sizes)
-    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+    at = np.arange(ends[-1] if len(ends) else 0)
+    at += np.repeat(starts - ends + sizes, sizes)
+    return values[at]
+
+
+def slices(texts: list[str | None]) -> Iterator[slice]:
+    """Parts of a list of texts with about ``SLICE`` characters each, so that memory stays bounded."""
+    begin, size = 0, 0
+    for k, text in enumerate(texts):
+        size += len(text or "")
+        if size >= SLICE or k == len(texts) - 1:
+            yield slice(begin, k + 1)
+            begin, size = k + 1, 0
 
 
 class PieceEncoder:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm import secrets
-from voltaic.llm.bpe import decode_ids, encode_texts
+from voltaic.llm.bpe import encode_texts
 from voltaic.llm.decontaminate import find_leaks
 from voltaic.llm.host_reputation import filter_urls
 from voltaic.llm.language import identify_languages, learn_languages
@@ -147,8 +147,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of ids, and digests of ids and text."""
-    path = tokenizer_path(tokenizer_dir)
-    decoded = decode_ids(encode_texts(read(spark, tables_dir, "documents"), path), path)
+    decoded = encode_texts(read(spark, tables_dir, "documents"), tokenizer_path(tokenizer_dir), decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

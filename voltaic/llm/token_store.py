@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from voltaic.llm.batches import map_batches
 from voltaic.llm.bpe import read_vocabulary
-from voltaic.llm.pieces import PieceEncoder
+from voltaic.llm.pieces import PieceEncoder, slices
 
 BUCKET_KEYS = 50_000
 #: Rounds of the hash; each leaves about two fifths of its keys to the next one.
@@ -130,14 +130,17 @@ def write_store(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: st
         at, last, copy, out = 0, (), 0, None
         for batch in batches:
             out = out or store.open_output_stream(f"{root}/ids/{file}")
-            ids, offsets = encode(batch.column(1).to_pylist())
-            out.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{width}").tobytes())
+            texts, sizes = batch.column(1).to_pylist(), [np.empty(0, np.int64)]
+            for part in slices(texts):
+                ids, offsets = encode(texts[part])
+                out.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{width}").tobytes())
+                sizes.append(np.diff(offsets) + 1)
             doc_ids, copies = batch.column(0).to_pylist(), []
             for doc_id in doc_ids:
                 copy = copy + 1 if last == (doc_id,) else 0
                 last = (doc_id,)
                 copies.append(copy)
-            sizes = np.diff(offsets) + 1
+            sizes = np.concatenate(sizes)
             starts = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())
             if batch.num_rows:
