@@ -25,29 +25,61 @@ def ts(s):
 
 
 @pytest.fixture
-def three(spark):
+def evening(spark):
     return readings(
         spark,
         [
-            (1, 1, ts("2007-01-01 08:00:00"), 1.0, 240.0, 1.0, 2.0, 3.0),
-            (2, 1, ts("2007-01-01 20:00:00"), 3.0, 240.0, 0.0, 1.0, 2.0),
-            (3, 1, ts("2007-01-02 20:00:00"), 5.0, 240.0, 2.0, 0.0, 1.0),
+            (11, 4, ts("2007-04-03 06:30:00"), 0.25, 231.0, 0.0, 7.0, 1.5),
+            (12, 4, ts("2007-04-03 17:10:00"), 1.5, 232.5, 4.0, 0.0, 1.5),
+            (13, 4, ts("2007-04-03 17:40:00"), 2.0, 232.0, 4.5, 0.5, 0.0),
+            (14, 4, ts("2007-04-09 06:45:00"), 0.75, 230.0, 0.0, 0.0, 9.0),
         ],
     )
 
 
-def test_three_reading_example(three):
-    daily = {r.day: r.avg_power for r in analytics.daily_averages(three).collect()}
-    assert daily == {dt.date(2007, 1, 1): 2.0, dt.date(2007, 1, 2): 5.0}
-    peak = analytics.peak_hour(three).collect()
-    assert [(r.meter_id, r.peak_hour, r.avg_power) for r in peak] == [(1, 20, 4.0)]
-    cat = analytics.category_totals(three).first()
-    assert (cat.kitchen, cat.laundry, cat.water_heater_ac) == (3.0, 3.0, 6.0)
-    roll = {r.day: r for r in analytics.daily_rollup(three, T0).collect()}
-    jan1 = roll[dt.date(2007, 1, 1)]
-    assert (jan1.avg_power, jan1.peak_power, jan1.kitchen_wh, jan1.laundry_wh, jan1.water_heater_ac_wh, jan1.samples) == (
-        2.0, 3.0, 1.0, 3.0, 5.0, 2,
+def test_daily_peak_and_energy_worked_by_hand(evening):
+    daily = {r.day: r.avg_power for r in analytics.daily_averages(evening).collect()}
+    assert daily == {dt.date(2007, 4, 3): 1.25, dt.date(2007, 4, 9): 0.75}
+    peak = analytics.peak_hour(evening).collect()
+    assert [(r.meter_id, r.peak_hour, r.avg_power) for r in peak] == [(4, 17, 1.75)]
+    energy = analytics.category_totals(evening).first()
+    assert (energy.kitchen, energy.laundry, energy.water_heater_ac) == (8.5, 7.5, 12.0)
+    first = {r.day: r for r in analytics.daily_rollup(evening, T0).collect()}[dt.date(2007, 4, 3)]
+    assert (first.avg_power, first.peak_power, first.kitchen_wh, first.laundry_wh, first.water_heater_ac_wh) == (
+        1.25, 2.0, 8.5, 7.5, 3.0,
     )
+    assert first.samples == 3
+
+
+def test_values_below_a_millionth_count(spark):
+    r = readings(
+        spark,
+        [
+            (1, 1, ts("2007-02-01 08:00:00"), 1.0000001, 240.0, 4e-7, 0.0, 0.0),
+            (2, 1, ts("2007-02-01 09:00:00"), 1.0000004, 240.0, 4e-7, 0.0, 0.0),
+            (3, 2, ts("2007-02-01 09:00:00"), 2e12, 240.0, 1.0, 0.0, 0.0),
+            (4, 2, ts("2007-02-01 10:00:00"), 1.0, 240.0, 1.0, 0.0, 0.0),
+        ],
+    )
+    assert {x.meter_id: x.peak_hour for x in analytics.peak_hour(r).collect()} == {1: 9, 2: 9}
+    roll = {x.meter_id: x for x in analytics.daily_rollup(r, T0).collect()}
+    assert roll[1].kitchen_wh == pytest.approx(8e-7) and roll[2].avg_power == pytest.approx(1e12 + 0.5)
+
+
+def test_gaps_and_lags_ignore_the_session_time_zone(spark):
+    # Clocks in New York skip the hour from 02:00 on this day.
+    times = ["00:30:00", "02:29:00", "04:00:00"]
+    rows = [(3 - k, 1, ts(f"2007-03-11 {t}"), 1.0, 240.0, 0.0, 0.0, 0.0) for k, t in enumerate(times)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            gaps = quality.reading_gaps(readings(spark, rows)).select("gap_minutes").collect()
+            assert sorted(g.gap_minutes for g in gaps) == [91, 119]
+            late = quality.late_readings(readings(spark, rows)).select("lag_seconds").collect()
+            assert sorted(x.lag_seconds for x in late) == [5460, 12600]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_rounding_is_half_up_on_exact_means(spark):
@@ -179,20 +211,20 @@ def test_conform_columns_by_name(spark):
         conform_columns(df.drop("Voltage"))
 
 
-def test_rollup_upsert_keeps_stale_rows(spark, three):
+def test_rollup_upsert_keeps_stale_rows(spark, evening):
     old = spark.createDataFrame(
-        [(1, dt.date(2007, 1, 1), 9.0, 9.0, 9.0, 9.0, 9.0, 9, dt.datetime(2026, 1, 1)),
+        [(4, dt.date(2007, 4, 3), 9.0, 9.0, 9.0, 9.0, 9.0, 9, dt.datetime(2026, 1, 1)),
          (5, dt.date(2007, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 1, dt.datetime(2026, 1, 1))],
         DAILY_ROLLUP,
     )
-    merged = rollup.refresh_daily(old, three, T0)
+    merged = rollup.refresh_daily(old, evening, T0)
     rows = {(r.meter_id, r.day): r for r in merged.collect()}
     assert len(rows) == 3
-    assert rows[(1, dt.date(2007, 1, 1))].avg_power == 2.0
+    assert rows[(4, dt.date(2007, 4, 3))].avg_power == 1.25
     assert rows[(5, dt.date(2007, 1, 1))].computed_at == dt.datetime(2026, 1, 1)
-    again = rollup.refresh_daily(merged, three, T0)
+    again = rollup.refresh_daily(merged, evening, T0)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
-    stale = rollup.stale_rows(old, three).collect()
+    stale = rollup.stale_rows(old, evening).collect()
     assert [(r.meter_id, r.samples) for r in stale] == [(5, 1)]
 
 

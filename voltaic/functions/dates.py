@@ -14,9 +14,6 @@ from voltaic.functions.text import strip_ws
 ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 DMY4_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 DMY2_DATE = r"^\d{1,2}/\d{1,2}/\d{2}$"
-# Strict calendar form used by replay requests: four-digit year, two-digit
-# month and day, hyphens.
-ISO_STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # Time of day as hours, minutes and seconds with one or two digits each.
 HMS_TIME = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
@@ -64,8 +61,8 @@ def legacy_date_text(c: Column) -> Column:
 
 
 def strict_iso_date(c: Column) -> Column:
-    """``yyyy-mm-dd`` text to a real date, or null."""
-    return F.when(c.rlike(ISO_STRICT_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    """Year-month-day text with hyphens, padded or not, to a real date, or null."""
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-M-d"))
 
 
 def time_of_day_ok(c: Column) -> Column:
@@ -118,11 +115,16 @@ def parse_date_param(value) -> "datetime.date":
 
 
 def whole_units_between(unit: str, start: str, end: str) -> Column:
-    """Whole ``unit``s (SECOND, MINUTE, MICROSECOND...) from column ``start`` to ``end``, as bigint.
+    """Whole ``unit``s (MICROSECOND, SECOND or MINUTE) from column ``start`` to ``end``, as bigint.
 
-    Exact on zone-less timestamps, with no detour through the session time zone.
+    Exact on zone-less timestamps: their difference never passes through the
+    session time zone.
     """
-    return F.expr(f"timestampdiff({unit}, `{start}`, `{end}`)").cast("long")
+    micros = {"MICROSECOND": 1, "SECOND": 1_000_000, "MINUTE": 60_000_000}[unit]
+    gap = f"(`{end}` - `{start}`)"
+    minutes = f"((extract(DAY FROM {gap}) * 24L + extract(HOUR FROM {gap})) * 60 + extract(MINUTE FROM {gap}))"
+    total = f"({minutes} * 60000000 + CAST(extract(SECOND FROM {gap}) * 1000000 AS BIGINT))"
+    return F.expr(f"{total} div {micros}L")
 
 
 def wall_clock(value) -> Column:

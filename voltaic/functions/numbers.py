@@ -1,9 +1,9 @@
 """Numeric parsing and exact, order-independent aggregation.
 
 Sums and means of doubles depend on the order rows are added in, so a result
-could change with partitioning.  Measures carry at most six decimals, so they
-are summed as whole millionths in 64-bit integers, which is exact, fast and
-stays in generated code.  Rounding to four decimals then works on the exact
+could change with partitioning.  Measures usually carry at most six decimals.
+Groups where all do are summed as whole millionths in 64-bit integers, which is
+exact, fast and stays in generated code; others are summed as doubles.  Rounding to four decimals then works on the exact
 rational ``sum / n`` with halves going away from zero.
 """
 
@@ -47,11 +47,12 @@ def exact_sum(c: Column) -> Column:
 def any_not_finite(c: Column) -> Column:
     """Aggregate: true when some non-null value of the group cannot be summed exactly.
 
-    That is a NaN, an infinity or a magnitude of 10^12 or more; such groups
-    fall back to plain double arithmetic, which propagates NaN as IEEE does.
+    That is a NaN, an infinity, a magnitude of 10^12 or more, or a value with
+    more than six decimals; such groups fall back to plain double arithmetic,
+    which keeps all digits and propagates NaN as IEEE does.
     """
-    outside = c.isNotNull() & ~(is_finite(c) & (F.abs(c) < F.lit(FIXED_LIMIT)))
-    return F.coalesce(F.max(outside), F.lit(False))
+    exact = F.coalesce(from_fixed(fixed(c)) == c, F.lit(False))
+    return F.coalesce(F.max(c.isNotNull() & ~exact), F.lit(False))
 
 
 def from_fixed(total: Column) -> Column:

@@ -136,10 +136,10 @@ def reading_gaps(readings: DataFrame, min_seconds: int = 3600) -> DataFrame:
     """
     if min_seconds < 3600:
         raise ValueError("silences shorter than an hour need a finer bucket")
-    hours = readings.groupBy("meter_id", F.date_trunc("hour", "timestamp").alias("_hour")).agg(
+    hours = readings.groupBy("meter_id", F.to_date("timestamp"), F.hour("timestamp")).agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
-    w = Window.partitionBy("meter_id").orderBy("_hour")
+    w = Window.partitionBy("meter_id").orderBy("_first")
     return (
         hours.withColumn("gap_start", F.lag("_last").over(w))
         .where(F.col("gap_start").isNotNull())

@@ -14,7 +14,7 @@ from voltaic.functions.text import WHITE_SPACE
 from voltaic.operators import changes, registry
 from voltaic.plans.history import _any_date_sql
 from voltaic.plans.common import DEFAULT_REFRESH_TIME
-from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_table
+from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_report, write_table
 
 
 def _write(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
@@ -41,11 +41,13 @@ def append_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patch_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the update requests field by field; returns (and writes) the patched table."""
     c = changes.patch_consumption(read_table(spark, tables_dir, "consumption"), _ops(spark, tables_dir, "update"))
+    write_report(spark, c.report, "patch_consumption")
     return _write(spark, c.table, "patch_consumption", "consumption")
 
 
 def delete_consumption_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = changes.delete_by_key(read_table(spark, tables_dir, "consumption"), "id", _ops(spark, tables_dir, "delete"))
+    write_report(spark, c.report, "delete_consumption_rows")
     return _write(spark, c.table, "delete_consumption_rows", "consumption")
 
 
@@ -53,6 +55,7 @@ def apply_consumption_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     c = changes.apply_consumption_changes(
         read_table(spark, tables_dir, "consumption"), read_table(spark, tables_dir, "consumption_changes")
     )
+    write_report(spark, c.report, "apply_consumption_changes")
     return _write(spark, c.table, "apply_consumption_changes", "consumption")
 
 
@@ -60,6 +63,7 @@ def delete_readings_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = changes.delete_by_key(
         read_table(spark, tables_dir, "readings"), "reading_id", read_table(spark, tables_dir, "reading_removals")
     )
+    write_report(spark, c.report, "delete_readings_by_id")
     return _write(spark, c.table, "delete_readings_by_id", "readings")
 
 
@@ -89,6 +93,7 @@ def apply_reading_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delete_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = changes.delete_by_key(read_table(spark, tables_dir, "meters"), "meter_id", _actions(spark, tables_dir, "retire"))
+    write_report(spark, c.report, "delete_meters")
     return _write(spark, c.table, "delete_meters", "meters")
 
 
@@ -176,6 +181,7 @@ def apply_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "readings"),
         DEFAULT_REFRESH_TIME,
     )
+    write_report(spark, c.report, "apply_meter_requests")
     _write(spark, next_readings, "apply_meter_requests", "readings")
     return _write(spark, c.table, "apply_meter_requests", "meters")
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import events
-from voltaic.sources.tables import read_table
+from voltaic.sources.tables import fresh_location, read_table
+from voltaic.sources.topic import publish_to_files
+
+log = logging.getLogger(__name__)
 
 
 def decode_reading_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,9 +26,12 @@ def bulk_reading_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_reading_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings as keyed events in per-meter time order, ready for a topic sink.
+    """Land the readings as keyed events in per-meter time order in a new folder, and return them.
 
     :func:`voltaic.sources.topic.publish_readings_to_kafka` sends readings to
     Kafka window by window so each meter's events arrive in order.
     """
-    return events.encode_readings(read_table(spark, tables_dir, "readings"))
+    encoded = events.encode_readings(read_table(spark, tables_dir, "readings"))
+    sent = publish_to_files(encoded, fresh_location(spark, "published_events"))
+    log.info("%d events published", sent)
+    return encoded

@@ -19,7 +19,8 @@ from voltaic.functions.text import WHITE_SPACE
 from voltaic.schemas import CONSUMPTION_COLUMNS, READING_COLUMNS
 from voltaic.sources.history import conform_columns
 from voltaic.sources.history import scan_history_text as _scan
-from voltaic.sources.tables import cut_lineage, fresh_location, read_parquet, read_table, write_table
+from voltaic.sources.tables import cut_lineage, fresh_location, read_parquet, read_table, write_report, write_table
+from voltaic.sources.topic import publish_to_files
 
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,9 @@ def parse_history_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def migrate_text_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The legacy date migration over the raw Date text; unconvertible values are logged."""
+    """The legacy date migration over the raw Date text; unconvertible values are reported."""
     history = scan_history_text(spark, tables_dir)
-    if log.isEnabledFor(logging.INFO):
-        for row in cleaning.unconverted_dates(history).orderBy(F.desc("count")).limit(20).collect():
-            log.info("date text not converted: %r (%d rows)", row["value"], row["count"])
+    write_report(spark, cleaning.unconverted_dates(history), "migrate_text_dates")
     return cleaning.migrate_text_dates(history)
 
 
@@ -90,22 +89,30 @@ def load_history(spark: SparkSession, history: DataFrame, dest: str) -> LoadResu
 def load_history_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full reload of consumption from the raw minute files, written to a new location."""
     history = read_table(spark, tables_dir, "power_history")
-    return load_history(spark, history, fresh_location(spark, "consumption")).consumption
+    loaded = load_history(spark, history, fresh_location(spark, "consumption"))
+    write_report(spark, loaded.rejected_files, "load_history_files")
+    log.info("%d history rows loaded", loaded.rows_loaded)
+    return loaded.consumption
 
 
 def backfill_meter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = backfill.backfill_readings(
         read_table(spark, tables_dir, "consumption"), read_table(spark, tables_dir, "backfill_requests")
     )
+    write_report(spark, c.report, "backfill_meter_readings")
     return c.table
 
 
 def replay_history_as_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replayed history as keyed events, each meter's events in time order."""
+    """Replayed history as keyed events, each meter's events in time order, landed in a new folder."""
     c = backfill.backfill_readings(
         read_table(spark, tables_dir, "consumption"), read_table(spark, tables_dir, "backfill_requests")
     )
-    return events.encode_readings(c.table)
+    write_report(spark, c.report, "replay_history_as_events")
+    encoded = events.encode_readings(c.table)
+    sent = publish_to_files(encoded, fresh_location(spark, "replayed_events"))
+    log.info("%d events replayed", sent)
+    return encoded
 
 
 def append_readings(spark: SparkSession, readings: DataFrame, new_rows: DataFrame, label: str) -> DataFrame:
@@ -149,11 +156,9 @@ def refresh_from_history(
     refreshed = rollup.refresh_daily(read_table(spark, tables_dir, "daily_rollup"), combined, computed_at)
     written = write_rollup(spark, refreshed, "history_to_rollup")
     refused = replay.report.where(F.col("reason").isNotNull())
-    if log.isEnabledFor(logging.INFO):
-        log.info(
-            "history refresh: %d rows loaded, %d files and %d replay requests refused",
-            loaded.rows_loaded, loaded.rejected_files.count(), refused.count(),
-        )
+    write_report(spark, loaded.rejected_files, "history_to_rollup-files")
+    write_report(spark, refused, "history_to_rollup-requests")
+    log.info("%d history rows loaded", loaded.rows_loaded)
     return HistoryRefresh(written, loaded.rejected_files, refused, loaded.rows_loaded)
 
 

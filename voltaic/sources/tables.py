@@ -9,6 +9,7 @@ shared, durable folder.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltaic.schemas import TABLES
 
 
+log = logging.getLogger(__name__)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -56,6 +60,17 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/voltaic/{label}/{uuid.uuid4().hex}"
 
 
+def write_report(spark: SparkSession, report: DataFrame, job: str) -> str:
+    """Write a job's report beside its result, whole, and return where.
+
+    Reports lie under ``<checkpoint root>/voltaic/<job>-report``, one folder for each run.
+    """
+    path = fresh_location(spark, f"{job}-report")
+    report.write.parquet(path)
+    log.info("report of %s: %s", job, path)
+    return path
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Materialise ``df`` as Parquet in the shared folder and read it back.
 
