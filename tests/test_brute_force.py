@@ -9,8 +9,8 @@ import pytest
 
 import brute
 from voltaic.plans import changes, events, history, quality
-from voltaic.plans.common import DEFAULT_REFRESH_TIME
 
+REFRESHED = dt.datetime(2027, 1, 10, 3)
 MEASURES = ["Global_active_power", "Global_reactive_power", "Voltage", "Global_intensity",
             "Sub_metering_1", "Sub_metering_2", "Sub_metering_3"]
 
@@ -120,8 +120,8 @@ def test_publish_round_trip(spark, folder):
 def test_apply_meter_requests(spark, folder):
     meters = rows(folder, "meters")
     base = max(m["meter_id"] for m in meters)
-    _, final = brute.apply_registry(meters, rows(folder, "meter_requests"), base, DEFAULT_REFRESH_TIME)
-    got = {r.meter_id: (r.name, r.created_at) for r in changes.apply_meter_requests(spark, folder).collect()}
+    _, final = brute.apply_registry(meters, rows(folder, "meter_requests"), base, REFRESHED)
+    got = {r.meter_id: (r.name, r.created_at) for r in changes.apply_meter_requests(spark, folder, REFRESHED).collect()}
     assert got == final
 
 
@@ -270,13 +270,13 @@ def test_rollup_drift_and_history_to_rollup_laws(spark, folder):
             assert d.status == ("same" if same else "changed")
     if folder.endswith("odd"):
         return
-    final = history.history_to_rollup(spark, folder).collect()
+    final = history.history_to_rollup(spark, folder, REFRESHED).collect()
     replayed = len(brute.backfill(
         [dict(r.asDict()) for r in history.load_history_files(spark, folder).collect()], rows(folder, "backfill_requests")
     ))
-    refreshed = [r for r in final if r.computed_at == DEFAULT_REFRESH_TIME]
+    refreshed = [r for r in final if r.computed_at == REFRESHED]
     assert sum(r.samples for r in refreshed) == len(rows(folder, "readings")) + replayed
-    kept = {(r.meter_id, r.day) for r in final if r.computed_at != DEFAULT_REFRESH_TIME}
+    kept = {(r.meter_id, r.day) for r in final if r.computed_at != REFRESHED}
     assert kept <= set(stored)
 
 

@@ -111,16 +111,20 @@ def test_approx_meters_per_day(data):
         assert got[day].readings == sum(1 for r in rows if r[2].date() == day)
 
 
-def test_forecast_uses_latest_days(spark):
+def test_forecast_fades_with_age_but_keeps_old_days(spark):
     daily = spark.createDataFrame(
-        [(1, dt.date(2007, 1, d), float(d), 1440) for d in range(1, 11)] + [(2, dt.date(2007, 1, 1), float("nan"), 10)],
+        [(1, dt.date(2007, 1, 1), 9.0, 100), (1, dt.date(2007, 1, 15), 3.0, 100), (1, dt.date(2007, 1, 29), 2.0, 50)] + [(2, dt.date(2007, 1, 1), float("nan"), 10)],
         "meter_id long, day date, avg_power double, samples long",
     )
     got = {r.meter_id: r for r in modeling.daily_energy_forecast(daily).collect()}
     assert set(got) == {1}
-    assert got[1].forecast_day == dt.date(2007, 1, 11)
-    assert got[1].basis_days == 7 and got[1].avg_power == pytest.approx(7.0)
-    assert got[1].energy_kwh == pytest.approx(168.0)
+    assert got[1].forecast_day == dt.date(2007, 1, 30)
+    # Weights 25, 50 and 50: (225 + 150 + 100) / 125.
+    assert got[1].basis_days == 3 and got[1].avg_power == pytest.approx(3.8)
+    assert got[1].energy_kwh == pytest.approx(91.2)
+    past = {r.day.day: r for r in modeling.forecast_backtest(daily).collect()}
+    assert {d: (r.actual_power, r.last_power) for d, r in past.items()} == {15: (3.0, 9.0), 29: (2.0, 3.0)}
+    assert past[15].forecast_power == pytest.approx(9) and past[29].forecast_power == pytest.approx(5)
 
 
 def test_baseload_is_a_night_percentile(data):

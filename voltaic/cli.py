@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from voltaic.plans import analysis, changes, events, history, models, quality, rollup, selection, streams
+from voltaic.plans import analysis, changes, events, history, models, quality, rollup, selection, streams, upkeep
 
-_MODULES = [analysis, rollup, changes, events, history, quality, selection, streams, models]
+_MODULES = [analysis, rollup, changes, events, history, quality, selection, streams, models, upkeep]
 
 
 def available_jobs() -> dict:

@@ -20,9 +20,9 @@ def ids_in_line_order(
     """
     pos = (positions if positions is not None else df).select(file_col, line_col)
     width = pos.groupBy(file_col, line_col).count().agg(F.max("count").alias("c")).first()["c"] or 1
-    files = pos.groupBy(file_col).agg((F.max(line_col) + 1).alias("_span"))
+    files = pos.groupBy(file_col).agg(F.min(line_col).alias("_from"), (F.max(line_col) - F.min(line_col) + 1).alias("_span"))
     order_w = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select(file_col, F.coalesce(F.sum("_span").over(order_w), F.lit(0)).alias("_base"))
+    files = files.select(file_col, (F.coalesce(F.sum("_span").over(order_w), F.lit(0)) - F.col("_from")).alias("_base"))
     if width > 1:
         line_w = Window.partitionBy(file_col, line_col).orderBy(line_col)
         df = df.withColumn("_copy", F.row_number().over(line_w) - 1)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.text import strip_ws
 
-# A plain decimal number: optional sign, digits, optional point and digits,
-# optional exponent.
-PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+# A plain decimal number: optional sign, digits with at most one point before,
+# among or after them, optional exponent.
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 SCALE = 1_000_000  # measures are summed in millionths
 

@@ -239,6 +239,75 @@ def meter_range_report(readings: DataFrame) -> DataFrame:
     )
 
 
+def _merged_stats(prefix: str) -> list[Column]:
+    """Partial sums of a measure (``<prefix>_fx`` etc.) added up over larger groups."""
+    fx, bad, raw = (F.col(f"{prefix}_{part}") for part in ("fx", "bad", "raw"))
+    return [
+        F.sum(fx.cast("decimal(38,0)")).alias(f"{prefix}_fx"),
+        F.max(bad | fx.isNull()).alias(f"{prefix}_bad"),
+        F.sum(raw).alias(f"{prefix}_raw"),
+    ]
+
+
+def analyse_ranges(readings: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Analyse each range (``seq``, ``meter_id``, ``start``, ``end``, both days included) of its meter's readings.
+
+    Returns per ``seq`` the days with readings, peak hour and appliance energy,
+    and per ``seq`` and day the mean power to four decimals.  Readings are summed
+    by meter, day and hour before they meet the ranges, so overlapping ranges
+    repeat only the sums.
+    """
+    wanted = readings.join(ranges.select("meter_id").distinct(), "meter_id", "left_semi")
+    hours = wanted.groupBy("meter_id", day_of().alias("day"), F.hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("first_seen"),
+        *_exact_stats(POWER, "p"),
+        *_exact_stats("sub_metering_1", "s1"),
+        *_exact_stats("sub_metering_2", "s2"),
+        *_exact_stats("sub_metering_3", "s3"),
+    )
+    # From here on a range stands where the other analyses have a meter.
+    inside = hours.join(ranges.select("seq", "meter_id", "start", "end"), "meter_id").where("day between start and end")
+    inside = inside.drop("meter_id").withColumnRenamed("seq", "meter_id")
+    daily = inside.groupBy("meter_id", "day").agg(F.sum("n").alias("n"), *_merged_stats("p"))
+    hourly = inside.groupBy("meter_id", "hour").agg(
+        F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), *_merged_stats("p")
+    )
+    answers = (
+        daily.groupBy("meter_id")
+        .agg(F.count(F.lit(1)).alias("days"))
+        .join(peak_from_hourly(hourly).withColumnRenamed("avg_power", "peak_avg"), "meter_id", "left")
+        .join(category_totals_from_partials(inside), "meter_id", "left")
+    )
+    averages = daily.select(F.col("meter_id").alias("seq"), "day", _mean_4dp("p").alias("avg_power"))
+    return answers.withColumnRenamed("meter_id", "seq"), averages
+
+
+def fleet_peak_demand(readings: DataFrame) -> DataFrame:
+    """Per day, the clock hour in which all meters together draw the most, and that demand.
+
+    A meter's draw in an hour is the mean of its finite powers, so one that
+    reports more often doesn't weigh more.  The draws are added as decimals
+    where they fit, so that equal demands are equal whatever the order; ties go
+    to the earliest hour.
+    """
+    draws = (
+        readings.where(is_finite(F.col(POWER)))
+        .groupBy(day_of().alias("day"), F.hour("timestamp").alias("hour"), "meter_id")
+        .agg(F.count(F.lit(1)).alias("n"), *_exact_stats(POWER, "p"))
+        .select("day", "hour", _mean("p").alias("draw"))
+        .withColumn("exact", F.col("draw").try_cast("decimal(38,16)"))
+    )
+    hours = draws.groupBy("day", "hour").agg(
+        F.when(F.count("exact") == F.count("draw"), F.try_sum("exact").cast("double")).alias("exact"),
+        F.sum("draw").alias("plain"),
+        F.count(F.lit(1)).alias("meters"),
+    )
+    demand = F.coalesce("exact", "plain")
+    best = hours.groupBy("day").agg(F.max(F.struct(demand.alias("kw"), (-F.col("hour")).alias("h"), "meters")).alias("b"))
+    return best.select("day", (-F.col("b.h")).alias("peak_hour"), F.col("b.kw").alias("peak_kw"), F.col("b.meters").alias("meters"))
+
+
 def top_meters_by_readings(readings: DataFrame, k: int = 10) -> DataFrame:
     """The k meters with most readings (ties to the smaller id) and their share.
 

@@ -167,22 +167,33 @@ def submeter_power_fit(readings: DataFrame, min_rows: int = 100, singular_tol: f
     )
 
 
-def daily_energy_forecast(daily: DataFrame, history_days: int = 7) -> DataFrame:
-    """Next-day mean power and energy per meter from its latest daily means.
+#: After so many days a day counts half as much in a forecast.
+HALF_LIFE_DAYS = 14
+
+
+def _weighted_days(daily: DataFrame) -> DataFrame:
+    """The days with a finite mean, each with a weight that grows with its readings and fades with its age.
+
+    Weights are relative to the meter's first day, so a later day never changes them.
+    """
+    days = daily.where(is_finite(F.col("avg_power")) & (F.col("samples") > 0))
+    age = F.datediff("day", F.min("day").over(Window.partitionBy("meter_id"))) / F.lit(float(HALF_LIFE_DAYS))
+    return days.withColumn("_weight", F.col("samples") * F.pow(F.lit(2.0), age))
+
+
+def daily_energy_forecast(daily: DataFrame) -> DataFrame:
+    """Next-day mean power and energy per meter from all its daily means.
 
     ``daily`` is a rollup (meter, day, avg_power, samples).  The forecast is
-    the sample-weighted mean power over the meter's last ``history_days``
-    days with a finite mean, for the day after the last one; energy is that
-    power over 24 hours, in kWh.  The per-meter window is bounded by the
-    number of days, never by the number of readings.
+    the mean over the meter's whole history, in which a day weighs by its
+    readings and half as much for every ``HALF_LIFE_DAYS`` of age.  Energy is
+    that power over 24 hours, in kWh.  What is gathered for a meter grows with
+    its days, never with its readings.
     """
-    d = daily.where(is_finite(F.col("avg_power")) & (F.col("samples") > 0))
-    w = Window.partitionBy("meter_id").orderBy(F.desc("day"))
-    recent = d.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= history_days)
-    g = recent.groupBy("meter_id").agg(
+    g = _weighted_days(daily).groupBy("meter_id").agg(
         F.max("day").alias("_last"),
         F.count(F.lit(1)).alias("basis_days"),
-        (F.sum(F.col("avg_power") * F.col("samples")) / F.sum("samples")).alias("avg_power"),
+        (F.sum(F.col("avg_power") * F.col("_weight")) / F.sum("_weight")).alias("avg_power"),
     )
     return g.select(
         "meter_id",
@@ -191,3 +202,25 @@ def daily_energy_forecast(daily: DataFrame, history_days: int = 7) -> DataFrame:
         (F.col("avg_power") * F.lit(24.0)).alias("energy_kwh"),
         "basis_days",
     )
+
+
+def forecast_backtest(daily: DataFrame) -> DataFrame:
+    """Forecast every past meter-day from earlier days alone, beside what happened.
+
+    ``last_power`` is the mean of the day before it with readings, the guess
+    that the forecast should beat.  A meter's first day has no forecast.
+    """
+    by_day = Window.partitionBy("meter_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    forecast = F.sum(F.col("avg_power") * F.col("_weight")).over(earlier) / F.sum("_weight").over(earlier)
+    return (
+        _weighted_days(daily)
+        .select(
+            "meter_id",
+            "day",
+            F.col("avg_power").alias("actual_power"),
+            F.lag("avg_power").over(by_day).alias("last_power"),
+            forecast.alias("forecast_power"),
+        )
+        .where("last_power is not null")
+    )

@@ -22,6 +22,11 @@ def hourly_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_profile(read_table(spark, tables_dir, "readings"))
 
 
+def fleet_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each day the hour in which all meters together draw the most power."""
+    return analytics.fleet_peak_demand(read_table(spark, tables_dir, "readings"))
+
+
 def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's hour of day with the highest mean power."""
     return analytics.peak_hour(read_table(spark, tables_dir, "readings"))

@@ -7,13 +7,15 @@ result the request batch is judged by.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.text import WHITE_SPACE
 from voltaic.operators import changes, registry
 from voltaic.plans.history import _any_date_sql
-from voltaic.plans.common import DEFAULT_REFRESH_TIME
+from voltaic.plans.common import refresh_time
 from voltaic.sources.tables import fresh_location, read_parquet, read_table, write_report, write_table
 
 
@@ -97,9 +99,9 @@ def delete_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write(spark, c.table, "delete_meters", "meters")
 
 
-def register_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def register_meters(spark: SparkSession, tables_dir: str, computed_at: dt.datetime | None = None) -> DataFrame:
     c = changes.register_meters(
-        read_table(spark, tables_dir, "meters"), _actions(spark, tables_dir, "create"), DEFAULT_REFRESH_TIME
+        read_table(spark, tables_dir, "meters"), _actions(spark, tables_dir, "create"), refresh_time(computed_at)
     )
     _write(spark, c.table, "register_meters", "meters")
     return c.report
@@ -172,14 +174,14 @@ FROM rq LEFT JOIN cred c ON c.s = rq.seq
 """
 
 
-def apply_meter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_meter_requests(spark: SparkSession, tables_dir: str, computed_at: dt.datetime | None = None) -> DataFrame:
     """Apply the whole request batch in order; writes next readings, then next meters."""
     c, next_readings = registry.apply_meter_requests(
         spark,
         read_table(spark, tables_dir, "meters"),
         read_table(spark, tables_dir, "meter_requests"),
         read_table(spark, tables_dir, "readings"),
-        DEFAULT_REFRESH_TIME,
+        refresh_time(computed_at),
     )
     write_report(spark, c.report, "apply_meter_requests")
     _write(spark, next_readings, "apply_meter_requests", "readings")

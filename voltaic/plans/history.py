@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from voltaic.functions.ids import ids_in_line_order
 from voltaic.operators import backfill, cleaning, events, rollup
 from voltaic.operators.changes import Change
-from voltaic.plans.common import DEFAULT_REFRESH_TIME
+from voltaic.plans.common import refresh_time
 from voltaic.plans.rollup import ROLLUP_OVER_SQL as _ROLLUP_OVER
 from voltaic.plans.rollup import write_rollup
 from voltaic.functions.text import WHITE_SPACE
-from voltaic.schemas import CONSUMPTION_COLUMNS, READING_COLUMNS
-from voltaic.sources.history import conform_columns
+from voltaic.schemas import CONSUMPTION_COLUMNS, HISTORY_HEADER, READING_COLUMNS
+from voltaic.sources.history import conform_columns, file_headers, read_history_csv
 from voltaic.sources.history import scan_history_text as _scan
 from voltaic.sources.tables import cut_lineage, fresh_location, read_parquet, read_table, write_report, write_table
 from voltaic.sources.topic import publish_to_files
@@ -86,6 +86,30 @@ def load_history(spark: SparkSession, history: DataFrame, dest: str) -> LoadResu
     return LoadResult(loaded, bad, n)
 
 
+def load_csv_folder(spark: SparkSession, path: str, dest: str) -> LoadResult:
+    """Full reload of the consumption table at ``dest`` from a folder of uploaded CSV files.
+
+    Every file is read by its own header.  One that lacks a column or holds an
+    unreadable date is rejected whole, and listed with the missing columns or
+    a bad value; all are checked before the table is written.  Fails when the
+    path doesn't exist or nothing loads.
+    """
+    headers = cut_lineage(spark, file_headers(spark, path), "csv-headers")
+    typed = cleaning.typed_history(read_history_csv(spark, path, headers))
+    missing = F.array_except(F.array(*map(F.lit, HISTORY_HEADER)), F.col("columns")).alias("missing_columns")
+    checked = headers.select("file_name", missing).join(cleaning.rejected_files(typed), "file_name", "left")
+    bad = cut_lineage(spark, checked.where("size(missing_columns) > 0 or bad_dates > 0"), "rejected-files")
+    good = typed.join(bad, "file_name", "left_anti").withColumn("id", F.col("line_no") + 1)
+    write_table(good.withColumn("time", F.coalesce("time", F.lit(""))).select(*CONSUMPTION_COLUMNS), dest)
+    loaded = read_parquet(spark, dest, "consumption")
+    n = loaded.count()
+    if n == 0:
+        raise RuntimeError("no history rows were loaded")
+    write_report(spark, bad, "load_csv_folder")
+    log.info("%d history rows loaded", n)
+    return LoadResult(loaded, bad, n)
+
+
 def load_history_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full reload of consumption from the raw minute files, written to a new location."""
     history = read_table(spark, tables_dir, "power_history")
@@ -140,7 +164,7 @@ class HistoryRefresh:
 
 
 def refresh_from_history(
-    spark: SparkSession, tables_dir: str, computed_at: dt.datetime = DEFAULT_REFRESH_TIME
+    spark: SparkSession, tables_dir: str, computed_at: dt.datetime | None = None
 ) -> HistoryRefresh:
     """Load raw files, replay requested ranges onto meters, append them as readings, refresh the rollup.
 
@@ -153,7 +177,7 @@ def refresh_from_history(
     combined = append_readings(
         spark, read_table(spark, tables_dir, "readings"), replay.table.drop("seq"), "replayed_readings"
     )
-    refreshed = rollup.refresh_daily(read_table(spark, tables_dir, "daily_rollup"), combined, computed_at)
+    refreshed = rollup.refresh_daily(read_table(spark, tables_dir, "daily_rollup"), combined, refresh_time(computed_at))
     written = write_rollup(spark, refreshed, "history_to_rollup")
     refused = replay.report.where(F.col("reason").isNotNull())
     write_report(spark, loaded.rejected_files, "history_to_rollup-files")
@@ -163,7 +187,7 @@ def refresh_from_history(
 
 
 def history_to_rollup(
-    spark: SparkSession, tables_dir: str, computed_at: dt.datetime = DEFAULT_REFRESH_TIME
+    spark: SparkSession, tables_dir: str, computed_at: dt.datetime | None = None
 ) -> DataFrame:
     """The refreshed rollup after loading, replaying and appending history."""
     return refresh_from_history(spark, tables_dir, computed_at).rollup
@@ -209,7 +233,7 @@ END"""
 def _plain_number_sql(col: str) -> str:
     t = f"trim({col}, {_WS_SQL})"
     v = f"TRY_CAST({t} AS DOUBLE)"
-    return f"""CASE WHEN regexp_full_match({t}, '[+-]?\\d+(\\.\\d+)?([eE][+-]?\\d+)?') AND isfinite({v}) THEN {v} END"""
+    return f"""CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') AND isfinite({v}) THEN {v} END"""
 
 
 _RAW_DATE = "CASE WHEN \"Date\" = '?' THEN NULL ELSE \"Date\" END"

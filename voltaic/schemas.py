@@ -153,6 +153,15 @@ READING_REMOVALS = T.StructType(
     ]
 )
 
+STORED_POSITIONS = T.StructType(
+    [
+        T.StructField("reading_id", _L),
+        T.StructField("topic", _S),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", _L),
+    ]
+)
+
 TABLES = {
     "power_history": POWER_HISTORY,
     "consumption": CONSUMPTION,
@@ -164,6 +173,7 @@ TABLES = {
     "readings": READINGS,
     "daily_rollup": DAILY_ROLLUP,
     "reading_removals": READING_REMOVALS,
+    "stored_positions": STORED_POSITIONS,
 }
 
 READING_COLUMNS = [f.name for f in READINGS.fields]
