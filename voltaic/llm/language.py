@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.batches import map_batches
 from voltaic.llm.pieces import Numbering
+from voltaic.sources.tables import cut_lineage
 
 LONGEST = 5
 UNKNOWN = "und"
@@ -25,14 +26,15 @@ MOST_WORDS = 500_000
 find_words = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 
 
-def learn_languages(docs: DataFrame, most_docs: int = 20_000, most_terms: int = 50_000) -> pd.DataFrame:
+def learn_languages(docs: DataFrame, most_docs: int = 20_000, most_terms: int = 50_000) -> pa.Table:
     """Learn term frequencies from ``docs`` (``text``, ``lang``).
 
     The model is fitted on a random sample of about ``most_docs`` rows and keeps,
-    for each language, the ``most_terms`` most frequent words and n-grams of each
-    length.  Returns a table of ``lang``, ``size`` (0 for words, else the n-gram's
-    length), ``term``, ``n`` and the ``total`` of its language and size, or an
-    empty one if no row has both text and language.
+    for each language, the most frequent words and n-grams of each length: all that
+    occur so often that no more than ``most_terms`` do.  Returns a table of ``lang``,
+    ``size`` (0 for words, else the n-gram's length), ``term``, ``n`` and the
+    ``total`` of its language and size, or an empty one if no row has both text
+    and language.
     """
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     sample = labelled.sample(min(1.0, most_docs / max(1, labelled.count())), seed=0)
@@ -56,15 +58,22 @@ def learn_languages(docs: DataFrame, most_docs: int = 20_000, most_terms: int =
     whole = F.array(F.struct(F.lit(0).alias("size"), F.col("term").alias("term")))
     parts = F.flatten(F.array(whole, *(grams(size) for size in range(1, LONGEST + 1))))
     terms = words.select("lang", "n", F.explode(parts).alias("t")).groupBy("lang", "t.size", "t.term").agg(F.sum("n").alias("n"))
+    # How many terms have each count tells from which count on they fit: a few thousand rows, not all terms, are put in order.
+    terms = cut_lineage(docs.sparkSession, terms, "languages")
+    counts = terms.groupBy("lang", "size", "n").agg(F.count(F.lit(1)).alias("terms"))
     group = Window.partitionBy("lang", "size")
-    ranked = terms.withColumn("total", F.sum("n").over(group)).withColumn("rank", F.row_number().over(group.orderBy(F.desc("n"), "term")))
-    return ranked.where(F.col("rank") <= most_terms).drop("rank").toPandas()
+    placed = counts.withColumn("total", F.sum(F.col("n") * F.col("terms")).over(group)).withColumn(
+        "place", F.sum("terms").over(group.orderBy(F.desc("n")))
+    )
+    kept = placed.where(F.col("place") <= most_terms).groupBy("lang", "size").agg(F.min("n").alias("least"), F.first("total").alias("total"))
+    return terms.join(F.broadcast(kept), ["lang", "size"]).where("n >= least").drop("least").toArrow()
 
 
 class Identifier:
     """Scores words in each language of a model from ``learn_languages``."""
 
-    def __init__(self, model: pd.DataFrame):
+    def __init__(self, model: pa.Table):
+        model = model.to_pandas()
         self.languages = sorted(model["lang"].unique())
         column = {lang: k for k, lang in enumerate(self.languages)}
         self.rows = [{} for _ in range(LONGEST + 1)]
@@ -118,7 +127,7 @@ class Identifier:
         return best, share
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, model: pd.DataFrame) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, model: pa.Table) -> DataFrame:
     """Predict the language of every row of ``docs`` (``doc_id``, ``text``) from the text alone.
 
     Returns (``doc_id``, ``lang_pred``, ``score``), the score from 0 to 1.  A text
