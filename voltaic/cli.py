@@ -4,7 +4,9 @@
 
 JOB is the name of a job in :mod:`voltaic.plans` (for example ``peak_hour``
 or ``refresh_daily_rollup``).  The result is written as Parquet to ``--out``
-or, without it, its first ``--show`` rows are printed.  Jobs that write table
+or, without it, its first ``--show`` rows are printed.  Analyses take
+``--meters``, ``--start`` and ``--end``; jobs that refresh the rollup or
+register meters take ``--computed-at``.  Jobs that write table
 versions or run streams need ``spark.checkpoint.dir`` set on the session
 (``--conf spark.checkpoint.dir=...`` with spark-submit).
 """
@@ -12,6 +14,7 @@ versions or run streams need ``spark.checkpoint.dir`` set on the session
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -44,9 +47,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--meters", type=lambda text: [int(m) for m in text.split(",")], help="only these meter ids, as in 3,7")
+    parser.add_argument("--start", help="first day")
+    parser.add_argument("--end", help="last day, included whole")
+    parser.add_argument(
+        "--computed-at", type=dt.datetime.fromisoformat, help="time to stamp on new rows; by default the current UTC time"
+    )
     args = parser.parse_args(argv)
+    given = {name: getattr(args, name) for name in ("meters", "start", "end", "computed_at") if getattr(args, name) is not None}
+    if unknown := given.keys() - inspect.signature(jobs[args.job]).parameters.keys():
+        parser.error(f"{args.job} doesn't take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"voltaic-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

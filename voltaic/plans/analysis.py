@@ -12,14 +12,14 @@ REPORT_START = "2007-03-01"
 REPORT_END = "2007-03-31"
 
 
-def daily_average_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_average_power(spark: SparkSession, tables_dir: str, meters=None, start=None, end=None) -> DataFrame:
     """Mean active power per meter and day, four decimals."""
-    return analytics.daily_averages(read_table(spark, tables_dir, "readings"))
+    return analytics.daily_averages(filter_readings(read_table(spark, tables_dir, "readings"), meters, start, end))
 
 
-def hourly_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_power_profile(spark: SparkSession, tables_dir: str, meters=None, start=None, end=None) -> DataFrame:
     """Pooled mean power per meter and hour of day, with counts."""
-    return analytics.hourly_profile(read_table(spark, tables_dir, "readings"))
+    return analytics.hourly_profile(filter_readings(read_table(spark, tables_dir, "readings"), meters, start, end))
 
 
 def fleet_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,19 +27,21 @@ def fleet_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.fleet_peak_demand(read_table(spark, tables_dir, "readings"))
 
 
-def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_hour(spark: SparkSession, tables_dir: str, meters=None, start=None, end=None) -> DataFrame:
     """Each meter's hour of day with the highest mean power."""
-    return analytics.peak_hour(read_table(spark, tables_dir, "readings"))
+    return analytics.peak_hour(filter_readings(read_table(spark, tables_dir, "readings"), meters, start, end))
 
 
-def category_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_energy(spark: SparkSession, tables_dir: str, meters=None, start=None, end=None) -> DataFrame:
     """Per meter energy of kitchen, laundry and water heater / AC."""
-    return analytics.category_totals(read_table(spark, tables_dir, "readings"))
+    return analytics.category_totals(filter_readings(read_table(spark, tables_dir, "readings"), meters, start, end))
 
 
-def meter_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard report for every meter over March 2007."""
-    readings = filter_readings(read_table(spark, tables_dir, "readings"), start=REPORT_START, end=REPORT_END)
+def meter_range_report(
+    spark: SparkSession, tables_dir: str, meters=None, start=REPORT_START, end=REPORT_END
+) -> DataFrame:
+    """The dashboard report for every meter, or those given, over March 2007 or other days."""
+    readings = filter_readings(read_table(spark, tables_dir, "readings"), meters, start, end)
     return analytics.meter_range_report(readings)
 
 
