@@ -70,3 +70,7 @@ def test_refresh_reads_each_table_once(spark, folder):
     p = plan(merged)
     assert p.count("readings.parquet") == 1
     assert p.count("daily_rollup.parquet") == 1
+
+
+def test_meter_report_reads_the_readings_once(spark, folder):
+    assert plan(analysis.meter_range_report(spark, folder)).count("readings.parquet") == 1

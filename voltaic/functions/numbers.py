@@ -3,8 +3,9 @@
 Sums and means of doubles depend on the order rows are added in, so a result
 could change with partitioning.  Measures usually carry at most six decimals.
 Groups where all do are summed as whole millionths in 64-bit integers, which is
-exact, fast and stays in generated code; others are summed as doubles.  Rounding to four decimals then works on the exact
-rational ``sum / n`` with halves going away from zero.
+exact, fast and stays in generated code; others are summed as doubles.  Rounding
+to four decimals then works on the exact rational ``sum / n`` with halves going
+away from zero.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -21,6 +21,9 @@ from voltaic.schemas import ROLLUP_COLUMNS
 
 POWER = "global_active_power"
 SUBMETERS = {"kitchen": "sub_metering_1", "laundry": "sub_metering_2", "water_heater_ac": "sub_metering_3"}
+#: The prefixes of the sums of each sub-meter, and of every measure that is summed.
+SUBMETER_SUMS = ("s1", "s2", "s3")
+MEASURED = {POWER: "p", **dict(zip(SUBMETERS.values(), SUBMETER_SUMS))}
 
 
 def _exact_stats(col: str, prefix: str) -> list[Column]:
@@ -77,10 +80,7 @@ def daily_partials(readings: DataFrame) -> DataFrame:
     return readings.groupBy("meter_id", day_of().alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.max(POWER).alias("peak_power"),
-        *_exact_stats(POWER, "p"),
-        *_exact_stats("sub_metering_1", "s1"),
-        *_exact_stats("sub_metering_2", "s2"),
-        *_exact_stats("sub_metering_3", "s3"),
+        *(stat for column, prefix in MEASURED.items() for stat in _exact_stats(column, prefix)),
     )
 
 
@@ -207,35 +207,50 @@ def meter_range_report(readings: DataFrame) -> DataFrame:
     """Per meter over the readings given: days covered, best day, peak hour, energy.
 
     ``best_day`` is the day with the highest unrounded daily mean (NaN days
-    ignored, ties to the earliest day).  All parts come from per-(meter, day)
-    and per-(meter, hour) aggregates, joined per meter.
+    ignored, ties to the earliest day).  Readings are summed once, by meter, day
+    and hour; those sums are then added up by day and by hour of day in one
+    aggregation, and the answers are picked from its rows.
     """
-    partials = daily_partials(readings)
-    days = partials.groupBy("meter_id").agg(F.count(F.lit(1)).alias("days"))
-    best_w = Window.partitionBy("meter_id").orderBy(F.desc("_mean"), F.asc("day"))
-    best = (
-        partials.select("meter_id", "day", _mean("p").alias("_mean"))
-        .where(~F.isnan("_mean"))
-        .withColumn("_rank", F.row_number().over(best_w))
-        .where(F.col("_rank") == 1)
-        .select("meter_id", F.col("day").alias("best_day"))
+    sums = readings.groupBy("meter_id", day_of().alias("day"), F.hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("first_seen"),
+        *(stat for column, prefix in MEASURED.items() for stat in _exact_stats(column, prefix)),
     )
-    peaks = peak_hour(readings).withColumnRenamed("avg_power", "peak_avg")
-    energy = category_totals_from_partials(partials)
-    return (
-        days.join(best, "meter_id", "left")
-        .join(peaks, "meter_id", "left")
-        .join(energy, "meter_id", "left")
-        .select(
-            "meter_id",
-            "days",
-            "best_day",
-            "peak_hour",
-            "peak_avg",
-            "kitchen",
-            "laundry",
-            "water_heater_ac",
+    meter, day, hour = F.col("meter_id"), F.col("day"), F.col("hour")
+    parts = sums.groupingSets([[meter, day], [meter, hour]], meter, day, hour).agg(
+        F.grouping("hour").alias("by_day"),
+        F.sum("n").alias("n"),
+        F.min("first_seen").alias("first_seen"),
+        *(stat for prefix in MEASURED.values() for stat in _merged_stats(prefix)),
+    )
+    mean = _mean("p")
+    parts = parts.withColumn("by_day", F.col("by_day") == 1)
+    parts = parts.withColumn("_rank", F.when(~F.isnan(mean), F.struct(mean.isNull().alias("none"), (-mean).alias("mean"), "first_seen")))
+    parts = parts.withColumn("_m4", _mean_4dp("p"))
+    # Energy is that of the days alone; the rows by hour have it again.
+    for prefix in SUBMETER_SUMS:
+        parts = parts.withColumns(
+            {
+                f"{prefix}_fx": F.when(F.col("by_day"), F.col(f"{prefix}_fx")).otherwise(0),
+                f"{prefix}_bad": F.col("by_day") & F.col(f"{prefix}_bad"),
+                f"{prefix}_raw": F.when(F.col("by_day"), F.col(f"{prefix}_raw")),
+            }
         )
+    best = F.min_by("day", F.when(F.col("by_day"), F.col("_rank")))
+    peak = F.min_by(F.struct("hour", "_m4"), F.when(~F.col("by_day"), F.col("_rank")))
+    per_meter = parts.groupBy("meter_id").agg(
+        F.count_if("by_day").alias("days"),
+        best.alias("best_day"),
+        peak.alias("_peak"),
+        *(stat for prefix in SUBMETER_SUMS for stat in _merged_stats(prefix)),
+    )
+    return per_meter.select(
+        "meter_id",
+        "days",
+        "best_day",
+        F.col("_peak.hour").alias("peak_hour"),
+        F.col("_peak._m4").alias("peak_avg"),
+        *(_sum_4dp(prefix).alias(group) for group, prefix in zip(SUBMETERS, SUBMETER_SUMS)),
     )
 
 
@@ -261,10 +276,7 @@ def analyse_ranges(readings: DataFrame, ranges: DataFrame) -> tuple[DataFrame, D
     hours = wanted.groupBy("meter_id", day_of().alias("day"), F.hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("timestamp").alias("first_seen"),
-        *_exact_stats(POWER, "p"),
-        *_exact_stats("sub_metering_1", "s1"),
-        *_exact_stats("sub_metering_2", "s2"),
-        *_exact_stats("sub_metering_3", "s3"),
+        *(stat for column, prefix in MEASURED.items() for stat in _exact_stats(column, prefix)),
     )
     # From here on a range stands where the other analyses have a meter.
     inside = hours.join(ranges.select("seq", "meter_id", "start", "end"), "meter_id").where("day between start and end")

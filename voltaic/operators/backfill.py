@@ -11,6 +11,8 @@ from voltaic.schemas import READING_MEASURES
 
 DEFAULT_START = "2007-01-01"
 DEFAULT_SPAN_DAYS = 10
+#: Parts into which the history of one date is split, so that no date is a single task.
+DATE_PARTS = 32
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
@@ -35,18 +37,21 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 def backfill_readings(consumption: DataFrame, requests: DataFrame) -> Change:
     """Stamp history in each accepted request's date range onto its meter.
 
-    The request ranges are expanded to one row per day and equi-joined with
-    the history on ``date``, so the join is a plain hash join whichever side
-    is small (no range join, no cap on the range).  Rows with a bad time are
+    The request ranges are expanded to one row per day and part of a day's
+    history, and equi-joined with the history on both, so the join is a plain
+    hash join whichever side is small (no range join, no cap on the range), and
+    a date with much history is spread over many tasks.  Rows with a bad time are
     skipped, missing measures become 0.0.  The report has, per request, the
     rows produced or the reason it was refused.
     """
     checked = checked_requests(requests)
     accepted = checked.where(F.col("reason").isNull())
     days = accepted.select("seq", "meter_id", F.explode(F.sequence("start", "end")).alias("date"))
-    history = consumption.select("date", "time", *READING_MEASURES)
+    days = days.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(DATE_PARTS - 1))))
+    part = F.pmod(F.hash("time", "global_active_power", "voltage"), F.lit(DATE_PARTS))
+    history = consumption.select("date", "time", *READING_MEASURES, part.alias("_part"))
     rows = (
-        history.join(days, "date")
+        history.join(days, ["date", "_part"])
         .withColumn("timestamp", combine_date_time(F.col("date"), F.col("time")))
         .where(F.col("timestamp").isNotNull())
         .select(

@@ -68,23 +68,19 @@ def running_max_before(
     rows.
     """
     keys = [group] if isinstance(group, str) else list(group)
-    in_bucket = Window.partitionBy(*keys, "_bucket")
-    inner_w = in_bucket.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    b = (
-        df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
-        .withColumn("_inner", F.max(value).over(inner_w))
-        .withColumn("_bmax", F.max(value).over(in_bucket))
-    )
+    inner_w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
     prefix_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
-        b.select(*keys, "_bucket", "_bmax")
-        .distinct()
+        b.groupBy(*keys, "_bucket")
+        .agg(F.max(value).alias("_bmax"))
         .select(*keys, "_bucket", F.max("_bmax").over(prefix_w).alias("_prefix"))
     )
     return (
-        b.join(summaries, [*keys, "_bucket"], "left")
+        b.withColumn("_inner", F.max(value).over(inner_w))
+        .join(summaries, [*keys, "_bucket"], "left")
         .withColumn("_before", F.greatest("_inner", "_prefix"))
-        .drop("_bucket", "_inner", "_bmax", "_prefix")
+        .drop("_bucket", "_inner", "_prefix")
     )
 
 
