@@ -4,11 +4,12 @@ Known forms are found by pattern.  Other strings of 16 and more characters are
 tested as encoded random bytes.  The encoding is the smallest alphabet that has
 all their characters.  A string that a random source could have made passes
 three tests: of the even use of the alphabet (chi-squared), of the runs in its
-upper and lower half, and of the correlation of neighbouring characters.  How
-likely ordinary text is to use the alphabet that evenly follows from the
-frequencies of characters in the corpus; it falls with the length.  Of these
-chances, the ones reported are kept to a stated share of false discoveries,
-among strings of similar length.
+upper and lower half, and of the correlation of neighbouring characters.  The
+evidence against written text is how much likelier the random source is to make
+the string than text is, whose letters, capitals and digits follow each other as
+in the corpus.  That text makes a string for which the random source is 2^h times
+likelier has a chance of 2^-h at most.  Of these chances, the ones reported are kept to a stated share of
+false discoveries, among strings of similar length.
 """
 
 import math
@@ -33,19 +34,25 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Smallest first.  Strings of letters only are taken for words, and strings of digits only for numbers.
+#: Smallest first.  Strings of digits only are taken for numbers.
 ALPHABETS = (
     string.digits + "abcdef",
     string.digits + "ABCDEF",
+    string.ascii_lowercase,
+    string.ascii_uppercase,
     string.ascii_uppercase + "234567",
     string.digits + string.ascii_lowercase,
     string.digits + string.ascii_uppercase,
+    string.ascii_letters,
     string.ascii_uppercase + string.ascii_lowercase + string.digits,
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 )
 #: A string that a random source makes less often than this fails its tests.
 LEAST_FIT = 0.001
+#: The kinds of characters in strings, and how often text keeps to one where the corpus doesn't tell.
+CHARACTERS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+STAYS = 0.85
 #: Chances are counted by how often they halve, up to here.
 MOST_HALVINGS = 200
 
@@ -82,43 +89,61 @@ def fit_of_random(places: np.ndarray, size: int) -> float:
     return min(1.0, 3 * min(even, run_chance, 2 * upper_tail(abs(serial) * math.sqrt(n))))
 
 
+def text_model(pairs: np.ndarray) -> np.ndarray:
+    """How many bits each character costs in text after each other one, from the counts of ``pairs`` in the corpus.
+
+    The kind of a character follows from the last one's kind, and which one of
+    its kind it is from the last character, without case.  Half of the first and
+    a tenth of the second are what any text may do, so that names in capitals,
+    joined words and other languages aren't taken for random where they are rare.
+    """
+    codes = np.array([ord(c) for c in "".join(CHARACTERS)])
+    kinds = np.repeat(np.arange(len(CHARACTERS)), [len(c) for c in CHARACTERS])
+    folded = np.array([ord(c.lower()) for c in "".join(CHARACTERS)])
+    n = pairs[np.ix_(codes, codes)]
+    changes, follows = np.full((4, 4), 1e-9), np.zeros((128, 128))
+    np.add.at(changes, (kinds[:, None], kinds), n)
+    np.add.at(follows, (folded[:, None], folded), n)
+    changes = changes / changes.sum(1, keepdims=True) / 2 + np.where(np.eye(4), STAYS, (1 - STAYS) / 3) / 2
+    costs = np.zeros((128, 128))
+    for kind, characters in enumerate(CHARACTERS):
+        of_kind = [ord(c.lower()) for c in characters]
+        after = follows[:, of_kind]
+        usual = (after.sum(0) + 1) / (after.sum() + len(of_kind))
+        total = after.sum(1, keepdims=True)
+        chance = (after + (total / 9 + len(of_kind)) * usual) / (total + total / 9 + len(of_kind))
+        costs[np.ix_(codes, [ord(c) for c in characters])] = -np.log2(changes[kinds, kind][:, None] * chance[folded])
+    return costs
+
+
 class Battery:
-    """Tests strings against random sources and against text with the given character frequencies."""
+    """Tests strings against random sources and against text in which characters cost as in ``text_model``."""
 
-    def __init__(self, frequencies: np.ndarray):
+    def __init__(self, costs: np.ndarray):
+        self.costs = costs
         self.alphabets = []
-        usual = frequencies[[ord(c) for c in ALPHABETS[-1] + "+/"]].sum()
         for alphabet in ALPHABETS:
-            codes = [ord(c) for c in alphabet]
             places = np.full(128, -1)
-            places[codes] = np.arange(len(codes))
-            share = frequencies[codes] / frequencies[codes].sum()
-            inside = math.log2(min(1.0, frequencies[codes].sum() / usual))
-            self.alphabets.append((frozenset(alphabet), places, inside, (share**2).sum(), (share**3).sum()))
+            places[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
+            self.alphabets.append((frozenset(alphabet), places))
 
     def halvings(self, found: str) -> int:
-        """How often one must halve certainty to get to the chance that text is like this; 0 if it isn't random.
-
-        Text has to keep to the alphabet, and to repeat characters as rarely.
-        """
+        """How often one must halve certainty to get to the chance that text is like this; 0 if it isn't random."""
         body = found.rstrip("=")
-        used = set(body)
-        if body.isalpha() or body.isdigit():
+        if body.isdigit():
             return 0
-        for letters, places, inside, pairs, triples in self.alphabets:
+        used = set(body)
+        for letters, places in self.alphabets:
             if used <= letters:
                 break
         else:
             return 0
-        at = places[np.frombuffer(body.encode(), np.uint8)]
-        if fit_of_random(at, len(letters)) < LEAST_FIT:
+        codes = np.frombuffer(body.encode(), np.uint8)
+        # The choice among the alphabets counts, too; the first character doesn't.
+        gain = self.costs[codes[:-1], codes[1:]].sum() - (len(body) - 1) * math.log2(len(letters)) - math.log2(len(ALPHABETS))
+        if gain < 1 or fit_of_random(places[codes], len(letters)) < LEAST_FIT:
             return 0
-        n = len(body)
-        counts = np.bincount(at)
-        repeats = float((counts * (counts - 1)).sum()) / 2
-        spread = math.sqrt(n * (n - 1) / 2 * (pairs - pairs**2) + n * (n - 1) * (n - 2) * max(0.0, triples - pairs**2))
-        rare = upper_tail((n * (n - 1) / 2 * pairs - repeats) / max(spread, 1e-9))
-        return min(MOST_HALVINGS, int(-n * inside - math.log2(max(rare, 1e-60))))
+        return min(MOST_HALVINGS, int(gain))
 
 
 def length_class(n: int) -> int:
@@ -133,35 +158,38 @@ def other_strings(text: str, spans: list[tuple[int, int, int]]):
             yield m.start(), m.end()
 
 
-def character_frequencies(docs: DataFrame) -> np.ndarray:
-    """The share of each ASCII character in the texts, with one more of each so that none is zero."""
+def count_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each ASCII character follows each other one in the texts."""
 
     def run(batches):
-        total = np.zeros(256, np.int64)
+        total = np.zeros(1 << 14, np.int64)
         for batch in batches:
             for text in batch.column(0).cast("binary"):
                 if text.is_valid:
-                    total += np.bincount(np.frombuffer(text.as_buffer(), np.uint8), minlength=256)
-        yield {"byte": np.arange(128, dtype=np.int32), "n": total[:128]}
-
-    counted = map_batches(docs.select("text"), {"byte": "int", "n": "long"}, run).groupBy("byte").agg(F.sum("n").alias("n"))
-    n = np.ones(128)
+                    units = np.frombuffer(text.as_buffer(), np.uint8)
+                    ascii_only = (units[:-1] | units[1:]) < 128
+                    total += np.bincount((units[:-1].astype(np.int64) << 7 | units[1:])[ascii_only], minlength=1 << 14)
+        seen = np.flatnonzero(total)
+        yield {"pair": seen, "n": total[seen]}
+
+    counted = map_batches(docs.select("text"), {"pair": "long", "n": "long"}, run).groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = np.zeros(1 << 14)
     for row in counted.collect():
-        n[row["byte"]] += row["n"]
-    return n / n.sum()
+        pairs[row["pair"]] = row["n"]
+    return pairs.reshape(128, 128)
 
 
 def learn_limits(docs: DataFrame, false_share: float = 0.01) -> tuple[np.ndarray, dict[int, int]]:
-    """What ``find_secrets`` needs to know of the corpus: character frequencies, and the limit of each length class.
+    """What ``find_secrets`` needs to know of the corpus: what characters cost in text, and the limit of each length class.
 
     Follows Benjamini and Hochberg: of m strings in a class, the k with the least
     chances are reported for the largest k whose last chance is at most k/m times
     ``false_share``.  Only counts reach the driver, 200 for each class at most.
     """
-    frequencies = character_frequencies(docs)
+    costs = text_model(count_pairs(docs))
 
     def run(batches):
-        battery, seen = Battery(frequencies), {}
+        battery, seen = Battery(costs), {}
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 if text:
@@ -182,7 +210,7 @@ def learn_limits(docs: DataFrame, false_share: float = 0.01) -> tuple[np.ndarray
             reported += counts[halvings]
             if halvings and 2.0**-halvings <= false_share * reported / total:
                 limits[length] = halvings
-    return frequencies, limits
+    return costs, limits
 
 
 def spans_of(text: str, battery: Battery, limits: dict[int, int]) -> list[tuple[int, int, int]]:
@@ -202,10 +230,10 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     their start, counted in characters, the end exclusive.  ``kinds`` are places
     in KINDS.  ``random`` spans never overlap the others.  A null text has none.
     """
-    frequencies, limits = learn_limits(docs, false_share)
+    costs, limits = learn_limits(docs, false_share)
 
     def run(batches):
-        battery = Battery(frequencies)
+        battery = Battery(costs)
         for batch in batches:
             rows = [spans_of(text or "", battery, limits) for text in batch.column(1).to_pylist()]
             columns = {name: [[span[k] for span in row] for row in rows] for name, k in (("starts", 0), ("kinds", 1), ("ends", 2))}
@@ -220,7 +248,7 @@ def redact_secrets(docs: DataFrame, false_share: float = 0.01, mark: str = "[SEC
 
     Spans that overlap are replaced by one mark.
     """
-    frequencies, limits = learn_limits(docs, false_share)
+    costs, limits = learn_limits(docs, false_share)
 
     def clean(text: str | None, battery: Battery) -> str | None:
         parts, at = [], 0
@@ -232,7 +260,7 @@ def redact_secrets(docs: DataFrame, false_share: float = 0.01, mark: str = "[SEC
 
     @F.pandas_udf("string")
     def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        battery = Battery(frequencies)
+        battery = Battery(costs)
         for texts in batches:
             yield texts.map(lambda text: clean(text, battery))
 
