@@ -22,6 +22,8 @@ SEED = 4
 SENT = 20_000_000
 #: What a changed, missing or added word costs; a common word gains 1.
 COST = 0.5
+#: A passage that scores so many words is one of its item however long the item is.
+ENOUGH = 25
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: ASCII letters in lower case, and punctuation and control characters as spaces.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -102,10 +104,11 @@ class Items:
                     continue  # an earlier seed's window has this one's passage
                 tried[item] = begin + slack
                 window = words[begin : begin + len(target) + 3 * slack]
-                if np.isin(target, window).mean() < least:
+                needed = min(least * len(target), ENOUGH)
+                if np.isin(target, window).sum() < needed:
                     continue  # no alignment can score more than the words in common
                 score, at, end = align(target, window)
-                if score >= least * len(target) and score / len(target) > best.get(item, (0,))[0]:
+                if score >= needed and score / len(target) > best.get(item, (0,))[0]:
                     best[item] = score / len(target), begin + at, begin + end
         return best
 
@@ -117,7 +120,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: fl
     Returns a row for each document and item that match: ``doc_id``, ``item_id``,
     ``score`` and the words ``first_word`` to ``end_word`` of the document's best
     passage.  The score is that of the alignment, as a share of the item's words,
-    and ``least`` at least.  Case and punctuation don't count.  Items of fewer
+    and ``least`` at least, or less where the passage scores ENOUGH words.  Case and punctuation don't count.  Items of fewer
     than four words are never found, as chance would find them everywhere.
     """
     items = items.select("item_id", "text").where("text is not null")
