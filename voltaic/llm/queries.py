@@ -13,9 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import secrets
+from voltaic.llm import minhash, secrets
 from voltaic.llm.bpe import encode_texts
 from voltaic.llm.decontaminate import find_leaks
+from voltaic.llm.divergence import audit_sources
 from voltaic.llm.host_reputation import filter_urls
 from voltaic.llm.language import identify_languages, learn_languages
 from voltaic.llm.perplexity import classify
@@ -154,3 +155,13 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents that each one shares most of its word pairs with, and which of them is kept."""
+    return minhash.near_duplicates(spark, read(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from other sources and from its language as a whole."""
+    return audit_sources(spark, read(spark, tables_dir, "documents"))
