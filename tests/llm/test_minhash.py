@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from voltaic.llm import minhash
 
@@ -32,7 +33,8 @@ def groups_by_brute_force(texts):
     return {k: (len(sets[k]), find(k)) for k in sets}
 
 
-def test_groups_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("piece", [minhash.PIECE, 100])
+def test_groups_are_those_of_all_pairs(spark, piece):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(300)]
     texts = [None, "", " \n", "one", "ONE", "One two", "one two", "a b c d e f", "a b c d e f g", "É x", "é x", "long " * 30_000]
@@ -47,18 +49,11 @@ def test_groups_are_those_of_all_pairs(spark):
     texts = dict(enumerate(texts))
     rows = [(k, text, k, "a") for k, text in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, node long, key string")
-    found = {r.doc_id: r for r in minhash.near_duplicates(spark, docs).collect()}
+    found = {r.doc_id: r for r in minhash.near_duplicates(spark, docs, piece=piece).collect()}
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == groups_by_brute_force(texts)
     assert all(r.kept == (k == r.component_id) for k, r in found.items())
 
 
-def test_chains_across_bands_are_settled(spark):
-    """A group that one comparison for each set leaves apart is joined by the second step."""
-    members = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (1, 13), (2, 10), (2, 11)], "key long, node long")
-    groups = spark.createDataFrame([(10, 10), (11, 10)], "node long, component long")
-    assert {tuple(r) for r in minhash.unsettled(members, groups).collect()} == {(10, 12), (11, 12), (10, 13), (11, 13), (12, 13)}
-
-
 def test_rows_without_ids_and_repeated_rows(spark):
     rows = [(None, "a b c"), (5, "a b c"), (5, "a b c"), (None, "x y"), (None, None)]
     found = minhash.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -69,16 +64,18 @@ def test_rows_without_ids_and_repeated_rows(spark):
 
 
 def test_estimates_come_near_the_similarity():
+    """Registers agree as often as the sets are similar, and a little more often by chance."""
     rng = np.random.default_rng(1)
-    errors = []
-    for share in (0.1, 0.5, 0.8, 0.95):
-        for _ in range(30):
+    for share in (0.0, 0.5, 0.8, 0.95):
+        errors = []
+        for _ in range(60):
             n = 400
             common = round(2 * n * share / (1 + share))
             pool = rng.integers(0, 2**63, 2 * n - common, np.uint64) * np.uint64(2)
-            a, b = (minhash.registers_of(np.sort(x)).tobytes() for x in (pool[:n], pool[n - common :]))
-            errors.append(minhash.estimate([a], [b], np.array([n]), np.array([n]))[0] - common / (2 * n - common))
-    assert abs(np.mean(errors)) < 0.01 and np.abs(errors).max() < 0.2
+            agree = (minhash.registers_of(pool[:n]) == minhash.registers_of(pool[n - common :])).mean()
+            chance = minhash.chance_agreement(np.array([n]))[0]
+            errors.append((agree - chance) / (1 - chance) - common / (2 * n - common))
+        assert abs(np.mean(errors)) < 0.015 and np.abs(errors).max() < 0.2
 
 
 def test_registers_hold_leading_zeros_and_the_next_bits():

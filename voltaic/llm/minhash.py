@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm.batches import map_batches
 from voltaic.llm.components import connected_components
+from voltaic.llm.pieces import gather
 from voltaic.sources.tables import cut_lineage
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -28,6 +29,8 @@ BAND = 4
 FACTORS = np.random.default_rng(11).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 #: How far an estimate may lie under the threshold, in standard deviations, before a candidate is dropped.
 DEVIATIONS = 5
+#: Shingles of a group that are compared in one task.
+PIECE = 4_000_000
 #: Distinct words that a task remembers before it starts anew.
 MOST_WORDS = 500_000
 
@@ -117,61 +120,105 @@ def bands(sets: DataFrame) -> DataFrame:
     return map_batches(sets.select("node", "registers"), {"key": "long", "node": "long"}, run)
 
 
-def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """How often registers of two disjoint sets of ``n`` and ``m`` shingles agree."""
+def chance_agreement(n: np.ndarray) -> np.ndarray:
+    """How often registers of two disjoint sets of ``n`` shingles each agree."""
     low = 0.5 ** np.arange(1, 65)
-    both = (n + m)[:, None]
-    octaves = np.exp(-both * low) - np.exp(-2 * both * low)
-    return ((n * m / (n + m))[:, None] * low * octaves).sum(axis=1) / 2**MANTISSA
+    octaves = np.exp(-2 * n[:, None] * low) - np.exp(-4 * n[:, None] * low)
+    return (n[:, None] / 2 * low * octaves).sum(axis=1) / 2**MANTISSA
 
 
-def estimate(registers_a: list[bytes], registers_b: list[bytes], n: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """The estimated Jaccard similarity of pairs of sets, corrected for registers that agree by chance."""
-    a, b = (np.frombuffer(b"".join(side), "<u2").reshape(-1, REGISTERS) for side in (registers_a, registers_b))
-    chance = chance_agreement(n, m)
-    return ((a == b).mean(axis=1) - chance) / (1 - chance)
+def spanning_links(shingles: list[np.ndarray], registers: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Links between sets with ``percent`` of their shingles in common, enough to connect all that such links connect.
 
-
-def promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose estimated similarity isn't clearly under ``percent``."""
-    share = percent / 100
+    Sets are compared with one that has been reached only as long as they haven't
+    been reached themselves.  Those whose estimated similarity is clearly too low
+    aren't compared in whole.
+    """
+    sizes = np.array([len(x) for x in shingles])
+    values = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    marked = np.zeros(values.max() + 1, bool)
+    share, chance = percent / 100, chance_agreement(sizes)
     least = share - DEVIATIONS * (share * (1 - share) / REGISTERS) ** 0.5
-
-    def run(batches):
-        for batch in batches:
-            a, b, x, y, n, m = batch.columns
-            n, m = (side.to_numpy(zero_copy_only=False) for side in (n, m))
-            close = estimate(x.to_pylist(), y.to_pylist(), n, m) >= least
-            close &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
-            yield {"a": a.to_numpy(zero_copy_only=False)[close], "b": b.to_numpy(zero_copy_only=False)[close]}
-
-    short = sets.select("node", "registers", "n_shingles")
-    both = pairs.join(short.toDF("a", "x", "n"), "a").join(short.toDF("b", "y", "m"), "b")
-    return map_batches(both.select("a", "b", "x", "y", "n", "m"), {"a": "long", "b": "long"}, run)
+    links, left = [], np.arange(len(sizes))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            near = 100 * np.minimum(sizes[left], sizes[one]) >= percent * np.maximum(sizes[left], sizes[one])
+            places = np.flatnonzero(near)
+            agree = (registers[left[places]] == registers[one]).mean(axis=1)
+            places = places[(agree - chance[one]) / (1 - chance[one]) >= least]
+            if not len(places):
+                continue
+            others = left[places]
+            own = values[starts[one] : starts[one] + sizes[one]]
+            marked[own] = True
+            hits = marked[gather(starts[others], sizes[others], values)]
+            marked[own] = False
+            common = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            places = places[100 * common >= percent * (sizes[one] + sizes[others] - common)]
+            if len(places):
+                links.append((one, left[places]))
+                reached += left[places].tolist()
+                left = np.delete(left, places)
+    return links
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(``node``, ``shingles``) for the texts whose ``text_hash`` is in ``wanted``."""
+    """(``node``, ``shingles``, ``registers``) for the texts whose ``text_hash`` is in ``wanted``."""
 
     def run(batches):
         shingler = Shingler(shingle_words)
         for batch in batches:
             found = [shingler(text) for text in batch.column(0).cast("binary").to_pylist()]
-            yield {"node": [node_of(x) for x in found], "shingles": [x.view(np.int64) for x in found]}
+            yield {
+                "node": [node_of(x) for x in found],
+                "shingles": [x.tobytes() for x in found],
+                "registers": [registers_of(x).tobytes() for x in found],
+            }
 
     texts = docs.select("text").withColumn("text_hash", F.xxhash64("text")).join(wanted, "text_hash", "left_semi")
-    sets = map_batches(texts.select("text"), {"node": "long", "shingles": "array<long>"}, run)
-    return sets.dropDuplicates(["node"])
+    return map_batches(texts.dropDuplicates(["text_hash"]).select("text"), {"node": "long", "shingles": "binary", "registers": "binary"}, run)
 
 
-def similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that have ``percent`` of their shingles in common."""
-    both = pairs.join(shingles.toDF("b", "y"), "b").join(shingles.toDF("a", "x"), "a")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+def compare_groups(members: DataFrame, shingles: DataFrame, percent: int, piece: int = PIECE) -> DataFrame:
+    """Links (``a``, ``b``) that connect what is similar within each group of ``members`` (``first``, ``node``, ``n_shingles``).
 
+    A group with more than ``piece`` shingles is split, and every two of its
+    pieces meet in a task.
+    """
+    group = ["first", "i", "j"]
+    pieces = members.groupBy("first").agg(F.ceil(F.sum("n_shingles") / piece).alias("pieces"))
+    dealt = members.join(pieces, "first").withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, pieces - 1)"))).where("piece <> other or pieces = 1")
+    dealt = dealt.select("first", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"), "node")
+
+    def links_of(rows: list[tuple]) -> dict:
+        nodes = np.array([row[0] for row in rows])
+        registers = np.frombuffer(b"".join(row[2] for row in rows), "<u2").reshape(-1, REGISTERS)
+        links = spanning_links([np.frombuffer(row[1], "<u8") for row in rows], registers, percent)
+        a, b = (np.concatenate(side) for side in zip(*((np.full(len(b), a), b) for a, b in links))) if links else ([], [])
+        return {"a": nodes[np.array(a, int)], "b": nodes[np.array(b, int)]}
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 2, percent: int = 80) -> DataFrame:
+    def run(batches):
+        key, rows = None, []
+        for batch in batches:
+            first, i, j, *row = (column.to_pylist() for column in batch.columns)
+            for now, row in zip(zip(first, i, j), zip(*row)):
+                if now != key:
+                    if len(rows) > 1:
+                        yield links_of(rows)
+                    key, rows = now, []
+                rows.append(row)
+        if len(rows) > 1:
+            yield links_of(rows)
+
+    whole = dealt.join(shingles, "node").select(*group, "node", "shingles", "registers")
+    return map_batches(whole.repartition(*group).sortWithinPartitions(*group), {"a": "long", "b": "long"}, run)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 2, percent: int = 80, piece: int = PIECE) -> DataFrame:
     """Group the documents linked by ``percent`` or more of their distinct word shingles in common.
 
     Returns (``doc_id``, ``n_shingles``, ``component_id``, ``kept``) for every
@@ -182,43 +229,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 2
     name a component; one in a group without numbered rows is kept.  Other
     columns are ignored.
 
-    Equal shingle sets are compared once.  First every set is compared with one
-    other set for all the bands that they share, which joins nearly all members
-    of a large group; then only sets of one band in different groups are left to
-    compare.
+    Equal shingle sets are compared once.  Sets that share a band are gathered
+    under the first of them, mostly the same one for all bands of a large group,
+    and compared there.
     """
     sketched = cut_lineage(spark, sketch(docs, shingle_words), "sketches")
     sets = sketched.where("node is not null").groupBy("node", "n_shingles")
     sets = cut_lineage(spark, sets.agg(F.min("registers").alias("registers"), F.min("text_hash").alias("text_hash")), "shingle-sets")
     keyed = cut_lineage(spark, bands(sets), "sketch-bands")
     shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    members = cut_lineage(spark, keyed.join(shared.select("key", "first"), "key"), "band-members")
-    shingles = shingle_sets(docs, members.select("node").distinct().join(sets, "node").select("text_hash"), shingle_words)
-    shingles = cut_lineage(spark, shingles, "shingles")
-
-    stars = members.where("node <> first").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a"))
-    links = cut_lineage(spark, similar(promising(stars, sets, percent), shingles, percent), "shingle-links")
-    groups = connected_components(spark, links)
-    apart = unsettled(members, groups)
-    more = cut_lineage(spark, similar(promising(apart, sets, percent), shingles, percent), "shingle-links")
-    groups = connected_components(spark, links.union(more))
+    members = keyed.join(shared.select("key", "first"), "key").select("first", "node").distinct()
+    members = cut_lineage(spark, members.join(sets.drop("registers"), "node"), "band-members")
+    shingles = shingle_sets(docs, members.select("text_hash").distinct(), shingle_words)
+    links = compare_groups(members.drop("text_hash"), shingles, percent, piece)
+    groups = connected_components(spark, cut_lineage(spark, links, "shingle-links"))
 
     named = sketched.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("name"))
     named = named.join(names, "group", "left").withColumn("component_id", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("name")))
     kept = F.col("component_id").isNull() | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
     return named.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
-
-
-def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of one band whose sets are in different ``groups``.
-
-    Sets in a band's most frequent group are only paired with the others.
-    """
-    labelled = members.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
-    counts = labelled.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    split = labelled.join(main.select("key", "main"), "key")
-    others = split.where("group <> main").select("key", F.col("node").alias("b"), F.col("group").alias("other"))
-    pairs = split.join(others, "key").where("group <> other and (group = main or node < b)")
-    return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
