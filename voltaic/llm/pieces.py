@@ -1,12 +1,15 @@
-"""Encoding texts by their distinct pieces: every piece is encoded once per task."""
+"""Encoding texts by their distinct pieces: a Python worker encodes each piece once, as long as it remembers it."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 
-#: Pieces that a task remembers before it starts anew.
+#: Pieces that a worker remembers before it drops half of them.
 MOST_PIECES = 500_000
 #: Characters that are encoded at a time.
 SLICE = 6_000_000
@@ -38,6 +41,18 @@ def slices(texts: list[str | None]) -> Iterator[slice]:
             begin, size = k + 1, 0
 
 
+def kept_by_worker(name: str, make: Callable):
+    """What ``make`` returns, made once in a Python worker and kept for all of its tasks.
+
+    Functions and their modules are unpickled anew for every task, so it hangs on
+    a module that only the worker knows.
+    """
+    kept = vars(sys.modules.setdefault("voltaic_kept", ModuleType("voltaic_kept")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 class PieceEncoder:
     """Encodes texts whose tokens never cross a space that follows a visible character.
 
@@ -55,6 +70,12 @@ class PieceEncoder:
         self.numbers = Numbering()
         self.ids, self.sizes, self.open = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, bool)
 
+    def forget(self) -> None:
+        """Drop the later half of the pieces; frequent ones are among the first."""
+        keep = len(self.sizes) // 2
+        self.numbers = Numbering(zip(islice(self.numbers, keep), range(keep)))
+        self.ids, self.sizes, self.open = self.ids[: self.sizes[:keep].sum()].copy(), self.sizes[:keep].copy(), self.open[:keep].copy()
+
     def learn(self) -> None:
         """Encode the pieces that were numbered since the last call."""
         keys = list(self.numbers)[len(self.sizes) :]
@@ -68,7 +89,7 @@ class PieceEncoder:
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin, with the end of the last."""
         if len(self.numbers) > MOST_PIECES:
-            self.clear()
+            self.forget()
         number = self.numbers.__getitem__
         rows = []
         for text in texts:

@@ -15,6 +15,7 @@ recognised.  A lookup reads one bucket, one slot and one range of one file.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 
 from voltaic.llm.batches import map_batches
 from voltaic.llm.bpe import read_vocabulary
-from voltaic.llm.pieces import PieceEncoder, slices
+from voltaic.llm.pieces import PieceEncoder, kept_by_worker, slices
 
 BUCKET_KEYS = 50_000
 #: Rounds of the hash; each leaves about two fifths of its keys to the next one.
@@ -123,7 +124,8 @@ def write_store(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: st
         raise ValueError(f"the vocabulary does not fit into {width} bytes an id")
 
     def run(batches):
-        encode = PieceEncoder(library_encoder(source.value))
+        name = f"encoder {hashlib.sha256(source.value.encode()).hexdigest()}"
+        encode = kept_by_worker(name, lambda: PieceEncoder(library_encoder(source.value)))
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/ids", recursive=True)
         shard, file = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.bin"
