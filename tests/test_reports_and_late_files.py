@@ -10,6 +10,8 @@ from voltaic.functions.dates import strict_iso_date
 from voltaic.functions.events import only_valid, with_decoded_event
 from voltaic.plans import changes, history
 from voltaic.sources.tables import checkpoint_root, read_table
+from voltaic.schemas import READINGS
+from voltaic.sources.versions import VersionedTables
 from voltaic.streaming import jobs
 from voltaic.streaming.sources import landed_events_stream
 
@@ -35,8 +37,8 @@ def test_files_older_than_a_week_are_still_read(spark, odd, tmp_path):
 
     def ingest():
         stream = landed_events_stream(spark, landing)
-        jobs.ingest_readings(stream, f"{tmp_path}/readings", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
-        return spark.read.parquet(f"{tmp_path}/readings").count()
+        jobs.ingest_readings(stream, f"{tmp_path}/tables", f"{tmp_path}/checkpoint")
+        return VersionedTables(spark, f"{tmp_path}/tables").read("readings", READINGS).count()
 
     events.where("offset % 2 = 0").coalesce(1).write.parquet(landing)
     first, landed = ingest(), set(glob.glob(f"{landing}/*.parquet"))

@@ -7,8 +7,7 @@ import pytest
 
 from voltaic.operators import analytics, upkeep
 from voltaic.plans.history import load_csv_folder
-from voltaic.plans.upkeep import store_and_refresh
-from voltaic.schemas import DAILY_ROLLUP, HISTORY_HEADER, READING_EVENTS, READINGS, STORED_POSITIONS
+from voltaic.schemas import HISTORY_HEADER, READING_EVENTS, READINGS, STORED_POSITIONS
 from voltaic.sources.tables import fresh_location
 
 NOW = dt.datetime(2026, 5, 1, 12)
@@ -37,20 +36,6 @@ def test_copies_and_the_days_they_touch(spark):
     assert upkeep.later_copies(table.join(copies, "reading_id", "left_anti")).count() == 0
 
 
-def test_new_events_refresh_only_their_days(spark):
-    readings = spark.createDataFrame([reading(1, 1, at(1, 8), 1.0), reading(2, 1, at(2, 8), 5.0)], READINGS)
-    old = dt.datetime(2026, 1, 1)
-    stale = [(1, at(d, 0).date(), 9.0, 9.0, 0.0, 0.0, 0.0, 7, old) for d in (1, 2)]
-    daily = spark.createDataFrame(stale, DAILY_ROLLUP)
-    landed = [record(0, 1, at(1, 9), 3.0), record(0, 1, at(1, 9), 3.0), record(1, 3, at(4, 9), 2.0), record(2, 1, at(2, 9), float("nan"))]
-    events = spark.createDataFrame(landed, READING_EVENTS)
-    first = store_and_refresh(spark, events, readings, daily, events.select(*upkeep.POSITION).limit(0), NOW)
-    got = {(r.meter_id, r.day.day): (r.avg_power, r.samples, r.computed_at) for r in first[1].collect()}
-    assert got == {(1, 1): (2.0, 2, NOW), (1, 2): (9.0, 7, old), (3, 4): (2.0, 1, NOW)}
-    again = store_and_refresh(spark, events, *first, NOW)
-    assert [sorted(map(tuple, a.collect())) for a in again] == [sorted(map(tuple, f.collect())) for f in first]
-
-
 def test_storage_faults_and_their_repair(spark):
     bad = ("t", 0, 4, None, "{", NOW)
     events = spark.createDataFrame([*(record(k, 1, at(1, k), 1.0) for k in range(4)), bad, bad], READING_EVENTS)

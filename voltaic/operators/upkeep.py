@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.events import only_valid, with_decoded_event
 from voltaic.operators.analytics import daily_rollup, day_of
+from voltaic.operators.positions import POSITION
 from voltaic.operators.rollup import KEYS, distinct_keys, upsert_daily
 from voltaic.operators.selection import filter_readings
 from voltaic.schemas import READING_MEASURES
 
-#: What tells one record of the topic from another.
-POSITION = ["topic", "partition", "offset"]
-
 
 def later_copies(readings: DataFrame) -> DataFrame:
     """(``reading_id``, ``meter_id``, ``day``) of every reading that repeats one with a smaller id.
@@ -44,13 +42,13 @@ def refresh_days(daily: DataFrame, readings: DataFrame, touched: DataFrame, comp
     return upsert_daily(daily, daily_rollup(near.join(touched, KEYS, "left_semi").drop("day"), computed_at))
 
 
-def unseen_readings(events: DataFrame, done: DataFrame) -> DataFrame:
-    """The valid readings among the records whose position isn't in ``done``, with their positions.
+def decoded_records(events: DataFrame) -> DataFrame:
+    """One typed row for each topic position, with the ``reason`` why it is invalid or null.
 
-    Identical landed copies of a record give one reading.
+    Identical landed copies of a record give one row.
     """
-    new = events.join(done, POSITION, "left_anti").dropDuplicates(POSITION)
-    return only_valid(with_decoded_event(new.drop("timestamp")), POSITION)
+    decoded = with_decoded_event(events.drop("timestamp").dropDuplicates(POSITION))
+    return decoded.select(*POSITION, "_e.*")
 
 
 def storage_faults(events: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import selection
+from voltaic.operators.paging import page_index
 from voltaic.sources.layout import read_readings_by_day, write_readings_by_day
 from voltaic.sources.tables import fresh_location, read_table
 
@@ -62,6 +63,11 @@ def readings_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.page(readings, ["timestamp", "reading_id"], limit=1000, offset=2000)
 
 
+def readings_page_index(spark: SparkSession, tables_dir: str, page_rows: int = 1000) -> DataFrame:
+    """Where every page of the whole readings table begins and ends; ``paging.fetch_page`` reads one."""
+    return page_index(spark, read_table(spark, tables_dir, "readings"), page_rows)
+
+
 def meter_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.list_meters(read_table(spark, tables_dir, "meters"))
 
