@@ -146,17 +146,16 @@ def decode(value):
 def apply_registry(meters, requests, base, now):
     """Sequential registry replay: (outcomes by seq, final meters by id).
 
-    Meters created in the batch hold their names from then on; their ids are
-    new, so no request of the same batch renames or retires them.
+    New meters are numbered on from ``base``; later requests can name them.
     """
     current = {m["meter_id"]: (m["name"], m["created_at"]) for m in meters}
-    created = {}
+    created = 0
     outcomes = {}
     for r in sorted(requests, key=lambda r: r["seq"]):
         name = strip(r["name"])
         blank = not name
         mid = r["meter_id"]
-        held = {v[0]: k for k, v in {**current, **created}.items()}
+        held = {v[0]: k for k, v in current.items()}
         if r["action"] == "create":
             if blank:
                 st = "name_required"
@@ -165,7 +164,8 @@ def apply_registry(meters, requests, base, now):
             elif name in held:
                 st = "name_taken"
             else:
-                created[base + r["seq"]] = (name, now)
+                created += 1
+                current[base + created] = (name, now)
                 st = "created"
         elif r["action"] == "rename":
             if mid not in current:
@@ -188,7 +188,7 @@ def apply_registry(meters, requests, base, now):
         else:
             st = "rejected"
         outcomes[r["seq"]] = st
-    return outcomes, {**current, **created}
+    return outcomes, current
 
 
 CONSUMPTION_FIELDS = ["date", "time", "global_active_power", "global_reactive_power", "voltage",
@@ -198,9 +198,7 @@ CONSUMPTION_FIELDS = ["date", "time", "global_active_power", "global_reactive_po
 def apply_changes(consumption, changes):
     """Sequential insert / update / delete replay: final rows by id and status by seq."""
     table = {r["id"]: dict(r) for r in consumption}
-    original = set(table)
-    deleted = set()
-    base = max(table) if table else 0
+    last = max(table) if table else 0
     status = {}
     for c in sorted(changes, key=lambda c: c["seq"]):
         op = c["op"]
@@ -211,12 +209,13 @@ def apply_changes(consumption, changes):
                 continue
             row = {f: c[f] for f in CONSUMPTION_FIELDS}
             row["date"] = d
-            row["id"] = base + c["seq"]
+            last += 1
+            row["id"] = last
             table[row["id"]] = row
             status[c["seq"]] = "applied"
         elif op == "update":
             i = c["id"]
-            if i not in original or i in deleted:
+            if i not in table:
                 status[c["seq"]] = "not_found"
                 continue
             fields = c["set_fields"]
@@ -234,10 +233,9 @@ def apply_changes(consumption, changes):
             status[c["seq"]] = "applied"
         elif op == "delete":
             i = c["id"]
-            if i not in original or i in deleted:
+            if i not in table:
                 status[c["seq"]] = "not_found"
                 continue
-            deleted.add(i)
             del table[i]
             status[c["seq"]] = "applied"
     return table, status

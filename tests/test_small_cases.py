@@ -253,8 +253,8 @@ def test_registry_batches(spark):
 
 def test_consumption_patch_and_append(spark):
     cons = spark.createDataFrame(
-        [(1, dt.date(2007, 1, 1), "00:00:00", 1.0, 0.1, 240.0, 5.0, 0.0, 1.0, 17.0),
-         (2, dt.date(2007, 1, 1), "00:01:00", 2.0, 0.1, 240.0, 5.0, 0.0, 1.0, 17.0)],
+        [(1, dt.date(2007, 1, 1), "00:00:00", 1.0, 0.2, 231.5, 3.5, 2.0, 0.0, 9.0),
+         (2, dt.date(2007, 1, 1), "00:01:00", 2.0, 0.2, 231.5, 3.5, 2.0, 0.0, 9.0)],
         CONSUMPTION,
     )
     none7 = (None,) * 7
@@ -266,7 +266,7 @@ def test_consumption_patch_and_append(spark):
             (4, "update", 2, ["global_active_power"], None, None, 8.88) + (None,) * 6,
             (5, "update", 999999, ["voltage"], None, None) + none7,
             (6, "update", 2, ["id"], None, None) + none7,
-            (7, "insert", None, None, "1/1/07", "00:02:00", 1.23, 0.1, 240.0, 5.0, 0.0, 1.0, 17.0),
+            (7, "insert", None, None, "1/1/07", "00:02:00", 1.23, 0.2, 231.5, 3.5, 2.0, 0.0, 9.0),
             (8, "insert", None, None, None, "00:03:00") + none7,
             (9, "delete", 1, None, None, None) + none7,
             (10, "update", 1, ["voltage"], None, None, None, None, 230.0, None, None, None, None),
@@ -285,7 +285,7 @@ def test_consumption_patch_and_append(spark):
     assert a.table.count() == 3
     s = changes.apply_consumption_changes(cons, reqs)
     final = {r.id: r for r in s.table.collect()}
-    assert set(final) == {2, 9}
+    assert set(final) == {2, 3}
     outcome = {r.seq: r.status for r in s.report.collect()}
     assert outcome[9] == "applied" and outcome[10] == "not_found" and outcome[1] == "applied"
 
@@ -325,10 +325,10 @@ def test_filter_readings_end_day_is_whole(spark):
 
 def test_backfill_defaults_and_zero_fill(spark):
     cons = spark.createDataFrame(
-        [(1, dt.date(2007, 1, 1), "00:00:00", None, 0.1, 240.1, 5.0, 0.0, 1.0, 17.0),
-         (2, dt.date(2007, 1, 11), "23:59:00", 2.0, 0.1, 240.0, 5.0, 0.0, 1.0, 17.0),
-         (3, dt.date(2007, 1, 12), "00:00:00", 2.0, 0.1, 240.0, 5.0, 0.0, 1.0, 17.0),
-         (4, dt.date(2007, 1, 2), "bad", 2.0, 0.1, 240.0, 5.0, 0.0, 1.0, 17.0)],
+        [(1, dt.date(2007, 1, 1), "00:00:00", None, 0.3, 229.8, 6.5, 4.0, 0.0, 11.0),
+         (2, dt.date(2007, 1, 11), "23:59:00", 2.0, 0.2, 231.5, 3.5, 2.0, 0.0, 9.0),
+         (3, dt.date(2007, 1, 12), "00:00:00", 2.0, 0.2, 231.5, 3.5, 2.0, 0.0, 9.0),
+         (4, dt.date(2007, 1, 2), "bad", 2.0, 0.2, 231.5, 3.5, 2.0, 0.0, 9.0)],
         CONSUMPTION,
     )
     reqs = spark.createDataFrame(
@@ -381,18 +381,6 @@ def test_huge_values_fall_back_to_double_sums(spark):
     assert cat[1] == 8e18 and cat[2] == pytest.approx(22 * 9e11)
 
 
-def test_connected_groups_on_chains(spark):
-    from voltaic.operators.registry import connected_groups
-
-    chain = [(f"a{i:03d}", f"a{i + 1:03d}") for i in range(60)]
-    other = [("b1", "b2"), ("b3", "b2"), ("c1", "c1")]
-    edges = spark.createDataFrame(chain[::-1] + other, "a string, b string")
-    got = {r.node: r.group for r in connected_groups(spark, edges).collect()}
-    assert {got[f"a{i:03d}"] for i in range(61)} == {"a000"}
-    assert got["b1"] == got["b2"] == got["b3"] == "b1"
-    assert got["c1"] == "c1"
-
-
 def test_replay_defaults_and_zero_filled_gaps_pull_averages_down(spark):
     from pyspark.sql import functions as F
 
@@ -415,13 +403,13 @@ def test_replay_defaults_and_zero_filled_gaps_pull_averages_down(spark):
     last = backfill.backfill_readings(minutes, reqs.where("seq = 1")).table.agg(F.max("timestamp")).first()[0]
     assert last == dt.datetime(2007, 1, 11, 23, 59)
     cons = spark.createDataFrame(
-        [(1, dt.date(2007, 1, 1), "00:00:00", 1.234, 0.1, 240.1, 5.0, 0.0, 1.0, 17.0),
+        [(1, dt.date(2007, 1, 1), "00:00:00", 1.5, 0.3, 229.8, 6.5, 4.0, 0.0, 11.0),
          (2, dt.date(2007, 1, 1), "00:01:00", None, None, None, None, None, None, None)],
         CONSUMPTION,
     )
     replayed = backfill.backfill_readings(cons, reqs.where("seq = 1")).table
     with_ids = replayed.withColumn("reading_id", F.monotonically_increasing_id()).select(*READINGS.fieldNames())
-    assert analytics.daily_averages(with_ids).first().avg_power == 0.617
+    assert analytics.daily_averages(with_ids).first().avg_power == 0.75
 
 
 def test_consumption_duplicates_treat_signed_zero_and_nan_as_equal(spark):

@@ -3,9 +3,9 @@
 Parquet tables cannot be updated in place, so every operator here returns the
 next version of the table together with a report (an outcome per request, or
 the keys that were not found); the caller writes the next version to a new
-location.  Requests carry a ``seq`` that fixes their order.  New ids are
-``max(existing id) + seq``: unique, above every existing id and increasing
-with ``seq``, computed without numbering rows in one task.
+location.  Requests carry a ``seq`` that fixes their order.  Where only inserts
+are applied, new ids are ``max(existing id) + seq``: unique, above every existing
+id and increasing with ``seq``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from voltaic.functions.text import strip_ws
 from voltaic.schemas import CONSUMPTION_COLUMNS, CONSUMPTION_FIELDS, MEASURES, METER_COLUMNS
 
 MAX_NAME = 100
+#: Requests whose order is counted in one piece.
+BLOCK = 1 << 20
 
 
 @dataclass
@@ -36,6 +38,16 @@ def _next_id_base(table: DataFrame, key: str) -> Column:
     return F.coalesce(table.select(F.max(key)).scalar(), F.lit(0)).cast("long")
 
 
+def ranks(rows: DataFrame, order: str, block: int = BLOCK) -> DataFrame:
+    """``rows`` with their ``rank`` from 1 on in the order of a unique whole number."""
+    blocks = rows.withColumn("_block", F.floor(F.col(order) / block))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.select("_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(order))
+    return blocks.withColumn("_place", place).join(counts, "_block").select(*rows.columns, (F.col("_before") + F.col("_place")).alias("rank"))
+
+
 def delete_by_key(table: DataFrame, key: str, keys: DataFrame) -> Change:
     """Delete rows by key; a key given twice deletes once; unknown keys are reported."""
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
@@ -313,22 +325,30 @@ def patch_consumption(consumption: DataFrame, updates: DataFrame) -> Change:
 def apply_consumption_changes(consumption: DataFrame, changes: DataFrame) -> Change:
     """Inserts, field updates and deletes applied one at a time in ``seq`` order.
 
-    Per existing id, the first delete wins and every later update or delete of
-    it is ``not_found``; updates before the delete apply field by field.
-    Inserted rows get ids above every existing id, so no other request in the
-    batch can name them.  The report gives ``applied``, ``not_found`` or
-    ``rejected`` with a reason for every request.
+    Added rows are numbered on from the highest id before the batch, in the order
+    of their requests.  Whether an insert is accepted depends on nothing else, so
+    they are added first, with the ``seq`` from which on others can name them.
+    Per row, the first delete wins and every later update or delete of it is
+    ``not_found``; updates before the delete apply field by field.  The report
+    gives ``applied``, ``not_found`` or ``rejected`` with a reason for every
+    request.
     """
-    base = _next_id_base(consumption, "id")
-    ids = consumption.select("id").withColumn("_exists", F.lit(True))
+    ins = _insert_rows(changes.where(F.col("op") == "insert"), F.lit(0))
+    places = ranks(ins.where(F.col("status") == "created").select("seq"), "seq")
+    ins = ins.drop("new_id").join(places, "seq", "left").withColumn("new_id", _next_id_base(consumption, "id") + F.col("rank"))
+    created = ins.where(F.col("status") == "created").select(F.col("new_id").alias("id"), *CONSUMPTION_FIELDS, "seq")
+    rows = consumption.select(*CONSUMPTION_COLUMNS, F.lit(None).cast("long").alias("_since")).union(created)
+    ids = rows.select("id", "_since", F.lit(True).alias("_exists"))
     deletes = changes.where(F.col("op") == "delete").select("seq", "id")
-    first_delete = deletes.join(ids, "id", "left_semi").groupBy("id").agg(F.min("seq").alias("_deleted_at"))
+    named = deletes.join(ids, "id").where("_since is null or _since < seq")
+    first_delete = named.groupBy("id").agg(F.min("seq").alias("_deleted_at"))
 
     upd = _update_checks(changes.where(F.col("op") == "update"))
     upd = upd.join(ids, "id", "left").join(first_delete, "id", "left")
     upd_status = (
         F.when(
             F.col("_exists").isNull()
+            | F.coalesce(F.col("_since") > F.col("seq"), F.lit(False))
             | (F.col("_deleted_at").isNotNull() & (F.col("_deleted_at") < F.col("seq"))),
             F.lit("not_found"),
         )
@@ -345,7 +365,6 @@ def apply_consumption_changes(consumption: DataFrame, changes: DataFrame) -> Cha
         F.when(F.col("_deleted_at") == F.col("seq"), F.lit("applied")).otherwise(F.lit("not_found")).alias("status"),
         F.lit(None).cast("string").alias("reason"),
     )
-    ins = _insert_rows(changes.where(F.col("op") == "insert"), base)
     other = changes.where(~F.col("op").isin("insert", "update", "delete") | F.col("op").isNull()).select(
         "seq", "id", F.lit("rejected").alias("status"), F.lit("unknown_op").alias("reason")
     )
@@ -362,7 +381,5 @@ def apply_consumption_changes(consumption: DataFrame, changes: DataFrame) -> Cha
         )
         .unionByName(other)
     )
-    survivors = consumption.select(*CONSUMPTION_COLUMNS).join(first_delete, "id", "left_anti")
-    patched = _patch(survivors, upd.where(F.col("status") == "applied"))
-    created = ins.where(F.col("status") == "created").select(F.col("new_id").alias("id"), *CONSUMPTION_FIELDS)
-    return Change(patched.unionByName(created), report)
+    survivors = rows.drop("_since").join(first_delete, "id", "left_anti")
+    return Change(_patch(survivors, upd.where(F.col("status") == "applied")), report)

@@ -1,72 +1,79 @@
 """A batch of registry requests (create, rename, retire) applied in ``seq`` order.
 
-Whether a request succeeds depends on earlier requests only through the
-meters and names they share: a rename frees one name and takes another, a
-retirement frees a name, a create takes one.  The job links every request to
-the meter and names it touches, finds the connected groups with iterative
-label propagation (joins and aggregations over the request-sized graph), and
-replays each group on its own with ``applyInPandas``.  Meters and names no
-request touches never leave Spark's columnar path.
+Whether a request succeeds depends on earlier ones: a rename frees one name and
+takes another, a retirement frees a name, and the ids of new meters count the
+creates that succeeded before.  Instead of replaying the batch in one place, all
+requests are first taken to succeed.  Then each is judged by what the others of
+its meter and its name did before it, and this is repeated with the new verdicts
+until none changes.  The first wrong verdict is righted in every round, so the end
+is what applying the requests one at a time gives; as most requests succeed, a few
+rounds are enough, however long the chains of renames are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.dates import wall_clock
 from voltaic.functions.text import strip_ws
-from voltaic.operators.changes import Change
-from voltaic.operators.registry_steps import STEP_SCHEMA, replay_group
+from voltaic.operators.changes import MAX_NAME, Change, ranks
+from voltaic.operators.quality import running_max_before
 from voltaic.schemas import METER_COLUMNS
+from voltaic.sources.tables import cut_lineage
 
-MAX_ROUNDS = 10_000
+SUCCEEDED = ["created", "renamed", "retired"]
+#: The time of everything that was there before the batch.
+BEFORE = -(2**60)
 
 
-def _node_meter(c):
-    return F.concat(F.lit("m:"), c.cast("string"))
+def steps_of(state: DataFrame, holders: DataFrame) -> DataFrame:
+    """What successful requests do to meters: (``meter``, ``seq``, ``held``, ``until``).
 
-
-def _node_name(c):
-    return F.concat(F.lit("n:"), c)
-
-
-def connected_groups(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """(node, group) for an undirected edge list (a, b): the smallest node id reachable.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label; rounds stop when nothing changes, after a number of rounds that
-    grows with the logarithm of the widest group's span.  Each round's labels are
-    checkpointed so the plan does not grow with the rounds.
+    ``held`` is the name that the meter has from ``seq`` on, null once it is
+    retired; ``until`` is its next step.  ``holders`` are meters from before the batch.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("group", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        proposed = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("group").alias("_nb"))
-        )
-        stepped = labels.join(proposed, "node", "left").select(
-            "node", F.least("group", F.coalesce("_nb", "group")).alias("group"), F.col("group").alias("_old")
-        )
-        # Pointer jumping: take the label of one's label too, which halves
-        # long chains each round instead of moving one hop.
-        jumps = stepped.select(F.col("node").alias("_via"), F.col("group").alias("_jump"))
-        nxt = (
-            stepped.join(jumps, stepped["group"] == jumps["_via"], "left")
-            .select("node", F.least("group", F.coalesce("_jump", "group")).alias("group"), "_old")
-            .checkpoint()
-        )
-        changed = nxt.where(F.col("group") != F.col("_old")).limit(1).count()
-        labels = nxt.select("node", "group")
-        if changed == 0:
-            return labels
-    raise RuntimeError("registry request groups did not settle")
+    done = state.where(F.col("status").isin(SUCCEEDED))
+    held = F.when(F.col("action") != "retire", F.col("name"))
+    steps = holders.select(F.col("meter_id").alias("meter"), F.lit(BEFORE).alias("seq"), F.col("name").alias("held"))
+    steps = steps.union(done.select("meter", "seq", held))
+    return steps.withColumn("until", F.lead("seq").over(Window.partitionBy("meter").orderBy("seq")))
+
+
+def judge(state: DataFrame, holders: DataFrame, base: int) -> DataFrame:
+    """New verdicts on all requests, taking the present ones as right."""
+    created = ranks(state.where("status = 'created'").select("seq"), "seq")
+    numbered = state.drop("meter").join(created, "seq", "left")
+    state = numbered.withColumn("meter", F.when(F.col("action") == "create", base + F.col("rank")).otherwise(F.col("meter_id"))).drop("rank")
+    steps = steps_of(state, holders)
+
+    # A request comes just before its own step, so it never meets itself.
+    asks, steps_in = (2 * F.col("seq")).alias("at"), (2 * F.col("seq") + 1).alias("at")
+    of_meter = steps.select("meter", steps_in, F.struct("seq", F.col("held").isNotNull().alias("live")).alias("step"))
+    asked = state.where("action <> 'create' and meter is not null").select("meter", "seq", asks, F.lit(True).alias("asked"))
+    meters = running_max_before(of_meter.unionByName(asked, allowMissingColumns=True), ["meter"], "at", "step").where("asked")
+    meters = meters.select("seq", F.col("_before.live").alias("live"))
+
+    of_name = steps.where("held is not null").select(F.col("held").alias("name"), steps_in, F.struct("seq", "until", "meter").alias("step"))
+    asked = state.where("action <> 'retire' and name is not null").select("name", "seq", asks, F.lit(True).alias("asked"))
+    names = running_max_before(of_name.unionByName(asked, allowMissingColumns=True), ["name"], "at", "step").where("asked")
+    names = names.select("seq", F.col("_before").alias("holder"))
+
+    action = F.col("action")
+    in_use = F.col("holder").isNotNull() & F.coalesce(F.col("holder.until") >= F.col("seq"), F.lit(True))
+    status = (
+        F.when(~F.coalesce(action.isin("create", "rename", "retire"), F.lit(False)), "rejected")
+        .when((action != "create") & ~F.coalesce("live", F.lit(False)), "not_found")
+        .when(action == "retire", "retired")
+        .when(F.coalesce(F.length("name"), F.lit(0)) == 0, "name_required")
+        .when(F.length("name") > MAX_NAME, "too_long")
+        .when(in_use & ((action == "create") | (F.col("holder.meter") != F.col("meter"))), "name_taken")
+        .otherwise(F.when(action == "create", "created").otherwise("renamed"))
+    )
+    judged = state.join(meters, "seq", "left").join(names, "seq", "left")
+    return judged.select("seq", "action", "meter_id", "name", "meter", status.alias("status"), F.col("status").alias("was"))
 
 
 def apply_meter_requests(
@@ -80,69 +87,28 @@ def apply_meter_requests(
 
     Returns the next meters table with an outcome per request (created,
     renamed, retired, not_found, name_required, name_taken or too_long) and
-    the next readings table without the retired meters' readings.  New meter
-    ids are ``max(meter_id) + seq``; ``created_at`` is ``now``.
+    the next readings table without the retired meters' readings.  New meters
+    are numbered on from the highest id before the batch, in the order of their
+    requests, and later requests can name them; ``created_at`` is ``now``.
     """
-    base = F.coalesce(meters.select(F.max("meter_id")).scalar(), F.lit(0)).cast("long")
-    req = requests.select("seq", "action", "meter_id", strip_ws(F.col("name")).alias("name"))
-    touching = req.where(F.col("action").isin("rename", "retire") & F.col("meter_id").isNotNull())
-    touched_meters = meters.join(touching.select("meter_id").distinct(), "meter_id", "left_semi")
-    wanted_names = (
-        req.where(F.col("action").isin("rename", "create") & (F.length("name") > 0)).select("name").distinct()
-    )
-    holders = meters.join(wanted_names, "name", "left_semi")
-
-    meter_node = _node_meter(F.col("meter_id"))
-    name_node = _node_name(F.col("name"))
-    edges = (
-        touched_meters.select(meter_node.alias("a"), name_node.alias("b"))
-        .unionByName(
-            touching.where(F.col("action") == "rename").select(
-                meter_node.alias("a"),
-                F.when(F.length("name") > 0, name_node).otherwise(meter_node).alias("b"),
-            )
-        )
-        .unionByName(holders.select(meter_node.alias("a"), name_node.alias("b")))
-        .unionByName(touching.select(meter_node.alias("a"), meter_node.alias("b")))
-        .unionByName(wanted_names.select(_node_name(F.col("name")).alias("a"), _node_name(F.col("name")).alias("b")))
-    )
-    groups = connected_groups(spark, edges)
-
-    own_node = (
-        F.when(F.col("action").isin("rename", "retire") & F.col("meter_id").isNotNull(), _node_meter(F.col("meter_id")))
-        .when((F.col("action") == "create") & (F.length("name") > 0), _node_name(F.col("name")))
-    )
-    req_g = (
-        req.withColumn("node", own_node)
-        .join(groups, "node", "left")
-        .withColumn("group", F.coalesce(F.col("group"), F.concat(F.lit("r:"), F.col("seq").cast("string"))))
-        .withColumn("base", base)
-        .select("group", "seq", "action", "meter_id", "name", "base")
-    )
-    member_meters = (
-        meters.select("meter_id", "name")
-        .withColumn("node", _node_meter(F.col("meter_id")))
-        .join(groups, "node")
-        .select("group", "meter_id", "name")
-    )
-    steps = (
-        req_g.groupBy("group")
-        .cogroup(member_meters.groupBy("group"))
-        .applyInPandas(replay_group, STEP_SCHEMA)
-        .checkpoint()
-    )
-    outcomes = steps.where(F.col("kind") == "outcome").select("seq", "meter_id", "status", "name")
-    states = steps.where(F.col("kind") == "meter")
-    retired = states.where(F.col("retired")).select("meter_id")
-    renamed = states.where(~F.col("retired") & F.col("status").isNull()).select("meter_id", F.col("name").alias("_name"))
-    created = states.where(F.col("status") == "created").select(
-        "meter_id", "name", wall_clock(now).alias("created_at")
-    )
-    kept = (
-        meters.join(retired, "meter_id", "left_anti")
-        .join(renamed, "meter_id", "left")
-        .select("meter_id", F.coalesce("_name", "name").alias("name"), "created_at")
-    )
-    next_meters = kept.unionByName(created).select(*METER_COLUMNS)
-    next_readings = readings.join(retired, "meter_id", "left_anti").select(*readings.columns)
-    return Change(next_meters, outcomes), next_readings
+    base = meters.agg(F.max("meter_id")).first()[0] or 0
+    asked = requests.select("seq", "action", "meter_id", strip_ws(F.col("name")).alias("name"))
+    hoped = F.element_at(F.create_map(*(F.lit(x) for x in ("create", "created", "rename", "renamed", "retire", "retired"))), F.col("action"))
+    state = cut_lineage(spark, asked.select("*", F.lit(None).cast("long").alias("meter"), hoped.alias("status")), "registry-requests")
+    touched = meters.join(asked.select("meter_id").distinct(), "meter_id", "left_semi").select("meter_id", "name")
+    wanted = meters.join(asked.select("name").distinct(), "name", "left_semi").select("meter_id", "name")
+    holders = cut_lineage(spark, touched.union(wanted).distinct(), "registry-holders")
+    while True:
+        state = cut_lineage(spark, judge(state, holders, base), "registry-requests")
+        if state.where("not status <=> was").isEmpty():
+            break
+        state = state.drop("was")
+
+    last = steps_of(state, holders).where("until is null and seq > " + str(BEFORE))
+    last = cut_lineage(spark, last.select(F.col("meter").alias("meter_id"), "held"), "registry-changes")
+    retired = last.where("held is null").select("meter_id")
+    created = state.where("status = 'created'").select(F.col("meter").alias("meter_id"), "name", wall_clock(now).alias("created_at"))
+    changed = meters.select(*METER_COLUMNS).unionByName(created).join(last, "meter_id", "left")
+    kept = changed.join(retired, "meter_id", "left_anti").select("meter_id", F.coalesce("held", "name").alias("name"), "created_at")
+    outcomes = state.select("seq", F.when(F.col("status") == "created", F.col("meter")).otherwise(F.col("meter_id")).alias("meter_id"), "status", "name")
+    return Change(kept, outcomes), readings.join(retired, "meter_id", "left_anti").select(*readings.columns)

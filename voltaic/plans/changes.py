@@ -265,16 +265,24 @@ FROM consumption c LEFT JOIN p USING (id)
 """
 
 APPLY_CONSUMPTION_CHANGES_SQL = f"""
-WITH del AS (
-  SELECT id, min(seq) AS dseq FROM consumption_changes
-  WHERE op = 'delete' AND id IN (SELECT id FROM consumption) GROUP BY id
+WITH ins AS (
+  SELECT seq, {_any_date_sql("date")} AS date, time, {", ".join(_FIELDS[2:])}
+  FROM consumption_changes WHERE op = 'insert'
+), base AS (
+  SELECT id, {", ".join(_FIELDS)}, -1 AS since FROM consumption
+  UNION ALL
+  SELECT coalesce((SELECT max(id) FROM consumption), 0) + row_number() OVER (ORDER BY seq), {", ".join(_FIELDS)}, seq
+  FROM ins WHERE date IS NOT NULL AND time IS NOT NULL
+), del AS (
+  SELECT id, min(seq) AS dseq FROM consumption_changes JOIN base USING (id)
+  WHERE op = 'delete' AND since < seq GROUP BY id
 ), u AS (
   SELECT seq, id, set_fields, {_any_date_sql("date")} AS date, time,
          {", ".join(_FIELDS[2:])}
   FROM consumption_changes WHERE op = 'update'
 ), v AS (
-  SELECT u.* FROM u LEFT JOIN del USING (id)
-  WHERE u.id IN (SELECT id FROM consumption) AND (del.dseq IS NULL OR u.seq < del.dseq)
+  SELECT u.* FROM u JOIN (SELECT id, since FROM base) USING (id) LEFT JOIN del USING (id)
+  WHERE since < u.seq AND (del.dseq IS NULL OR u.seq < del.dseq)
     AND set_fields IS NOT NULL AND len(set_fields) > 0
     AND len(list_filter(set_fields, lambda x: x IS NULL OR x NOT IN ({_ALLOWED}))) = 0
     AND NOT (list_contains(set_fields, 'date') AND date IS NULL)
@@ -284,14 +292,8 @@ WITH del AS (
     {", ".join(f"max(seq) FILTER (WHERE list_contains(set_fields, '{f}')) AS {f}_seq, "
                f"arg_max_null({f}, seq) FILTER (WHERE list_contains(set_fields, '{f}')) AS {f}_new" for f in _FIELDS)}
   FROM v GROUP BY id
-), ins AS (
-  SELECT seq, {_any_date_sql("date")} AS d, time, {", ".join(_FIELDS[2:])}
-  FROM consumption_changes WHERE op = 'insert'
 )
 SELECT c.id, {", ".join(f"CASE WHEN p.{f}_seq IS NOT NULL THEN p.{f}_new ELSE c.{f} END AS {f}" for f in _FIELDS)}
-FROM consumption c LEFT JOIN p USING (id)
+FROM base c LEFT JOIN p USING (id)
 WHERE c.id NOT IN (SELECT id FROM del)
-UNION ALL
-SELECT coalesce((SELECT max(id) FROM consumption), 0) + seq AS id, d AS date, time, {", ".join(_FIELDS[2:])}
-FROM ins WHERE d IS NOT NULL AND time IS NOT NULL
 """
