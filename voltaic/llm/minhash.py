@@ -178,7 +178,8 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Data
                 "registers": [registers_of(x).tobytes() for x in found],
             }
 
-    texts = docs.select("text").withColumn("text_hash", F.xxhash64("text")).join(wanted, "text_hash", "left_semi")
+    texts = docs.select("text").withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.join(wanted.hint("merge"), "text_hash", "left_semi")
     return map_batches(texts.dropDuplicates(["text_hash"]).select("text"), {"node": "long", "shingles": "binary", "registers": "binary"}, run)
 
 
