@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ from voltaic.llm.bpe import read_vocabulary
 from voltaic.llm.pieces import PieceEncoder, kept_by_worker, slices
 
 BUCKET_KEYS = 50_000
+#: Pieces that are encoded as one text.
+JOINED = 10
 #: Rounds of the hash; each leaves about two fifths of its keys to the next one.
 MOST_ROUNDS = 100
 PLACE = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("at", "<i8"), ("n", "<i8")])
@@ -90,19 +93,38 @@ def find_slots(rounds: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
 
 
 def library_encoder(source: str):
-    """Encodes a list of texts with the tokenizers library, as ``PieceEncoder`` asks for it."""
+    """Encodes a list of texts with the tokenizers library, as ``PieceEncoder`` asks for it.
+
+    The library spends much of its time on each call, so pieces without white
+    space inside are joined by line breaks, which are tokens of their own.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        parts = (texts[k : k + 1_000] for k in range(0, len(texts), 1_000))
+        return [encoding.ids for part in parts for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    first, whole, second, line_break = ids_of([" a.", " a.\n b", " b", "\n"])
+    can_join = len(line_break) == 1 and whole == first + line_break + second
+
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [], []
-        for k in range(0, len(texts), 10_000):
-            for encoding in tokenizer.encode_batch_fast(texts[k : k + 10_000], add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
-        return np.array(ids, np.int32), np.array(sizes, np.int64)
+        plain = np.array([can_join and text[:1] == " " and text[1:].split() == [text[1:]] for text in texts], bool)
+        joined = [text for text, is_plain in zip(texts, plain) if is_plain]
+        joined = ids_of(["\n".join(joined[k : k + JOINED]) + "\n" for k in range(0, len(joined), JOINED)])
+        joined = np.fromiter(chain.from_iterable(joined), np.int32)
+        ends = joined == (line_break[0] if can_join else -1)
+        others = ids_of([text for text, is_plain in zip(texts, plain) if not is_plain])
+        sizes = np.empty(len(texts), np.int64)
+        sizes[plain] = np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        sizes[~plain] = [len(ids) for ids in others]
+        ids = np.empty(sizes.sum(), np.int32)
+        of_plain = np.repeat(plain, sizes)
+        ids[of_plain] = joined[~ends]
+        ids[~of_plain] = np.fromiter(chain.from_iterable(others), np.int32)
+        return ids, sizes
 
     return encode
 
