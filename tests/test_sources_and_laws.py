@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -73,6 +74,30 @@ def test_pages_cover_the_table_once(spark, folder):
     assert sorted(seen) == seen and len(seen) == n == len(set(seen))
 
 
+@pytest.mark.parametrize("sorted_rows", [10, 400, 10_000])
+def test_late_pages_are_found_by_counts(spark, sorted_rows):
+    rng = random.Random(4)
+    # Made up for the test: nulls, a value that half of the rows share, and others spread unevenly.
+    keys = [None] * 60 + [50] * 1500 + [int(rng.paretovariate(0.4)) for _ in range(1500)]
+    rows = [(key, k) for k, key in enumerate(keys)]
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r))
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "key long, id long").repartition(4).cache()
+    for offset in (0, 30, 55, 700, 2000, 2990, 3055, 3060, 9000):
+        got = selection.page(table, ["key", "id"], 20, offset, sorted_rows).collect()
+        assert [tuple(r) for r in got] == ordered[offset : offset + 20], offset
+    inside, before = selection.enclose(table, "id", 2501, 2520, 50)
+    assert inside.count() <= 50 and before <= 2500
+
+
+def test_late_pages_by_time(spark):
+    start = dt.datetime(2007, 3, 11, 1)
+    rows = [(k, start + dt.timedelta(minutes=k // 3, microseconds=k % 3 // 2)) for k in range(3000)]
+    table = spark.createDataFrame(rows, "id long, timestamp timestamp_ntz").repartition(4)
+    got = selection.page(table, ["timestamp", "id"], 7, 2000, 20).collect()
+    assert [tuple(r) for r in got] == rows[2000:2007]
+
+
 def test_validate_submitted_rows(spark):
     rows = [
         ("1", "2007-01-01T00:00:00", "1.5", "240", "0", "1", "17"),

@@ -6,7 +6,8 @@ JOB is the name of a job in :mod:`voltaic.plans` (for example ``peak_hour``
 or ``refresh_daily_rollup``).  The result is written as Parquet to ``--out``
 or, without it, its first ``--show`` rows are printed.  Analyses take
 ``--meters``, ``--start`` and ``--end``; jobs that refresh the rollup or
-register meters take ``--computed-at``, incremental ones ``--state``.  Jobs that write table
+register meters take ``--computed-at``, incremental ones ``--state``, and
+``publish_reading_events`` takes ``--servers`` and ``--topic``.  Jobs that write table
 versions or run streams need ``spark.checkpoint.dir`` set on the session
 (``--conf spark.checkpoint.dir=...`` with spark-submit).
 """
@@ -54,8 +55,11 @@ def main(argv: list[str] | None = None) -> int:
         "--computed-at", type=dt.datetime.fromisoformat, help="time to stamp on new rows; by default the current UTC time"
     )
     parser.add_argument("--state", help="folder in which runs of an incremental job keep what they have finished")
+    parser.add_argument("--servers", help="Kafka brokers that events are sent to, as in host:9092")
+    parser.add_argument("--topic", help="topic that events are sent to")
     args = parser.parse_args(argv)
-    given = {name: getattr(args, name) for name in ("meters", "start", "end", "computed_at", "state") if getattr(args, name) is not None}
+    options = ("meters", "start", "end", "computed_at", "state", "servers", "topic")
+    given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
     if unknown := given.keys() - inspect.signature(jobs[args.job]).parameters.keys():
         parser.error(f"{args.job} doesn't take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"voltaic-{args.job}").getOrCreate()

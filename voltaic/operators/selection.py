@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from voltaic.functions.dates import parse_date_param, wall_clock
 
 MAX_PAGE = 100_000
+#: A page is sorted out of about this many rows, however long the table.
+SORTED_ROWS = 1_000_000
+#: Ranks of the values that enclose a page are right to one part in so many.
+RANK_ACCURACY = 10_000
 
 
 def _meter_filter(df: DataFrame, meter_ids) -> DataFrame:
@@ -103,17 +108,55 @@ def missing_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return wanted.join(table.select(key), key, "left_anti")
 
 
-def page(df: DataFrame, order_by: list[str], limit: int = 1000, offset: int = 0) -> DataFrame:
+def enclose(df: DataFrame, name: str, first: int, last: int, sorted_rows: int) -> tuple[DataFrame, int]:
+    """The rows of ``df`` in a range of column ``name`` that holds places ``first`` to ``last`` of its order.
+
+    Also returns how many rows come before the range.  The range is narrowed
+    until it has at most ``sorted_rows`` rows or hardly gets shorter, as when many
+    rows share one value.  Each step reads only this column: to count its rows,
+    to find values around the two places, and to count what lies below them.
+    """
+    column, before = F.col(name), 0
+    while True:
+        rows, filled = df.agg(F.count(F.lit(1)), F.count(column)).first()
+        if rows <= sorted_rows or not filled:
+            return df, before
+        # Nulls come first in the order.
+        places, slack = (first - before - rows + filled, last - before - rows + filled), 2 / RANK_ACCURACY
+        ranks = F.array(F.lit(min(1.0, max(0.0, places[0] / filled - slack))), F.lit(min(1.0, max(0.0, places[1] / filled + slack))))
+        values = df.agg(F.percentile_approx(column, ranks, RANK_ACCURACY)).first()[0]
+        low, high = (wall_clock(value) if isinstance(value, dt.datetime) else F.lit(value) for value in values)
+        up_to = (column <= high) | column.isNull()
+        skipped, reached = df.agg(F.count_if((column < low) | column.isNull()), F.count_if(up_to)).first()
+        if before + skipped < first:
+            df = df.where(column >= low)
+        else:
+            skipped = 0
+        if before + reached >= last:
+            df = df.where(up_to)
+        else:
+            reached = rows
+        before += skipped
+        if 2 * (reached - skipped) > rows:
+            return df, before
+
+
+def page(df: DataFrame, order_by: list[str], limit: int = 1000, offset: int = 0, sorted_rows: int = SORTED_ROWS) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` in ``order_by`` order.
 
-    ``limit`` must be 1..100000 and ``offset`` at least 0.  Spark plans this as
-    a top-k (``TakeOrderedAndProject``), so no full sort is materialised.
+    ``limit`` must be 1..100000 and ``offset`` at least 0.  A late page costs
+    about as much as the first: counts of the rows below some values of the first
+    column (a whole number, date or timestamp) tell in which range the page lies,
+    and only that range is sorted.
     """
     if not 1 <= int(limit) <= MAX_PAGE:
         raise ValueError(f"limit must be between 1 and {MAX_PAGE}")
     if int(offset) < 0:
         raise ValueError("offset must be at least 0")
-    return df.orderBy(*order_by).offset(int(offset)).limit(int(limit))
+    before = 0
+    if isinstance(df.schema[order_by[0]].dataType, (IntegralType, DateType, TimestampNTZType)):
+        df, before = enclose(df, order_by[0], int(offset) + 1, int(offset) + int(limit), sorted_rows)
+    return df.orderBy(*order_by).offset(int(offset) - before).limit(int(limit))
 
 
 def list_meters(meters: DataFrame) -> DataFrame:
