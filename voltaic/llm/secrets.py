@@ -71,8 +71,12 @@ def upper_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def fit_of_random(places: np.ndarray, size: int) -> float:
-    """How well a string fits a random source over an alphabet of ``size``: three times its least chance in the tests."""
+def chances_of_random(places: np.ndarray, size: int) -> tuple[float, float, float]:
+    """The chances that a random source over an alphabet of ``size`` makes strings that look no better than this one.
+
+    They are those of its uneven use of the alphabet, of its number of runs in the
+    upper and lower half, and of the correlation of neighbours.
+    """
     n = len(places)
     squares = float((np.bincount(places, minlength=size) ** 2).sum())
     even = upper_tail((size * squares / n - n - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n))
@@ -86,7 +90,12 @@ def fit_of_random(places: np.ndarray, size: int) -> float:
     centred = places - places.mean()
     power = float((centred**2).sum())
     serial = float((centred[1:] * centred[:-1]).sum()) / power if power else 1.0
-    return min(1.0, 3 * min(even, run_chance, 2 * upper_tail(abs(serial) * math.sqrt(n))))
+    return even, run_chance, 2 * upper_tail(abs(serial) * math.sqrt(n))
+
+
+def fit_of_random(places: np.ndarray, size: int) -> float:
+    """How well a string fits a random source: three times its least chance in the tests."""
+    return min(1.0, 3 * min(chances_of_random(places, size)))
 
 
 def text_model(pairs: np.ndarray) -> np.ndarray:
@@ -152,9 +161,13 @@ def length_class(n: int) -> int:
 
 
 def other_strings(text: str, spans: list[tuple[int, int, int]]):
-    """The strings to be tested: (begin, end) of those that no known form overlaps."""
+    """The strings to be tested: (begin, end) of those that no known form overlaps; ``spans`` are in order."""
+    passed = reach = 0
     for m in STRING.finditer(text):
-        if not any(begin < m.end() and m.start() < end for begin, _, end in spans):
+        while passed < len(spans) and spans[passed][0] < m.end():
+            reach = max(reach, spans[passed][2])
+            passed += 1
+        if reach <= m.start():
             yield m.start(), m.end()
 
 
