@@ -29,7 +29,8 @@ find_words = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 def learn_languages(docs: DataFrame, most_docs: int = 20_000, most_terms: int = 50_000) -> pa.Table:
     """Learn term frequencies from ``docs`` (``text``, ``lang``).
 
-    The model is fitted on a random sample of about ``most_docs`` rows and keeps,
+    The model is fitted on a random sample of about ``most_docs`` rows at most, in
+    which each language has the same share, or all its rows if they are fewer.  It keeps,
     for each language, the most frequent words and n-grams of each length: all that
     occur so often that no more than ``most_terms`` do.  Returns a table of ``lang``,
     ``size`` (0 for words, else the n-gram's length), ``term``, ``n`` and the
@@ -37,7 +38,8 @@ def learn_languages(docs: DataFrame, most_docs: int = 20_000, most_terms: int =
     and language.
     """
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    sample = labelled.sample(min(1.0, most_docs / max(1, labelled.count())), seed=0)
+    rows = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sample = labelled.sampleBy("lang", {lang: min(1.0, most_docs / len(rows) / n) for lang, n in rows.items()}, seed=0)
 
     def run(batches):
         words: Counter = Counter()
