@@ -82,13 +82,13 @@ class Identifier:
         self.scores = []
         for size, part in model.groupby("size"):
             rows = part["term"].factorize()
-            # A term that a language lacks counts as half an occurrence.
-            n = np.full((len(rows[1]), len(self.languages)), 0.5)
+            n = np.zeros((len(rows[1]), len(self.languages)))
             columns = part["lang"].map(column).to_numpy()
             n[rows[0], columns] = part["n"]
             totals = np.ones(len(self.languages))
             totals[columns] = part["total"]
-            self.rows[size] = dict(zip(rows[1], np.log(n / totals)))
+            # A term that a language lacks counts as half an occurrence in the largest one, lest few texts make a language likely.
+            self.rows[size] = dict(zip(rows[1], np.log(np.maximum(n / totals, 0.5 / totals.max()))))
         self.clear()
 
     def clear(self) -> None:
