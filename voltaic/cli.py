@@ -21,9 +21,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from voltaic.plans import analysis, changes, events, history, models, quality, rollup, selection, streams, upkeep
+from voltaic.plans import analysis, changes, events, history, households, models, quality, rollup, selection, streams, upkeep
 
-_MODULES = [analysis, rollup, changes, events, history, quality, selection, streams, models, upkeep]
+_MODULES = [analysis, rollup, changes, events, history, quality, selection, streams, models, upkeep, households]
 
 
 def available_jobs() -> dict:

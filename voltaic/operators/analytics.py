@@ -26,7 +26,7 @@ SUBMETER_SUMS = ("s1", "s2", "s3")
 MEASURED = {POWER: "p", **dict(zip(SUBMETERS.values(), SUBMETER_SUMS))}
 
 
-def _exact_stats(col: str, prefix: str) -> list[Column]:
+def exact_stats(col: str, prefix: str) -> list[Column]:
     c = F.col(col)
     return [
         exact_sum(c).alias(f"{prefix}_fx"),
@@ -56,7 +56,7 @@ def _mean_4dp(prefix: str, n: str = "n") -> Column:
     return F.when(_inexact(prefix), rounded).otherwise(exact)
 
 
-def _sum(prefix: str) -> Column:
+def sum_of(prefix: str) -> Column:
     exact = F.col(f"{prefix}_fx").cast("double") / F.lit(1e6)
     return F.when(_inexact(prefix), F.col(f"{prefix}_raw")).otherwise(exact)
 
@@ -80,14 +80,14 @@ def daily_partials(readings: DataFrame) -> DataFrame:
     return readings.groupBy("meter_id", day_of().alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.max(POWER).alias("peak_power"),
-        *(stat for column, prefix in MEASURED.items() for stat in _exact_stats(column, prefix)),
+        *(stat for column, prefix in MEASURED.items() for stat in exact_stats(column, prefix)),
     )
 
 
 def daily_averages(readings: DataFrame) -> DataFrame:
     """Mean power per meter and calendar day, four decimals, halves up."""
     g = readings.groupBy("meter_id", day_of().alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), *_exact_stats(POWER, "p")
+        F.count(F.lit(1)).alias("n"), *exact_stats(POWER, "p")
     )
     return g.select("meter_id", "day", _mean_4dp("p").alias("avg_power"))
 
@@ -108,7 +108,7 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
     return readings.groupBy("meter_id", F.hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("timestamp").alias("first_seen"),
-        *_exact_stats(POWER, "p"),
+        *exact_stats(POWER, "p"),
     )
 
 
@@ -166,9 +166,9 @@ def rollup_from_partials(partials: DataFrame, computed_at: dt.datetime) -> DataF
         "day",
         _mean("p").alias("avg_power"),
         "peak_power",
-        _sum("s1").alias("kitchen_wh"),
-        _sum("s2").alias("laundry_wh"),
-        _sum("s3").alias("water_heater_ac_wh"),
+        sum_of("s1").alias("kitchen_wh"),
+        sum_of("s2").alias("laundry_wh"),
+        sum_of("s3").alias("water_heater_ac_wh"),
         F.col("n").alias("samples"),
         wall_clock(computed_at).alias("computed_at"),
     )
@@ -214,14 +214,14 @@ def meter_range_report(readings: DataFrame) -> DataFrame:
     sums = readings.groupBy("meter_id", day_of().alias("day"), F.hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("timestamp").alias("first_seen"),
-        *(stat for column, prefix in MEASURED.items() for stat in _exact_stats(column, prefix)),
+        *(stat for column, prefix in MEASURED.items() for stat in exact_stats(column, prefix)),
     )
     meter, day, hour = F.col("meter_id"), F.col("day"), F.col("hour")
     parts = sums.groupingSets([[meter, day], [meter, hour]], meter, day, hour).agg(
         F.grouping("hour").alias("by_day"),
         F.sum("n").alias("n"),
         F.min("first_seen").alias("first_seen"),
-        *(stat for prefix in MEASURED.values() for stat in _merged_stats(prefix)),
+        *(stat for prefix in MEASURED.values() for stat in merged_stats(prefix)),
     )
     mean = _mean("p")
     parts = parts.withColumn("by_day", F.col("by_day") == 1)
@@ -242,7 +242,7 @@ def meter_range_report(readings: DataFrame) -> DataFrame:
         F.count_if("by_day").alias("days"),
         best.alias("best_day"),
         peak.alias("_peak"),
-        *(stat for prefix in SUBMETER_SUMS for stat in _merged_stats(prefix)),
+        *(stat for prefix in SUBMETER_SUMS for stat in merged_stats(prefix)),
     )
     return per_meter.select(
         "meter_id",
@@ -254,7 +254,7 @@ def meter_range_report(readings: DataFrame) -> DataFrame:
     )
 
 
-def _merged_stats(prefix: str) -> list[Column]:
+def merged_stats(prefix: str) -> list[Column]:
     """Partial sums of a measure (``<prefix>_fx`` etc.) added up over larger groups."""
     fx, bad, raw = (F.col(f"{prefix}_{part}") for part in ("fx", "bad", "raw"))
     return [
@@ -276,14 +276,14 @@ def analyse_ranges(readings: DataFrame, ranges: DataFrame) -> tuple[DataFrame, D
     hours = wanted.groupBy("meter_id", day_of().alias("day"), F.hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("timestamp").alias("first_seen"),
-        *(stat for column, prefix in MEASURED.items() for stat in _exact_stats(column, prefix)),
+        *(stat for column, prefix in MEASURED.items() for stat in exact_stats(column, prefix)),
     )
     # From here on a range stands where the other analyses have a meter.
     inside = hours.join(ranges.select("seq", "meter_id", "start", "end"), "meter_id").where("day between start and end")
     inside = inside.drop("meter_id").withColumnRenamed("seq", "meter_id")
-    daily = inside.groupBy("meter_id", "day").agg(F.sum("n").alias("n"), *_merged_stats("p"))
+    daily = inside.groupBy("meter_id", "day").agg(F.sum("n").alias("n"), *merged_stats("p"))
     hourly = inside.groupBy("meter_id", "hour").agg(
-        F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), *_merged_stats("p")
+        F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), *merged_stats("p")
     )
     answers = (
         daily.groupBy("meter_id")
@@ -306,7 +306,7 @@ def fleet_peak_demand(readings: DataFrame) -> DataFrame:
     draws = (
         readings.where(is_finite(F.col(POWER)))
         .groupBy(day_of().alias("day"), F.hour("timestamp").alias("hour"), "meter_id")
-        .agg(F.count(F.lit(1)).alias("n"), *_exact_stats(POWER, "p"))
+        .agg(F.count(F.lit(1)).alias("n"), *exact_stats(POWER, "p"))
         .select("day", "hour", _mean("p").alias("draw"))
         .withColumn("exact", F.col("draw").try_cast("decimal(38,16)"))
     )
@@ -383,16 +383,16 @@ def appliance_share_by_hour(readings: DataFrame) -> DataFrame:
     is zero or not finite.
     """
     g = readings.groupBy("meter_id", F.hour("timestamp").alias("hour")).agg(
-        *_exact_stats("sub_metering_1", "s1"),
-        *_exact_stats("sub_metering_2", "s2"),
-        *_exact_stats("sub_metering_3", "s3"),
+        *exact_stats("sub_metering_1", "s1"),
+        *exact_stats("sub_metering_2", "s2"),
+        *exact_stats("sub_metering_3", "s3"),
     )
     sums = g.select(
         "meter_id",
         "hour",
-        _sum("s1").alias("kitchen_wh"),
-        _sum("s2").alias("laundry_wh"),
-        _sum("s3").alias("water_heater_ac_wh"),
+        sum_of("s1").alias("kitchen_wh"),
+        sum_of("s2").alias("laundry_wh"),
+        sum_of("s3").alias("water_heater_ac_wh"),
     )
     total = F.col("kitchen_wh") + F.col("laundry_wh") + F.col("water_heater_ac_wh")
     ok = is_finite(total) & (total != 0)
@@ -411,7 +411,7 @@ def weekday_profile(readings: DataFrame) -> DataFrame:
     Separates households whose weekends differ from their weekdays.
     """
     g = readings.groupBy("meter_id", F.dayofweek("timestamp").alias("weekday")).agg(
-        F.count(F.lit(1)).alias("n"), *_exact_stats(POWER, "p")
+        F.count(F.lit(1)).alias("n"), *exact_stats(POWER, "p")
     )
     return g.select("meter_id", "weekday", _mean("p").alias("mean_power"), F.col("n").alias("readings"))
 
