@@ -1,8 +1,14 @@
 """Encoding by pieces that a worker keeps from one task to the next."""
 
+import os
+import random
+
 import numpy as np
+from tokenizers import Tokenizer
 
 from voltaic.llm import pieces
+from voltaic.llm.bpe import read_vocabulary
+from voltaic.llm.token_store import library_encoder
 
 
 def by_letters(texts):
@@ -22,3 +28,14 @@ def test_forgotten_pieces_are_encoded_again(monkeypatch):
 def test_a_worker_makes_things_once():
     made = []
     assert [pieces.kept_by_worker("test", lambda: made.append(1) or len(made)) for _ in range(3)] == [1, 1, 1]
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    rng = random.Random(5)
+    parts = [*" \n\t.,'!aAbsßé09½²​́漢😀ԀЖ\x00\x85", "'s", "'re", " the", "ing", "  ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000)] + [None, ""]
+    ids, offsets = pieces.PieceEncoder(library_encoder(read_vocabulary(path)))(texts)
+    wanted = [encoding.ids for encoding in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == wanted

@@ -16,12 +16,14 @@ recognised.  A lookup reads one bucket, one slot and one range of one file.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import uuid
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,12 +31,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltaic.llm.batches import map_batches
-from voltaic.llm.bpe import read_vocabulary
-from voltaic.llm.pieces import PieceEncoder, kept_by_worker, slices
+from voltaic.llm.bpe import COMMON_CHARACTERS, WORDS, byte_characters, read_vocabulary
+from voltaic.llm.pieces import Numbering, PieceEncoder, gather, kept_by_worker, slices
 
 BUCKET_KEYS = 50_000
-#: Pieces that are encoded as one text.
-JOINED = 10
 #: Rounds of the hash; each leaves about two fifths of its keys to the next one.
 MOST_ROUNDS = 100
 PLACE = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("at", "<i8"), ("n", "<i8")])
@@ -95,36 +95,43 @@ def find_slots(rounds: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
 def library_encoder(source: str):
     """Encodes a list of texts with the tokenizers library, as ``PieceEncoder`` asks for it.
 
-    The library spends much of its time on each call, so pieces without white
-    space inside are joined by line breaks, which are tokens of their own.
+    The library spends most of its time on each text, so its model is given the
+    distinct words instead.  Texts with added tokens, or with characters whose
+    class depends on the version of Unicode, are left to the library whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        parts = (texts[k : k + 1_000] for k in range(0, len(texts), 1_000))
-        return [encoding.ids for part in parts for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-
-    first, whole, second, line_break = ids_of([" a.", " a.\n b", " b", "\n"])
-    can_join = len(line_break) == 1 and whole == first + line_break + second
+    settings = json.loads(source)
+    splitter = settings["pre_tokenizer"] or {}
+    by_words = settings["normalizer"] is None and splitter.get("type") == "ByteLevel"
+    by_words = by_words and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    added = [re.escape(token["content"]) for token in settings["added_tokens"]]
+    left_whole = re.compile("|".join([f"[{COMMON_CHARACTERS}-\U0010ffff]", *added]) if by_words else "").search
+    find_words, tokenize, characters = regex.compile(WORDS).findall, tokenizer.model.tokenize, byte_characters()
+
+    def ids_of(word: str | tuple[str]) -> list[int]:
+        if isinstance(word, tuple):
+            return tokenizer.encode(word[0], add_special_tokens=False).ids
+        return [token.id for token in tokenize(word.encode().decode("latin-1").translate(characters))]
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = np.array([can_join and text[:1] == " " and text[1:].split() == [text[1:]] for text in texts], bool)
-        joined = [text for text, is_plain in zip(texts, plain) if is_plain]
-        joined = ids_of(["\n".join(joined[k : k + JOINED]) + "\n" for k in range(0, len(joined), JOINED)])
-        joined = np.fromiter(chain.from_iterable(joined), np.int32)
-        ends = joined == (line_break[0] if can_join else -1)
-        others = ids_of([text for text, is_plain in zip(texts, plain) if not is_plain])
-        sizes = np.empty(len(texts), np.int64)
-        sizes[plain] = np.diff(np.flatnonzero(ends), prepend=-1) - 1
-        sizes[~plain] = [len(ids) for ids in others]
-        ids = np.empty(sizes.sum(), np.int32)
-        of_plain = np.repeat(plain, sizes)
-        ids[of_plain] = joined[~ends]
-        ids[~of_plain] = np.fromiter(chain.from_iterable(others), np.int32)
-        return ids, sizes
+        numbers = Numbering()
+        number = numbers.__getitem__
+        # One flat list and not one for each text: Python would go through them all again and again in search of garbage.
+        flat, ends = [], [0]
+        for text in texts:
+            flat += [number((text,))] if left_whole(text) else map(number, find_words(text))
+            ends.append(len(flat))
+        ids, word_ends = [], [0]
+        for word in numbers:
+            ids += ids_of(word)
+            word_ends.append(len(ids))
+        starts, sizes = np.array(word_ends[:-1], np.int64), np.diff(word_ends)
+        flat = np.array(flat, np.int64)
+        before = np.append(0, np.cumsum(sizes[flat]))
+        return gather(starts[flat], sizes[flat], np.array(ids, np.int32)), np.diff(before[ends])
 
     return encode
 
