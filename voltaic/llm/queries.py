@@ -20,7 +20,7 @@ from voltaic.llm.divergence import audit_sources
 from voltaic.llm.host_reputation import filter_urls
 from voltaic.llm.language import identify_languages, learn_languages
 from voltaic.llm.perplexity import classify
-from voltaic.llm.quality_rules import build_ledger, fails
+from voltaic.llm.quality_rules import ablations, build_ledger, fails
 from voltaic.llm.sharding import shuffle_into_shards
 from voltaic.llm.simhash import near_duplicates
 from voltaic.llm.token_store import find_documents, read_ids, write_store
@@ -103,6 +103,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rule of the current policy, how many documents fail it and how many it alone rejects."""
+    return ablations(build_ledger(read(spark, tables_dir, "documents")), "v1")
+
+
 def stored_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents into a new token store and read each one back by its key.
 
