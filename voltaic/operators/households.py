@@ -82,8 +82,8 @@ def monthly_energy_statement(readings: DataFrame, meters: DataFrame) -> DataFram
     distinct = readings.where(is_known()).select("meter_id", "timestamp", *READING_MEASURES).distinct()
     minutes = (
         distinct.groupBy("meter_id", day_of().alias("_day"), minute.alias("_minute"))
-        .agg(F.count(F.lit(1)).alias("n"), *(stat for column, prefix in measures.items() for stat in exact_stats(column, prefix)))
-        .select("meter_id", F.trunc("_day", "month").alias("month"), *(mean_of(prefix).alias(column) for column, prefix in measures.items()))
+        .agg(*(F.avg(column).alias(column) for column in measures))
+        .select("meter_id", F.trunc("_day", "month").alias("month"), *measures)
     )
     months = minutes.groupBy("meter_id", "month").agg(
         F.count(F.lit(1)).alias("minutes"), *(stat for column, prefix in measures.items() for stat in exact_stats(column, prefix))
