@@ -21,7 +21,7 @@ from voltaic.llm.host_reputation import filter_urls
 from voltaic.llm.language import identify_languages, learn_languages
 from voltaic.llm.perplexity import classify
 from voltaic.llm.quality_rules import ablations, build_ledger, fails
-from voltaic.llm.sharding import shuffle_into_shards
+from voltaic.llm.sharding import write_shards
 from voltaic.llm.simhash import near_duplicates
 from voltaic.llm.token_store import find_documents, read_ids, write_store
 from voltaic.sources.tables import fresh_location, table_path
@@ -140,14 +140,21 @@ def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place after a uniform shuffle into shards of equal row counts."""
+    """Shuffle all documents into new shards of equal row counts and read each one back from there.
+
+    Returns each document's place, with the size and checksum of the text found in it.
+    """
+    folder = fresh_location(spark, "document-shards")
+    stored = write_shards(spark, read(spark, tables_dir, "documents"), SHARDS, folder)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = read(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    placed = shuffle_into_shards(spark, docs, SHARDS)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return stored.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -6,12 +6,16 @@ with the whole table, the parts are halved again and again, and for each half
 the number of rows bound for each shard is drawn from the hypergeometric
 distribution.  Then each part permutes its rows and deals them out by its row
 of the matrix, and each shard permutes what it gets.
+
+Places are drawn for narrow rows.  ``write_shards`` draws them for digests of
+whole rows, such as texts, and then moves the rows themselves into files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from voltaic.sources.tables import cut_lineage
 
@@ -185,3 +189,27 @@ def shuffle_into_shards(
     arrive = Window.partitionBy("shard", "bin").orderBy("draws.arrive", "draws.leave")
     placed = dealt.withColumn("place", F.row_number().over(arrive) - 1).join(bins, ["shard", "bin"])
     return placed.select(*names[:-1], "shard", (F.col("before") + F.col("place")).alias("slot")).toDF(*given, "shard", "slot")
+
+
+def write_shards(spark: SparkSession, rows: DataFrame, shards: int, folder: str, seed: int = 0) -> DataFrame:
+    """Move whole rows into ``shards`` shards at random, with sizes at most one apart, and read them back.
+
+    Every shard is a folder ``shard=<number>`` in ``folder``, which must be new.
+    Its Parquet files, in the order of their names, hold its rows by ``slot``,
+    the place in the shard from 0.  Columns ``shard`` and ``slot`` are replaced.
+    """
+    rows = rows.drop("shard", "slot")
+    given = rows.schema
+    rows = rows.toDF(*(f"given_{k}" for k in range(len(given))))
+    # Hashes pass over nulls, so where they are counts too.
+    content = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+    keyed = rows.withColumns({f"key_{k}": F.xxhash64(F.lit(k), *content) for k in range(2)})
+    keys = ["key_0", "key_1"]
+    places = shuffle_into_shards(spark, keyed.select(*keys), shards, seed)
+    # Equal rows can't be told apart: one of them fills all places drawn for them.
+    # They are dealt by their keys first, so that they are sorted once and not before and after.
+    moved = keyed.repartition(*keys).dropDuplicates(keys).join(places, keys).select(*rows.columns, "slot", "shard")
+    ordered = moved.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.toDF(*given.names, "slot", "shard").write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    stored = StructType([*given.fields, StructField("slot", LongType()), StructField("shard", IntegerType())])
+    return spark.read.schema(stored).parquet(folder)
