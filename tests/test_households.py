@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from voltaic.operators import households
 from voltaic.plans.households import erase_meters
 from voltaic.schemas import READINGS, TABLES
@@ -70,6 +72,14 @@ def test_runs_pass_midnight_and_end_with_silence(spark):
     ]
 
 
+def test_tasks_stay_small_as_readings_grow(spark, monkeypatch):
+    monkeypatch.setattr(households, "TASK_ROWS", 10)
+    rows = [(k % 7, at(1 + k % 9, k % 24, k % 60), 1.0, 230.0, float(k % 3), 1.0, 0.0) for k in range(600)]
+    runs = households.appliance_runs(table(spark, rows))
+    sizes = [r["count"] for r in runs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 30 and max(sizes) < sum(sizes) / 5
+
+
 def test_erased_meters_leave_nothing_to_replay(spark, tmp_path):
     def payload(meter):
         return json.dumps({"meter_id": meter, "timestamp": "2007-03-01T08:00:00", "global_active_power": 1, "voltage": 230} | {f"sub_metering_{k}": 0 for k in (1, 2, 3)})

@@ -19,6 +19,8 @@ from voltaic.schemas import READING_COLUMNS, READING_MEASURES
 
 #: The longest silence within one run of an appliance, in microseconds.
 SILENCE = 3_600_000_000
+#: Readings for each task where they are sorted or told apart.
+TASK_ROWS = 250_000
 #: The permitted band of a 230 V supply, 10% either way, and the percentage of intervals that must keep to it.
 LOWEST_VOLTAGE, HIGHEST_VOLTAGE, PERCENT_WITHIN = 207.0, 253.0, 95
 
@@ -33,6 +35,11 @@ def is_known() -> Column:
     return ~is_gap() & reduce(and_, (is_finite(F.col(m)) for m in READING_MEASURES))
 
 
+def tasks_for(readings: DataFrame) -> int:
+    """So many tasks that what each holds in memory doesn't grow with the number of readings."""
+    return max(readings.sparkSession.sparkContext.defaultParallelism, readings.count() // TASK_ROWS + 1)
+
+
 def estimate_missing_readings(readings: DataFrame) -> DataFrame:
     """All readings, with estimates in place of the zeros of gap rows; ``estimated`` marks them.
 
@@ -132,10 +139,12 @@ def appliance_runs(readings: DataFrame) -> DataFrame:
     another; those alone are put in one order for each meter and appliance.
     """
     finite = [F.max(F.when(is_finite(F.col(column)), F.col(column))).alias(column) for column in SUBMETERS.values()]
-    by_time = readings.groupBy("meter_id", day_of().alias("day"), "timestamp").agg(*finite)
+    tasks = tasks_for(readings)
+    # Spread by meter and day before anything is grouped: all steps within a day keep to it.
+    by_day = readings.select("meter_id", day_of().alias("day"), "timestamp", *SUBMETERS.values()).repartition(tasks, "meter_id", "day")
+    by_time = by_day.groupBy("meter_id", "day", "timestamp").agg(*finite)
     values = F.array(*(F.struct(F.lit(group).alias("appliance"), F.col(column).alias("wh")) for group, column in SUBMETERS.items()))
-    # Spread by meter and day before the rows are tripled: all steps within a day keep to it.
-    samples = by_time.repartition("meter_id", "day").select("meter_id", "day", "timestamp", F.inline(values)).where("wh is not null")
+    samples = by_time.select("meter_id", "day", "timestamp", F.inline(values)).where("wh is not null")
 
     in_day = Window.partitionBy("meter_id", "appliance", "day").orderBy("timestamp")
     before, after = F.lag("timestamp").over(in_day), F.lead("timestamp").over(in_day)
@@ -159,7 +168,7 @@ def appliance_runs(readings: DataFrame) -> DataFrame:
     # Runs inside a day are windows of their own.
     inside = F.when(~F.col("_first") & ~F.col("_last"), F.col("_begin"))
     across = Window.partitionBy("meter_id", "appliance", "_inside").orderBy("_begin")
-    parts = parts.withColumn("_inside", inside)
+    parts = parts.withColumn("_inside", inside).repartition(tasks, "meter_id", "appliance", "_inside")
     parts = parts.withColumns({"_before": F.lag("_end").over(across), "_was_on": F.lag("_last").over(across)})
     joins = F.col("_first") & F.col("_was_on") & (whole_units_between("MICROSECOND", "_before", "_begin") <= SILENCE)
     begins = F.when(~F.coalesce(joins, F.lit(False)), F.col("_begin"))
