@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,8 @@ def test_tasks_stay_small_as_readings_grow(spark, monkeypatch):
     runs = households.appliance_runs(table(spark, rows))
     sizes = [r["count"] for r in runs.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 30 and max(sizes) < sum(sizes) / 5
+    months = households.monthly_energy_statement(table(spark, rows), spark.createDataFrame([], TABLES["meters"]))
+    assert re.search(r"hashpartitioning\(meter_id#\d+L, _day#\d+, 61\)", months._jdf.queryExecution().toString())
 
 
 def test_erased_meters_leave_nothing_to_replay(spark, tmp_path):

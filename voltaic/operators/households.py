@@ -86,9 +86,11 @@ def monthly_energy_statement(readings: DataFrame, meters: DataFrame) -> DataFram
     """
     measures = {POWER: "p", **{column: group for group, column in SUBMETERS.items()}}
     minute = F.hour("timestamp") * 60 + F.minute("timestamp")
-    distinct = readings.where(is_known()).select("meter_id", "timestamp", *READING_MEASURES).distinct()
+    known = readings.where(is_known()).select("meter_id", day_of().alias("_day"), "timestamp", *READING_MEASURES)
+    # Spread by meter and day before copies are dropped: all steps within a day keep to it.
+    distinct = known.repartition(tasks_for(readings), "meter_id", "_day").distinct()
     minutes = (
-        distinct.groupBy("meter_id", day_of().alias("_day"), minute.alias("_minute"))
+        distinct.groupBy("meter_id", "_day", minute.alias("_minute"))
         .agg(*(F.avg(column).alias(column) for column in measures))
         .select("meter_id", F.trunc("_day", "month").alias("month"), *measures)
     )
