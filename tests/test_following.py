@@ -12,7 +12,7 @@ from voltaic.operators import paging, positions
 from voltaic.plans import upkeep as plans
 from voltaic.schemas import DAILY_ROLLUP, READING_EVENTS, READINGS, STORED_POSITIONS
 from voltaic.sources.tables import fresh_location
-from voltaic.sources.versions import VersionedTables
+from voltaic.sources.versions import VersionedTables, whole_folders
 from voltaic.streaming import jobs
 from voltaic.streaming.sources import landed_events_stream
 
@@ -125,6 +125,26 @@ def test_a_merge_loses_and_doubles_nothing(spark):
     assert {path.split("/readings/")[1] for path in left if "meter_id=" not in path} == {b["path"].split("/", 1)[1] for b in tables.batches("readings")}
 
 
+def test_batches_of_one_file_each_are_merged_and_removed(spark):
+    readings = [(k, k % 3, START + dt.timedelta(hours=5 * k), 1.0, 1.0, 0.0, 0.0, 0.0) for k in range(20)]
+    tables = VersionedTables(spark, fresh_location(spark, "test-files"))
+    tables.commit(tables.write(spark.createDataFrame(readings[:2], READINGS).repartition(2), "readings"))
+    batches = tables.write_files(spark.createDataFrame(readings[2:], READINGS).coalesce(1), "readings", 4)
+    tables.commit(batches)
+    assert len(batches) == 5 and rows(tables.read("readings", READINGS, batches[:1])) != rows(tables.read("readings", READINGS, batches))
+    # One folder is listed and read for all five, and one for the other batch.
+    assert len(whole_folders(tables.batches("readings"))) == 2 and len(whole_folders(batches[1:])) == 4
+    found = plans.compact_reading_batches(tables).collect()
+    places = {r[0]: 0 if k < 2 else 1 + (k - 2) // 4 for k, r in enumerate(readings)}
+    want = {r[2].date(): set() for r in readings}
+    for r in readings:
+        want[r[2].date()].add(places[r[0]])
+    assert {r.day: r.batches for r in found} == {day: len(held) for day, held in want.items()}
+    assert rows(tables.read("readings", READINGS)) == sorted(readings, key=repr)
+    left = {path for path, _, files in os.walk(tables.folder.removeprefix("file:")) if any(f.endswith(".parquet") for f in files)}
+    assert all("/day=" in path for path in left)
+
+
 def test_runs_that_share_a_state_add_each_record_once(spark, monkeypatch):
     readings = spark.createDataFrame([(1, 1, START, 1.0, 230.0, 0.0, 0.0, 0.0), (2, 1, START + dt.timedelta(days=1), 5.0, 230.0, 0.0, 0.0, 0.0)], READINGS)
     old = dt.datetime(2026, 1, 1)

@@ -137,7 +137,10 @@ def compact_reading_batches(tables: VersionedTables) -> DataFrame:
     """
     waiting = [batch for batch in tables.batches("readings") if "day" not in batch]
     day = analytics.day_of().alias("day")
-    batch = F.regexp_extract(F.col("_metadata.file_path"), "(.*)/", 1)
+    file = F.col("_metadata.file_path")
+    # Batches that are single files share a folder; any other batch is a folder.
+    shared = {batch["path"].split("/")[-2] for batch in waiting if batch["path"].endswith(".parquet")}
+    batch = F.when(F.substring_index(F.substring_index(file, "/", -2), "/", 1).isin(*shared), file).otherwise(F.regexp_extract(file, "(.*)/", 1))
     found = tables.read("readings", READINGS, waiting).select(day, (batch if waiting else F.lit("")).alias("batch"))
     found = cut_lineage(tables.spark, found.groupBy("day").agg(F.count_distinct("batch").alias("batches")), "batch-counts")
     tables.merge_days("readings", READINGS, analytics.day_of(), ["meter_id", "timestamp"])
