@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from voltaic.llm import divergence
+from voltaic.sources.tables import cut_lineage
 
 TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,3 +58,16 @@ def test_audit_equals_plain_counting(spark, digest_bits):
 def test_an_empty_table_gives_an_empty_one(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
     assert divergence.audit_sources(spark, docs).count() == 0
+
+
+def test_frequent_terms_are_looked_up_once(spark, monkeypatch):
+    plans = []
+
+    def keep_plan(session, df, label):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(session, df, label)
+
+    monkeypatch.setattr(divergence, "cut_lineage", keep_plan)
+    docs = spark.createDataFrame([("same words here", "en", "a")] * 10, "text string, lang string, source string")
+    assert divergence.audit_sources(spark, docs).count() == 0
+    assert sum(plan.count("Join LeftSemi") for plan in plans) == 1

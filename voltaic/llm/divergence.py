@@ -103,10 +103,11 @@ def kept_terms(spark: SparkSession, counted: DataFrame, min_docs: int) -> tuple[
     """
     kept = cut_lineage(spark, frequent(counted.drop("term", "place"), ["digest"], min_docs), "frequent-digests")
     texts = counted.where("term is not null").select("digest", "place", "term")
-    texts = texts.join(kept.select("digest").distinct(), "digest", "left_semi")
-    names = cut_lineage(spark, texts.groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last")), "digest-texts")
-    shared = names.where("text <> last").select("digest")
-    apart = counted.drop("term").join(shared, "digest").join(texts.select("place", "term"), "place")
+    names = texts.join(kept.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last"))
+    names = cut_lineage(spark, names, "digest-texts")
+    # Hardly any digest is shared.  Written out, they are known to be few, and the counts and texts need no exchange to find theirs.
+    shared = cut_lineage(spark, names.where("text <> last").select("digest"), "shared-digests")
+    apart = counted.drop("term").join(shared, "digest").join(texts.join(shared, "digest").select("place", "term"), "place")
     apart = frequent(apart, ["digest", "term"], min_docs)
     whole = kept.join(shared, "digest", "left_anti").withColumn("term", F.lit(None).cast("string"))
     return cut_lineage(spark, whole.unionByName(apart), "kept-terms"), names.select("digest", "text")
